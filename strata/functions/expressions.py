@@ -58,7 +58,7 @@ def parse_padded_int(c, type_name: str = "int") -> Column:
 def parse_iso_date(c) -> Column:
     """A yyyy-MM-dd date that exists in the calendar; null otherwise."""
     text = _col(c)
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def exact_price(c) -> Column:

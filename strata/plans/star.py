@@ -240,3 +240,21 @@ def sales_validation_quarantine(spark: SparkSession, source_dir: str, out_dir: s
 def schema_evolution_union(shards) -> DataFrame:
     """Union of drifted yearly files: missing columns read null, new columns appended."""
     return evolve_union(shards)
+
+
+# ---- feed reports over the stored feed -------------------------------------------
+
+
+def feed_late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.streaming.feed import late_messages
+
+    return late_messages(RawTables(spark, source_dir).raw("sales_feed"))
+
+
+def product_performance_with_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product performance over the yearly files and the distinct feed lines together."""
+    from strata.streaming.feed import distinct_feed_lines
+
+    t = RawTables(spark, source_dir)
+    lines = t.silver_sales().unionByName(distinct_feed_lines(t.raw("sales_feed")))
+    return marts.product_performance(lines, t.lookup())
