@@ -125,7 +125,10 @@ def layer_summary(spark: SparkSession, tables: dict[str, DataFrame], layer: str
 
 
 def run_bronze_csv(spark: SparkSession, landing: str, wh: Warehouse, prefix: str = "", **csv_options) -> dict[str, DataFrame]:
-    """Every landing CSV into bronze: inferred types, replaced in all formats."""
+    """Every landing CSV into bronze: inferred types, replaced in all formats.
+
+    Table names are derived and checked for collisions before anything is written.
+    """
     tables = csv_dir_ingest(spark, landing, prefix, **csv_options)
     return wh.publish("bronze", tables)
 
@@ -221,22 +224,46 @@ def _layer_done(spark: SparkSession, wh: Warehouse, run_key: str, layer: str) ->
         return False
 
 
-def _mark_done(spark: SparkSession, wh: Warehouse, run_key: str, layer: str) -> None:
-    spark.createDataFrame([(run_key, layer)], "run string, layer string").write.mode("overwrite").parquet(
+def _mark_done(spark: SparkSession, wh: Warehouse, run_key: str, layer: str, names) -> None:
+    """Record a completed layer of a run with the names of its tables."""
+    rows = [(run_key, layer, n) for n in names]
+    spark.createDataFrame(rows, "run string, layer string, table_name string").write.mode("overwrite").parquet(
         wh.marker_path(run_key, layer)
     )
 
 
+def _done_tables(spark: SparkSession, wh: Warehouse, run_key: str, layer: str) -> list[str]:
+    return [r["table_name"] for r in spark.read.parquet(wh.marker_path(run_key, layer)).collect()]
+
+
 class LayerFailed(RuntimeError):
     """A layer of the daily run failed; its tables were logged as FAILED."""
 
 
+def csv_landing(landing: str, prefix: str = "", **csv_options):
+    """A bronze source: every CSV file of a landing folder, types inferred."""
+
+    def load(spark: SparkSession) -> dict[str, DataFrame]:
+        return csv_dir_ingest(spark, landing, prefix, **csv_options)
+
+    return load
+
+
+def stored_tables(source_dir: str, names=None):
+    """A bronze source: raw tables already stored as ``<name>.parquet`` in a folder."""
+    from strata.sources.tables import RAW_TABLES, read_raw
+
+    def load(spark: SparkSession) -> dict[str, DataFrame]:
+        return {n: read_raw(spark, source_dir, n) for n in (names or RAW_TABLES)}
+
+    return load
+
+
 def daily_run(
     spark: SparkSession,
-    landing: str,
+    bronze_source,
     wh: Warehouse,
     run_ts,
-    prefix: str = "",
     years=SALES_YEARS,
     layers=("bronze", "silver", "gold"),
     resume: bool = True,
@@ -244,12 +271,14 @@ def daily_run(
 ) -> DataFrame:
     """Bronze, silver and gold in order, then audit, quality and lineage rows.
 
-    With ``resume`` a layer already completed for this ``run_ts`` is read back
-    instead of rebuilt, so a restarted run continues where it stopped and its
-    final tables equal an uninterrupted run's. ``layers`` limits which layers
-    this call runs (the rest must already be complete). A failing layer gets
-    FAILED audit rows, later layers do not run, and LayerFailed is raised.
-    Returns (layer, table_name, row_count) of the tables of this run.
+    ``bronze_source`` is a function of the session returning the raw tables
+    (``csv_landing`` or ``stored_tables``). With ``resume`` a layer already
+    completed for this ``run_ts`` is read back instead of rebuilt, so a
+    restarted run continues where it stopped and its final tables equal an
+    uninterrupted run's. ``layers`` limits which layers this call runs. A
+    failing layer gets FAILED audit rows, later layers do not run, gold keeps
+    its previous content, and LayerFailed is raised. Returns (layer,
+    table_name, row_count) of the tables of this run.
     """
     key = _run_key(run_ts)
     written: dict[str, dict[str, DataFrame]] = {}
@@ -259,23 +288,21 @@ def daily_run(
 
     # bronze
     if done("bronze"):
-        from strata.sources.csv import discover_tables
-
-        written["bronze"] = wh.read_layer(spark, "bronze", discover_tables(spark, landing, prefix))
+        written["bronze"] = wh.read_layer(spark, "bronze", _done_tables(spark, wh, key, "bronze"))
     elif "bronze" in layers:
         try:
-            written["bronze"] = run_bronze_csv(spark, landing, wh, prefix)
+            written["bronze"] = wh.publish("bronze", bronze_source(spark))
         except Exception as exc:
             record_failure(spark, wh, "bronze", ["*"], run_ts)
             raise LayerFailed(f"bronze failed: {exc}") from exc
         record_layer(spark, wh, "bronze", written["bronze"], run_ts)
-        _mark_done(spark, wh, key, "bronze")
+        _mark_done(spark, wh, key, "bronze", list(written["bronze"]))
     else:
         return _summary(spark, written)
 
     # silver
     if done("silver"):
-        written["silver"] = wh.read_layer(spark, "silver", list(SILVER_INPUTS))
+        written["silver"] = wh.read_layer(spark, "silver", _done_tables(spark, wh, key, "silver"))
     elif "silver" in layers:
         bronze = written["bronze"]
         try:
@@ -291,13 +318,13 @@ def daily_run(
             record_failure(spark, wh, "silver", list(built), run_ts)
             raise LayerFailed(f"silver failed: {exc}") from exc
         record_layer(spark, wh, "silver", written["silver"], run_ts)
-        _mark_done(spark, wh, key, "silver")
+        _mark_done(spark, wh, key, "silver", list(written["silver"]))
     else:
         return _summary(spark, written)
 
     # gold
     if done("gold"):
-        written["gold"] = wh.read_layer(spark, "gold", list(GOLD_INPUTS))
+        written["gold"] = wh.read_layer(spark, "gold", _done_tables(spark, wh, key, "gold"))
     elif "gold" in layers:
         try:
             written["gold"] = run_gold(
@@ -308,7 +335,7 @@ def daily_run(
             raise LayerFailed(f"gold failed: {exc}") from exc
         record_layer(spark, wh, "gold", written["gold"], run_ts)
         record_lineage(spark, wh, run_ts, years)
-        _mark_done(spark, wh, key, "gold")
+        _mark_done(spark, wh, key, "gold", list(written["gold"]))
     return _summary(spark, written)
 
 
@@ -321,3 +348,36 @@ def append_bronze_batch(tables: dict[str, DataFrame], root: str, batch_id: str,
     """Keep raw history: each table's rows added under ``batch_id`` (a retry replaces its batch)."""
     for name, df in tables.items():
         append_batch(df, f"{root.rstrip('/')}/bronze_history/{name}", batch_id, fmt)
+
+
+def read_bronze_history(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).load(f"{root.rstrip('/')}/bronze_history/{name}")
+
+
+def merge_sales_shard(spark: SparkSession, state_path: str, silver_path: str, shard: DataFrame, staging: str) -> int:
+    """Merge one yearly file into silver Sales, inserting only rows not yet present.
+
+    ``state_path`` holds the distinct raw rows already merged (quantity as
+    text), since equality is decided before the quantity conversion. New rows
+    are staged once, then appended to the state and, converted, to silver, so
+    merging the same file again inserts nothing. Returns the rows inserted.
+    """
+    from strata.operators.conform import convert_sales, insert_absent_rows, union_shards
+
+    state = spark.read.parquet(state_path)
+    incoming = union_shards([shard]).select(*state.columns)
+    overwrite_path(insert_absent_rows(state, incoming), staging, "parquet")
+    new_rows = spark.read.parquet(staging)
+    inserted = new_rows.count()
+    if inserted:
+        new_rows.write.mode("append").parquet(state_path)
+        convert_sales(new_rows).write.mode("append").parquet(silver_path)
+    return inserted
+
+
+def start_sales_state(spark: SparkSession, shards, state_path: str, silver_path: str) -> None:
+    """Initial silver Sales and its raw-row state from a list of yearly files."""
+    from strata.operators.conform import convert_sales, union_shards
+
+    overwrite_path(union_shards(shards).dropDuplicates(), state_path, "parquet")
+    overwrite_path(convert_sales(spark.read.parquet(state_path)), silver_path, "parquet")
