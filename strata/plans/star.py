@@ -258,3 +258,25 @@ def product_performance_with_feed(spark: SparkSession, source_dir: str) -> DataF
     t = RawTables(spark, source_dir)
     lines = t.silver_sales().unionByName(distinct_feed_lines(t.raw("sales_feed")))
     return marts.product_performance(lines, t.lookup())
+
+
+# ---- models -------------------------------------------------------------------------
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+    """Next months' revenue per product category from the monthly history."""
+    from strata.operators.models import monthly_category_revenue
+    from strata.operators.models import monthly_revenue_forecast as forecast
+
+    t = RawTables(spark, source_dir)
+    return forecast(monthly_category_revenue(t.silver_sales(), t.lookup()), horizon)
+
+
+def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold products scored by predicted return share."""
+    from strata.operators.models import return_propensity_model as propensity
+    from strata.session import shared_dir
+
+    shared_dir(spark)
+    t = RawTables(spark, source_dir)
+    return propensity(t.silver_sales(), t.raw("product_returns"), t.silver_product())
