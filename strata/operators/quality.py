@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import parse_quantity, quantity_text
 
@@ -70,51 +71,70 @@ def quality_row(layer: str, name: str, df: DataFrame, duplicate_limit: int = 0,
     )
 
 
-def _profile(name: str, df: DataFrame, distinct_fn) -> DataFrame:
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
+def long_form(df: DataFrame) -> DataFrame:
+    """One row per (column position, value as text) of every row; nulls kept.
+
+    Text is exact, so case, blanks and accents matter; floating values are
+    normalised first so that -0.0 and 0.0 count as one value.
+    """
+    cells = []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_null{i}"))
-        aggs.append(distinct_fn(c).alias(f"_dist{i}"))
-    stats = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("column_position"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_null{i}").cast("bigint").alias("null_count"),
-            F.col(f"_dist{i}").cast("bigint").alias("distinct"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return stats.select(F.col("_rows").cast("bigint").alias("row_count"), F.explode(F.array(*rows)).alias("c")).select(
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = c + F.lit(0.0)
+        cells.append(F.struct(F.lit(i + 1).alias("pos"), c.cast("string").alias("v")))
+    return df.select(F.explode(F.array(*cells)).alias("c")).select("c.pos", "c.v")
+
+
+def _describe(name: str, df: DataFrame, stats: DataFrame, distinct_col: str) -> DataFrame:
+    fields = df.schema.fields
+    names = F.array(*[F.lit(f.name) for f in fields])
+    types = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
+    return stats.select(
         F.lit(name).alias("table_name"),
-        "c.column_name",
-        F.col("c.column_position").cast("int").alias("column_position"),
-        "c.data_type",
-        "row_count",
-        "c.null_count",
-        "c.distinct",
+        F.element_at(names, F.col("pos")).alias("column_name"),
+        F.col("pos").cast("int").alias("column_position"),
+        F.element_at(types, F.col("pos")).alias("data_type"),
+        F.col("row_count").cast("bigint"),
+        F.col("null_count").cast("bigint"),
+        F.col(distinct_col).cast("bigint"),
     )
 
 
+def _exact_profile(name: str, df: DataFrame) -> DataFrame:
+    """Null and exact distinct counts of every column from one grouped pass.
+
+    Cells are grouped by (column, value) first, so a value repeated on many rows
+    collapses inside each task before the shuffle; the second grouping has one
+    row per distinct value.
+    """
+    per_value = long_form(df).groupBy("pos", "v").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_value.groupBy("pos").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+    )
+    return _describe(name, df, stats, "distinct_count")
+
+
+def _approx_profile(name: str, df: DataFrame, rsd: float) -> DataFrame:
+    """Null counts and HyperLogLog++ distinct estimates: one pass, one sketch per column."""
+    stats = long_form(df).groupBy("pos").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("v").isNull()).alias("null_count"),
+        F.approx_count_distinct("v", rsd).alias("approx_distinct"),
+    )
+    return _describe(name, df, stats, "approx_distinct")
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Type, row count, null count and exact distinct non-null count per column."""
-    parts = [
-        _profile(name, df, F.count_distinct).withColumnRenamed("distinct", "distinct_count")
-        for name, df in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_exact_profile(name, df) for name, df in tables.items()])
 
 
 def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """As ``column_profile`` with HyperLogLog++ distinct estimates: one pass, no expand."""
-    parts = [
-        _profile(name, df, lambda c: F.approx_count_distinct(c, rsd)).withColumnRenamed("distinct", "approx_distinct")
-        for name, df in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """As ``column_profile`` with estimated distinct counts (mergeable sketches)."""
+    return reduce(DataFrame.unionByName, [_approx_profile(name, df, rsd) for name, df in tables.items()])
 
 
 def duplicate_product_keys(silver_product: DataFrame, silver_sales: DataFrame) -> DataFrame:
