@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strata.operators.conform import silver_product, silver_sales
 from strata.operators.enrich import product_lookup
 from strata.operators.marts import fine_sales_rollup, gold_marts
-from strata.operators.quality import audit_row, quality_row
+from strata.operators.quality import quality_row
 from strata.sinks.writers import append_batch, overwrite_path, publish_layer, table_path
 from strata.sources.csv import csv_dir_ingest
 from strata.sources.tables import SALES_YEARS, sales_table
@@ -175,8 +175,11 @@ def _run_key(run_ts) -> str:
 
 
 def write_operations(spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame, run_ts, layer: str) -> None:
-    """Write one layer's operations rows of a run, replacing an earlier attempt's."""
-    tagged = rows.withColumn("run_key", F.lit(_run_key(run_ts))).withColumn("run_layer", F.lit(layer))
+    """Write one layer's operations rows of a run, replacing an earlier attempt's.
+
+    The rows are one per table, so they are written as a single file.
+    """
+    tagged = rows.coalesce(1).withColumn("run_key", F.lit(_run_key(run_ts))).withColumn("run_layer", F.lit(layer))
     (
         tagged.write.format("parquet")
         .mode("overwrite")
@@ -194,20 +197,36 @@ def read_operations(spark: SparkSession, wh: Warehouse, name: str, run_ts=None)
 
 
 def record_layer(spark: SparkSession, wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_ts, duplicate_limit=0, null_limit=0) -> None:
-    """Audit and quality rows for every table of a finished layer."""
-    audits, quality = [], []
-    for name, df in tables.items():
-        audits.append(audit_row(spark, layer, name, df, run_ts))
-        quality.append(quality_row(layer, name, df, duplicate_limit, null_limit))
-    write_operations(spark, wh, "pipeline_execution_log", reduce(DataFrame.unionByName, audits), run_ts, layer)
-    write_operations(spark, wh, "data_quality_metrics", reduce(DataFrame.unionByName, quality), run_ts, layer)
+    """Audit and quality rows for every table of a finished layer.
+
+    One grouped pass per table gives all quality figures, and the audit row
+    takes its row count from the same pass; the passes of different tables run
+    side by side. Only one row per table reaches the driver.
+    """
+    from strata.operators.quality import AUDIT_SCHEMA, QUALITY_SCHEMA
+    from strata.sinks.writers import in_parallel
+
+    names = list(tables)
+    figures = in_parallel(lambda n: quality_row(layer, n, tables[n], duplicate_limit, null_limit).first(), names)
+    quality = spark.createDataFrame([tuple(r) for r in figures], QUALITY_SCHEMA)
+    audits = spark.createDataFrame(
+        [
+            (layer, n, int(r.row_count), len(tables[n].columns), tables[n].schema.simpleString(), "SUCCESS", run_ts)
+            for n, r in zip(names, figures)
+        ],
+        AUDIT_SCHEMA,
+    )
+    write_operations(spark, wh, "pipeline_execution_log", audits, run_ts, layer)
+    write_operations(spark, wh, "data_quality_metrics", quality, run_ts, layer)
 
 
 def record_failure(spark: SparkSession, wh: Warehouse, layer: str, names, run_ts, done: dict[str, DataFrame] | None = None) -> None:
     """SUCCESS rows for the tables that were written and FAILED rows for the rest."""
-    rows = [audit_row(spark, layer, n, df, run_ts) for n, df in (done or {}).items()]
-    rows += [audit_row(spark, layer, n, None, run_ts) for n in names]
-    write_operations(spark, wh, "pipeline_execution_log", reduce(DataFrame.unionByName, rows), run_ts, layer)
+    from strata.operators.quality import AUDIT_SCHEMA
+
+    rows = [(layer, n, int(df.count()), len(df.columns), df.schema.simpleString(), "SUCCESS", run_ts) for n, df in (done or {}).items()]
+    rows += [(layer, n, None, None, None, "FAILED", run_ts) for n in names]
+    write_operations(spark, wh, "pipeline_execution_log", spark.createDataFrame(rows, AUDIT_SCHEMA), run_ts, layer)
 
 
 def record_lineage(spark: SparkSession, wh: Warehouse, run_ts, years=SALES_YEARS) -> None:

@@ -11,6 +11,8 @@ path that the plan reads, so a table is always rewritten from its sources.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,28 +78,47 @@ def publish_catalog_table(df: DataFrame, table: str, fmt: str = "parquet", repla
         insert_overwrite_by_name(df, table)
 
 
+def in_parallel(fn, items, max_workers: int = 8) -> list:
+    """Run ``fn`` over ``items`` from a few driver threads and keep the order.
+
+    Each call submits its own Spark jobs; running the jobs of independent
+    tables side by side keeps executors busy when single tables are small.
+    The first error is raised after all calls finish.
+    """
+    items = list(items)
+    if len(items) <= 1 or max_workers <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        return [f.result() for f in futures]
+
+
 def publish_layer(
     tables: dict[str, DataFrame],
     root: str,
     layer: str,
     primary: str = "parquet",
     mirrors=("orc",),
+    max_parallel: int = 8,
 ) -> dict[str, DataFrame]:
     """Write each table in the primary format, then mirror the written copy.
 
     Mirrors are written from the primary copy, not by recomputing the plan, so
-    each table's work runs once and every copy holds the same rows. Returns the
-    primary copies read back.
+    each table's work runs once and every copy holds the same rows. Tables are
+    written side by side (``max_parallel`` at a time). Returns the primary
+    copies read back.
     """
-    out = {}
-    for name, df in tables.items():
+
+    def publish_one(item):
+        name, df = item
         primary_path = table_path(root, layer, primary, name)
         overwrite_path(df, primary_path, primary)
         written = df.sparkSession.read.format(primary).load(primary_path)
         for fmt in mirrors:
             overwrite_path(written, table_path(root, layer, fmt, name), fmt)
-        out[name] = written
-    return out
+        return name, written
+
+    return dict(in_parallel(publish_one, tables.items(), max_parallel))
 
 
 def append_batch(df: DataFrame, path: str, batch_id: str, fmt: str = "parquet") -> None:
