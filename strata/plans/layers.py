@@ -119,7 +119,9 @@ class Warehouse:
 
 def layer_summary(spark: SparkSession, tables: dict[str, DataFrame], layer: str | None = None) -> DataFrame:
     """table_name, row_count and column_count of written tables (plus layer if given)."""
-    rows = [(layer, name, int(df.count()), len(df.columns)) for name, df in tables.items()]
+    from strata.sinks.writers import in_parallel
+
+    rows = in_parallel(lambda item: (layer, item[0], int(item[1].count()), len(item[1].columns)), tables.items())
     out = spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, column_count int")
     return out if layer is not None else out.drop("layer")
 
@@ -196,12 +198,13 @@ def read_operations(spark: SparkSession, wh: Warehouse, name: str, run_ts=None)
     return df.drop("run_key", "run_layer")
 
 
-def record_layer(spark: SparkSession, wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_ts, duplicate_limit=0, null_limit=0) -> None:
+def record_layer(spark: SparkSession, wh: Warehouse, layer: str, tables: dict[str, DataFrame], run_ts, duplicate_limit=0, null_limit=0) -> dict[str, int]:
     """Audit and quality rows for every table of a finished layer.
 
     One grouped pass per table gives all quality figures, and the audit row
     takes its row count from the same pass; the passes of different tables run
-    side by side. Only one row per table reaches the driver.
+    side by side. Only one row per table reaches the driver. Returns the row
+    count of each table.
     """
     from strata.operators.quality import AUDIT_SCHEMA, QUALITY_SCHEMA
     from strata.sinks.writers import in_parallel
@@ -218,6 +221,7 @@ def record_layer(spark: SparkSession, wh: Warehouse, layer: str, tables: dict[st
     )
     write_operations(spark, wh, "pipeline_execution_log", audits, run_ts, layer)
     write_operations(spark, wh, "data_quality_metrics", quality, run_ts, layer)
+    return {n: int(r.row_count) for n, r in zip(names, figures)}
 
 
 def record_failure(spark: SparkSession, wh: Warehouse, layer: str, names, run_ts, done: dict[str, DataFrame] | None = None) -> None:
@@ -301,6 +305,7 @@ def daily_run(
     """
     key = _run_key(run_ts)
     written: dict[str, dict[str, DataFrame]] = {}
+    counts: dict[str, dict[str, int]] = {}
 
     def done(layer):
         return resume and _layer_done(spark, wh, key, layer)
@@ -314,10 +319,10 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "bronze", ["*"], run_ts)
             raise LayerFailed(f"bronze failed: {exc}") from exc
-        record_layer(spark, wh, "bronze", written["bronze"], run_ts)
+        counts["bronze"] = record_layer(spark, wh, "bronze", written["bronze"], run_ts)
         _mark_done(spark, wh, key, "bronze", list(written["bronze"]))
     else:
-        return _summary(spark, written)
+        return _summary(spark, written, counts)
 
     # silver
     if done("silver"):
@@ -336,10 +341,10 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "silver", list(built), run_ts)
             raise LayerFailed(f"silver failed: {exc}") from exc
-        record_layer(spark, wh, "silver", written["silver"], run_ts)
+        counts["silver"] = record_layer(spark, wh, "silver", written["silver"], run_ts)
         _mark_done(spark, wh, key, "silver", list(written["silver"]))
     else:
-        return _summary(spark, written)
+        return _summary(spark, written, counts)
 
     # gold
     if done("gold"):
@@ -352,15 +357,24 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "gold", list(GOLD_INPUTS), run_ts)
             raise LayerFailed(f"gold failed: {exc}") from exc
-        record_layer(spark, wh, "gold", written["gold"], run_ts)
+        counts["gold"] = record_layer(spark, wh, "gold", written["gold"], run_ts)
         record_lineage(spark, wh, run_ts, years)
         _mark_done(spark, wh, key, "gold", list(written["gold"]))
-    return _summary(spark, written)
+    return _summary(spark, written, counts)
+
+
+def _summary(spark: SparkSession, written: dict[str, dict[str, DataFrame]], counts: dict[str, dict[str, int]]) -> DataFrame:
+    """(layer, table_name, row_count) of the run's tables; counts taken while recording are reused."""
+    from strata.sinks.writers import in_parallel
+
+    pairs = [(layer, name, df) for layer, tables in written.items() for name, df in tables.items()]
 
+    def count(item):
+        layer, name, df = item
+        known = counts.get(layer, {}).get(name)
+        return (layer, name, known if known is not None else int(df.count()))
 
-def _summary(spark: SparkSession, written: dict[str, dict[str, DataFrame]]) -> DataFrame:
-    rows = [(layer, name, int(df.count())) for layer, tables in written.items() for name, df in tables.items()]
-    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    return spark.createDataFrame(in_parallel(count, pairs), "layer string, table_name string, row_count bigint")
 
 
 def append_bronze_batch(tables: dict[str, DataFrame], root: str, batch_id: str, fmt: str = "parquet") -> None:
