@@ -217,6 +217,30 @@ def daily_revenue_agg(on_time_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def closing_daily_revenue_agg(messages: DataFrame, lookup: DataFrame, disorder_seconds: int = 3600) -> DataFrame:
+    """Daily revenue of a feed stream whose per-day state is dropped once the day closes.
+
+    A day closes 72 hours after it ends (``closes_at``); deliveries published
+    later are left out. The watermark runs on ``closes_at`` with a delay of the
+    day length plus 72 hours (plus ``disorder_seconds``), so it trails the
+    newest order date seen: once the feed has delivered orders dated after a
+    day's close, that day's dedup and aggregate state is evicted. This is exact
+    when messages are never published before their order date and arrive in
+    publish order within ``disorder_seconds``.
+    """
+    from strata.operators.marts import lookup_by_key
+
+    rows = parse_messages(messages).where("_valid")
+    counted = on_time(rows).withColumn("closes_at", F.timestamp_micros(_deadline_micros(F.col("OrderDate"))))
+    delay = f"{(24 + LATE_AFTER_HOURS) * 3600 + int(disorder_seconds)} seconds"
+    lines = counted.withWatermark("closes_at", delay).dropDuplicates(["message_key", "message_value", "closes_at"])
+    j = lines.join(lookup_by_key(lookup), "ProductKey")
+    return j.groupBy("OrderDate", "closes_at").agg(
+        F.sum(F.col("OrderQuantity") * F.col("price_total")).alias("revenue_exact"),
+        F.sum("lookup_rows").alias("Daily_Lines"),
+    )
+
+
 def daily_revenue(agg: DataFrame) -> DataFrame:
     return agg.select(
         "OrderDate", F.col("revenue_exact").cast("double").alias("Daily_Revenue"), F.col("Daily_Lines").cast("bigint")

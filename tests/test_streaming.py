@@ -135,3 +135,24 @@ def test_territory_and_daily_feed_aggregates(spark, messages):
     daily = {str(r.OrderDate): r for r in fd.daily_revenue(fd.daily_revenue_agg(on_time, lookup)).collect()}
     # SO2 (published 7 days late) is left out of 2021-03-02
     assert daily["2021-03-02"].Daily_Lines == 4
+
+
+def test_closed_days_leave_state(spark, work):
+    product = spark.createDataFrame([(10, "S", "P", "M", 2.0, "Bikes")], "ProductKey bigint, ProductSKU string, ProductName string, ModelName string, ProductPrice double, ProductCategory string")
+    lookup = product_lookup(product)
+    # Made-up feed: one day in March, then orders ten days later, then a late redelivery.
+    first = [(0, 1, _ts(1, 9), "SO1", "2021-03-01,,SO1,10,1,1,1,2"), (0, 2, _ts(1, 10), "SO1", "2021-03-01,,SO1,10,1,1,1,2")]
+    later = [(0, 3, _ts(11, 9), "SO9", "2021-03-11,,SO9,10,1,1,1,1")]
+    after = [(0, 4, _ts(12, 9), "SO10", "2021-03-12,,SO10,10,1,1,1,1"), (0, 5, _ts(12, 10), "SO1", "2021-03-01,,SO1,10,1,1,1,2")]
+    landing = os.path.join(work, "landing")
+    states = []
+    for i, rows in enumerate([first, later, after]):
+        _land(spark, rows, landing, f"round{i}")
+        q = fd.start_update_stream(fd.closing_daily_revenue_agg(_stream(spark, landing), lookup), f"{work}/daily", f"{work}/ck")
+        q.awaitTermination()
+        states.append(q.lastProgress["stateOperators"][-1]["numRowsTotal"] if q.lastProgress else None)
+    out = {str(r.OrderDate): r for r in fd.daily_revenue(fd.current_rows(spark, f"{work}/daily", ["OrderDate"])).collect()}
+    assert out["2021-03-01"].Daily_Revenue == pytest.approx(4.0) and out["2021-03-01"].Daily_Lines == 1
+    assert set(out) == {"2021-03-01", "2021-03-11", "2021-03-12"}
+    # once orders dated after March 1st's close have been seen, its day state is gone
+    assert states[-1] is not None and states[-1] <= 2
