@@ -154,13 +154,15 @@ def duplicate_product_keys(silver_product: DataFrame, silver_sales: DataFrame) -
     )
 
 
-def key_coverage(fact: DataFrame, fact_name: str, key: str, dimension_keys: DataFrame) -> DataFrame:
+def key_coverage(fact: DataFrame, fact_name: str, key: str, dimension_keys: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows, null keys, unmatched rows and unmatched distinct keys of one fact key.
 
     The fact is first reduced to its distinct keys with their row counts, so the
-    dimension check joins key counts rather than fact rows.
+    dimension check joins key counts rather than fact rows. ``weight`` names a
+    column of ``fact`` holding row counts when the fact is already reduced.
     """
-    counts = fact.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = fact.groupBy(F.col(key).alias("_k")).agg(n.alias("_n"))
     dim = dimension_keys.select(F.col(dimension_keys.columns[0]).alias("_d")).distinct()
     j = counts.join(dim, counts["_k"] == dim["_d"], "left")
     unmatched = F.col("_k").isNotNull() & F.col("_d").isNull()
@@ -173,12 +175,20 @@ def key_coverage(fact: DataFrame, fact_name: str, key: str, dimension_keys: Data
 
 
 def orphan_fact_keys(sales: DataFrame, returns: DataFrame, product: DataFrame, territory: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fact rows the marts' inner joins drop, per fact and key.
+
+    Each fact is reduced once to row counts per combination of its checked
+    keys; every key check starts from that same reduced plan, so Spark shares
+    its shuffle instead of recomputing the fact (silver Sales' dedup) per key.
+    """
+    s = sales.groupBy("ProductKey", "TerritoryKey", "CustomerKey").agg(F.count(F.lit(1)).alias("_rows"))
+    r = returns.groupBy("ProductKey", "TerritoryKey").agg(F.count(F.lit(1)).alias("_rows"))
     checks = [
-        key_coverage(sales, "Sales", "ProductKey", product.select("ProductKey")),
-        key_coverage(sales, "Sales", "TerritoryKey", territory.select("SalesTerritoryKey")),
-        key_coverage(sales, "Sales", "CustomerKey", customers.select("CustomerKey")),
-        key_coverage(returns, "Returns", "ProductKey", product.select("ProductKey")),
-        key_coverage(returns, "Returns", "TerritoryKey", territory.select("SalesTerritoryKey")),
+        key_coverage(s, "Sales", "ProductKey", product.select("ProductKey"), "_rows"),
+        key_coverage(s, "Sales", "TerritoryKey", territory.select("SalesTerritoryKey"), "_rows"),
+        key_coverage(s, "Sales", "CustomerKey", customers.select("CustomerKey"), "_rows"),
+        key_coverage(r, "Returns", "ProductKey", product.select("ProductKey"), "_rows"),
+        key_coverage(r, "Returns", "TerritoryKey", territory.select("SalesTerritoryKey"), "_rows"),
     ]
     return reduce(DataFrame.unionByName, checks)
 
