@@ -14,7 +14,6 @@ run replaces the rows of its stopped attempt instead of adding to them.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.operators.enrich import product_lookup
 from strata.streaming import feed as fd
