@@ -142,3 +142,32 @@ def approx_order_value_quantiles(sales: DataFrame, lookup: DataFrame, territory:
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort still ordering k months later.
+
+    Lines are first reduced to distinct (customer, month) activity, so a
+    customer with many lines (the walk-in account) weighs once per month.
+    """
+    month = F.year("OrderDate") * 12 + F.month("OrderDate") - 1
+    active = (
+        sales.where(F.col("CustomerKey").isNotNull() & F.col("OrderDate").isNotNull())
+        .select("CustomerKey", month.alias("_m"))
+        .distinct()
+    )
+    first = active.groupBy("CustomerKey").agg(F.min("_m").alias("_cohort"))
+    j = active.join(first, "CustomerKey")
+    counts = j.groupBy("_cohort", (F.col("_m") - F.col("_cohort")).alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    out = counts.join(sizes, "_cohort")
+    return out.select(
+        F.floor(F.col("_cohort") / 12).cast("int").alias("CohortYear"),
+        (F.col("_cohort") % 12 + 1).cast("int").alias("CohortMonth"),
+        F.col("month_offset").cast("int"),
+        F.col("cohort_customers").cast("bigint"),
+        F.col("active_customers").cast("bigint"),
+        (F.col("active_customers") / F.col("cohort_customers")).cast("double").alias("retention"),
+    )

@@ -280,3 +280,15 @@ def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     shared_dir(spark)
     t = RawTables(spark, source_dir)
     return propensity(t.silver_sales(), t.raw("product_returns"), t.silver_product())
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-order-month cohort of customers ordering again in later months."""
+    return analytics.customer_cohort_retention(RawTables(spark, source_dir).silver_sales())
+
+
+def feed_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed feed messages per reason and publish day, to watch the feed's health."""
+    from strata.streaming.feed import quarantine_report
+
+    return quarantine_report(RawTables(spark, source_dir).raw("sales_feed"))

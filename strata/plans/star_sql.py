@@ -351,3 +351,17 @@ SELECT table_name, rule, CAST(failing_rows AS BIGINT) AS failing_rows
 FROM counts UNPIVOT (failing_rows FOR rule IN (null_order_number, null_order_date, bad_quantity, unknown_product,
                                                unknown_territory, unknown_customer, passed))
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = _WITH + """
+, active AS (
+    SELECT DISTINCT CustomerKey, year(OrderDate) * 12 + month(OrderDate) - 1 AS m
+    FROM silver_sales WHERE CustomerKey IS NOT NULL AND OrderDate IS NOT NULL
+),
+firsts AS (SELECT CustomerKey, MIN(m) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, COUNT(*) AS n FROM firsts GROUP BY 1)
+SELECT CAST(floor(f.cohort / 12) AS INTEGER) AS CohortYear, CAST(f.cohort % 12 + 1 AS INTEGER) AS CohortMonth,
+       CAST(a.m - f.cohort AS INTEGER) AS month_offset, CAST(s.n AS BIGINT) AS cohort_customers,
+       CAST(COUNT(*) AS BIGINT) AS active_customers, CAST(COUNT(*) AS DOUBLE) / s.n AS retention
+FROM active a JOIN firsts f ON a.CustomerKey = f.CustomerKey JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, a.m - f.cohort, s.n
+"""

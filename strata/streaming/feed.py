@@ -106,6 +106,34 @@ def feed_quarantine(messages: DataFrame) -> DataFrame:
     return parsed.where(~F.col("_valid")).select("feed_partition", "feed_offset", "published_at", "message_key", "message_value")
 
 
+def quarantine_reasons(messages: DataFrame) -> DataFrame:
+    """Malformed messages with one reason each.
+
+    'null_value'; 'wrong_separator' (no comma but semicolons); 'field_count';
+    otherwise 'bad_<field>' for the first field that does not parse.
+    """
+    value = F.col("message_value")
+    parts = F.split(value, ",", -1)
+    reason = (
+        F.when(value.isNull(), F.lit("null_value"))
+        .when((F.size(parts) == 1) & value.contains(";"), F.lit("wrong_separator"))
+        .when(F.size(parts) != len(FEED_FIELDS), F.lit("field_count"))
+    )
+    for i, (name, type_name) in enumerate(FEED_FIELDS):
+        text = F.try_element_at(parts, F.lit(i + 1))
+        bad = (text != "") & _field(text, type_name).isNull()
+        reason = reason.when(bad, F.lit(f"bad_{name}"))
+    return messages.select(*MESSAGE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def quarantine_report(messages: DataFrame) -> DataFrame:
+    """Malformed messages per reason and UTC publish day."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("published_at") / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return quarantine_reasons(messages).groupBy(day.alias("publish_date"), "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages")
+    )
+
+
 def distinct_feed_lines(messages: DataFrame) -> DataFrame:
     """One parsed order line per distinct (message_key, message_value) of valid messages."""
     parsed = parse_messages(messages).where("_valid")

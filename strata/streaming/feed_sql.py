@@ -118,3 +118,23 @@ FROM both_lines b JOIN lookup l ON b.ProductKey = l.ProductKey
 GROUP BY 1, 2, 3
 HAVING SUM(b.OrderQuantity * CAST(l.UnitPrice AS DECIMAL(18,4))) > 0
 """
+
+FEED_QUARANTINE_REPORT_SQL = "WITH " + FEED_CTES + """
+, reasons AS (
+    SELECT published_at, CASE
+        WHEN message_value IS NULL THEN 'null_value'
+        WHEN len(parts) = 1 AND contains(message_value, ';') THEN 'wrong_separator'
+        WHEN len(parts) <> 8 THEN 'field_count'
+        WHEN f1 <> '' AND OrderDate IS NULL THEN 'bad_OrderDate'
+        WHEN f2 <> '' AND StockDate IS NULL THEN 'bad_StockDate'
+        WHEN f4 <> '' AND ProductKey IS NULL THEN 'bad_ProductKey'
+        WHEN f5 <> '' AND CustomerKey IS NULL THEN 'bad_CustomerKey'
+        WHEN f6 <> '' AND TerritoryKey IS NULL THEN 'bad_TerritoryKey'
+        WHEN f7 <> '' AND OrderLineItem IS NULL THEN 'bad_OrderLineItem'
+        WHEN f8 <> '' AND OrderQuantity IS NULL THEN 'bad_OrderQuantity'
+    END AS reason
+    FROM typed
+)
+SELECT CAST(date_trunc('day', published_at) AS DATE) AS publish_date, reason, CAST(COUNT(*) AS BIGINT) AS messages
+FROM reasons WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -45,6 +45,8 @@ CASES = {
     "sales_validation_quarantine": (star.sales_validation_quarantine, star_sql.SALES_VALIDATION_QUARANTINE_SQL),
     "feed_late_messages": (star.feed_late_messages, feed_sql.FEED_LATE_MESSAGES_SQL),
     "product_performance_with_feed": (star.product_performance_with_feed, feed_sql.PRODUCT_PERFORMANCE_WITH_FEED_SQL),
+    "customer_cohort_retention": (star.customer_cohort_retention, star_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "feed_quarantine_report": (star.feed_quarantine_report, feed_sql.FEED_QUARANTINE_REPORT_SQL),
 }
 
 
