@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import dimension_join
 from strata.operators.marts import lookup_by_key, priced_rollup, sales_rollup
 from strata.operators.ranking import count_smaller
 
@@ -18,9 +19,7 @@ def customer_rfm_scores(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     lines = sales.where(F.col("CustomerKey").isNotNull() & F.col("OrderDate").isNotNull())
     keyed = lookup_by_key(lookup)
-    j = lines.select("CustomerKey", "OrderDate", "OrderNumber", "ProductKey", "OrderQuantity").join(
-        keyed, "ProductKey", "inner"
-    )
+    j = dimension_join(lines.select("CustomerKey", "OrderDate", "OrderNumber", "ProductKey", "OrderQuantity"), keyed, "ProductKey")
     per_customer = j.groupBy("CustomerKey").agg(
         F.max("OrderDate").alias("last_order_date"),
         F.count_distinct("OrderNumber").alias("orders"),

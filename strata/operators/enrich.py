@@ -1,11 +1,10 @@
 """Product lookup and line-level enrichment of the facts.
 
 The lookup keeps every silver Product row, so a key with two rows pairs each
-fact line with both (the marts count it twice). Joins are plain equi-joins:
-Spark broadcasts a side only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (re-checked at run time by adaptive
-execution) and otherwise sort-merges, splitting hot-key partitions through
-adaptive skew handling.
+fact line with both (the marts count it twice). Line-level joins go through
+``joins.dimension_join``: the dimension is broadcast only when its row count is
+under a bound, and beyond it hot keys are split off and joined against a
+broadcast of their own dimension rows.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import line_revenue
+from strata.operators.joins import dimension_join
 
 LOOKUP_COLUMNS = ("ProductKey", "ProductSKU", "UnitPrice", "ProductName", "ProductCategory")
 
@@ -31,7 +31,7 @@ def product_lookup(silver_product: DataFrame) -> DataFrame:
 
 def join_sales_product(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """Inner join on ProductKey leaving one key column; unknown products drop."""
-    return sales.join(lookup, "ProductKey", "inner")
+    return dimension_join(sales, lookup, "ProductKey")
 
 
 def sales_enriched(sales: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def sales_enriched(sales: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def join_sales_territory(lines: DataFrame, territory: DataFrame) -> DataFrame:
     """Inner join on TerritoryKey = SalesTerritoryKey; repeated territory rows multiply."""
-    return lines.join(territory, lines["TerritoryKey"] == territory["SalesTerritoryKey"], "inner")
+    return dimension_join(lines, territory, "TerritoryKey", dim_key="SalesTerritoryKey")
 
 
 def sales_territory_enriched(enriched: DataFrame, territory: DataFrame) -> DataFrame:
@@ -61,6 +61,6 @@ def sales_territory_enriched(enriched: DataFrame, territory: DataFrame) -> DataF
 def returns_enriched(returns: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every return row with its lookup rows; unknown products drop."""
     cols = returns.columns
-    return returns.join(lookup, "ProductKey", "inner").select(
+    return dimension_join(returns, lookup, "ProductKey").select(
         *cols, "ProductSKU", "UnitPrice", "ProductName", "ProductCategory"
     )
