@@ -1,4 +1,4 @@
-"""Reference SQL for the layer jobs, for checking them in DuckDB.
+"""SQL statements of the layer jobs' reports, for checking them in DuckDB.
 
 Each constant is a complete query over views named after the raw tables; it
 states what the job's report must hold (row and column counts per table,

@@ -1,4 +1,4 @@
-"""Reference SQL for the star-schema jobs, for checking them in DuckDB.
+"""SQL statements of the star-schema jobs' results, for checking them in DuckDB.
 
 Each constant is a complete query over views named after the raw tables
 (``product``, ``sales_2020`` ...). It states the job's result directly at line

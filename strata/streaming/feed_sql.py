@@ -1,4 +1,4 @@
-"""Reference SQL for the feed jobs, for checking them in DuckDB.
+"""SQL statements of the feed jobs' results, for checking them in DuckDB.
 
 Each constant is a complete query over views named after the raw tables. The
 streaming jobs must end with the same rows as these one-pass batch queries,

@@ -1,4 +1,4 @@
-"""Each star-schema and feed job against its reference SQL run in DuckDB.
+"""Each star-schema and feed job against its SQL statement run in DuckDB.
 
 The Spark jobs pre-aggregate before joining; the SQL joins every line. Equal
 results on the small tables and on the copy with nulls, repeated rows and
@@ -78,7 +78,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_sql(spark, folder, name):
     job, sql = CASES[name]
     got = _sorted(job(spark, folder).collect())
     want = _sorted(_duck(folder).execute(sql).fetchall())

@@ -1,4 +1,4 @@
-"""Feed parsing and the streaming jobs, with stops and restarts between rounds."""
+"""Feed parsing and the streaming jobs, with stops and restarts between file drops."""
 
 import datetime as dt
 import os
@@ -76,7 +76,7 @@ def test_feed_ingest_exactly_once_across_restarts(spark, work):
     landing = os.path.join(work, "landing")
     halves = [MESSAGES[:5], MESSAGES[5:]]
     for i, rows in enumerate(halves):
-        _land(spark, rows, landing, f"round{i}")
+        _land(spark, rows, landing, f"drop{i}")
         q = fd.start_feed_ingest(_stream(spark, landing), f"{work}/bronze", f"{work}/quarantine", f"{work}/ck")
         q.awaitTermination()
     # a restart with nothing new adds nothing
@@ -90,7 +90,7 @@ def test_feed_ingest_exactly_once_across_restarts(spark, work):
 def test_update_streams_equal_batch(spark, work):
     landing = os.path.join(work, "landing")
     for i, rows in enumerate([MESSAGES[6:], MESSAGES[:6]]):
-        _land(spark, rows, landing, f"round{i}")
+        _land(spark, rows, landing, f"drop{i}")
         fd.start_update_stream(fd.first_deliveries_agg(_stream(spark, landing)), f"{work}/dedup", f"{work}/ck1").awaitTermination()
         fd.start_update_stream(fd.latest_lines_agg(_stream(spark, landing)), f"{work}/upsert", f"{work}/ck2").awaitTermination()
     batch_dedup = fd.first_deliveries(fd.first_deliveries_agg(spark.createDataFrame(MESSAGES, fd.FEED_SCHEMA)))
@@ -146,7 +146,7 @@ def test_closed_days_leave_state(spark, work):
     landing = os.path.join(work, "landing")
     states = []
     for i, rows in enumerate([first, later, after]):
-        _land(spark, rows, landing, f"round{i}")
+        _land(spark, rows, landing, f"drop{i}")
         q = fd.start_update_stream(fd.closing_daily_revenue_agg(_stream(spark, landing), lookup), f"{work}/daily", f"{work}/ck")
         q.awaitTermination()
         states.append(q.lastProgress["stateOperators"][-1]["numRowsTotal"] if q.lastProgress else None)
