@@ -6,6 +6,7 @@ from strata.operators.joins import dimension_join, hot_keys
 
 
 def _facts(spark):
+    # made-up fact rows: key 214 on about a third of them, plus a null and an unknown key
     random.seed(5)
     rows = [(214 if random.random() < 0.35 else random.randint(1, 300), i) for i in range(20000)]
     rows += [(None, -1), (999, -2)]

@@ -58,6 +58,7 @@ def test_count_smaller_matches_brute_force(spark):
 
 
 def test_sales_rules(spark):
+    # made-up raw sales rows: one clean, one failing most rules, one with a negative quantity
     rows = spark.createDataFrame(
         [("t", "SO1", "2020-01-01", 1, 1, 1, "2"), ("t", None, None, 9, None, 9, "x"), ("t", "SO2", "2020-01-02", 1, 1, 1, "-1")],
         "table_name string, OrderNumber string, OrderDate string, ProductKey bigint, TerritoryKey int, CustomerKey bigint, OrderQuantity string",
