@@ -44,6 +44,7 @@ class RawTables:
 
 
 def _publish_mart(spark: SparkSession, name: str, df: DataFrame, order_by=None) -> DataFrame:
+    """Replace the mart under a fresh run folder and return the copy read back (re-sorted when order matters)."""
     path = f"{run_folder(spark, name)}/gold/parquet/{name}"
     overwrite_path(df, path, "parquet")
     out = spark.read.parquet(path)
@@ -54,18 +55,22 @@ def _publish_mart(spark: SparkSession, name: str, df: DataFrame, order_by=None)
 
 
 def silver_product_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed product catalog: names of subcategory and category attached, distinct conformed rows."""
     return RawTables(spark, source_dir).silver_product()
 
 
 def silver_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly order-line files as one deduplicated Sales fact with integer quantities."""
     return RawTables(spark, source_dir).silver_sales()
 
 
 def union_shards_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bag union of the yearly files by column name, quantity as text; a missing column fails."""
     return union_shards(RawTables(spark, source_dir).shards())
 
 
 def product_lookup_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product columns the marts need, with price as UnitPrice and the model as ProductName."""
     return RawTables(spark, source_dir).lookup()
 
 
@@ -73,16 +78,19 @@ def product_lookup_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales line with its product price, model, category and line revenue."""
     t = RawTables(spark, source_dir)
     return enrich.sales_enriched(t.silver_sales(), t.lookup())
 
 
 def sales_territory_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched sales lines with their territory's region, country and continent."""
     t = RawTables(spark, source_dir)
     return enrich.sales_territory_enriched(enrich.sales_enriched(t.silver_sales(), t.lookup()), t.raw("territory"))
 
 
 def returns_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every return event with its product price, model and category."""
     t = RawTables(spark, source_dir)
     return enrich.returns_enriched(t.raw("product_returns"), t.lookup())
 
@@ -91,17 +99,20 @@ def returns_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and order lines per product, positive revenue only; published as a gold mart."""
     t = RawTables(spark, source_dir)
     return _publish_mart(spark, "product_performance", marts.product_performance(t.silver_sales(), t.lookup()))
 
 
 def territory_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and order lines per territory name; published as a gold mart."""
     t = RawTables(spark, source_dir)
     mart = marts.territory_performance(t.silver_sales(), t.lookup(), t.raw("territory"))
     return _publish_mart(spark, "territory_performance", mart)
 
 
 def monthly_finance_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and order lines per year and month name, in year then month-name order; published as a gold mart."""
     t = RawTables(spark, source_dir)
     mart = marts.monthly_finance_performance(t.silver_sales(), t.lookup())
     order = [F.col("CalendarYear").asc_nulls_first(), F.col("MonthName").asc_nulls_first()]
@@ -109,6 +120,7 @@ def monthly_finance_performance(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def returns_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units returned and return rows per category and model; published as a gold mart."""
     t = RawTables(spark, source_dir)
     return _publish_mart(spark, "returns_performance", marts.returns_performance(t.raw("product_returns"), t.lookup()))
 
@@ -117,64 +129,77 @@ def returns_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of sold units that came back, per product category."""
     t = RawTables(spark, source_dir)
     return marts.return_rate(t.silver_sales(), t.raw("product_returns"), t.lookup())
 
 
 def monthly_finance_calendar_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and order lines for every calendar month, in calendar order, months without sales included."""
     t = RawTables(spark, source_dir)
     return marts.monthly_finance_calendar_order(t.silver_sales(), t.lookup(), t.raw("calendar"))
 
 
 def revenue_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue beside the same month a year earlier, with growth."""
     t = RawTables(spark, source_dir)
     return marts.revenue_year_over_year(t.silver_sales(), t.lookup())
 
 
 def cumulative_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date revenue by month."""
     t = RawTables(spark, source_dir)
     return marts.cumulative_monthly_revenue(t.silver_sales(), t.lookup())
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest-revenue products of each category."""
     t = RawTables(spark, source_dir)
     return marts.top_products_by_category(marts.product_performance(t.silver_sales(), t.lookup()))
 
 
 def territory_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and units per region, country, continent and in total."""
     t = RawTables(spark, source_dir)
     return marts.territory_revenue_rollup(t.silver_sales(), t.lookup(), t.raw("territory"))
 
 
 def returns_by_territory_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rows and units per territory and return month, to follow return trends."""
     t = RawTables(spark, source_dir)
     return marts.returns_by_territory_month(t.raw("product_returns"), t.raw("territory"))
 
 
 def customer_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, buyers and lines per customer education level and occupation."""
     t = RawTables(spark, source_dir)
     return marts.customer_segment_revenue(t.silver_sales(), t.lookup(), t.raw("customers"))
 
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary figures per customer with 1-5 scores."""
     t = RawTables(spark, source_dir)
     return analytics.customer_rfm_scores(t.silver_sales(), t.lookup())
 
 
 def product_pairs_bought_together(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    """Product pairs found together in at least ``min_orders`` orders, with their support."""
     return analytics.product_pairs_bought_together(RawTables(spark, source_dir).silver_sales(), min_orders)
 
 
 def daily_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose revenue departs by more than three deviations from the preceding four weeks."""
     t = RawTables(spark, source_dir)
     return analytics.daily_revenue_anomalies(marts.daily_revenue(t.silver_sales(), t.lookup()))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and estimated distinct customers per month."""
     return analytics.approx_distinct_customers_monthly(RawTables(spark, source_dir).silver_sales())
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of order value per region."""
     t = RawTables(spark, source_dir)
     return analytics.approx_order_value_quantiles(t.silver_sales(), t.lookup(), t.raw("territory"))
 
@@ -183,21 +208,25 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, null count and exact distinct count of every column of the raw tables."""
     t = RawTables(spark, source_dir)
     return quality.column_profile({name: t.raw(name) for name in RAW_TABLES})
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column profile of the raw tables with estimated distinct counts, in one cheap pass."""
     t = RawTables(spark, source_dir)
     return quality.approx_column_profile({name: t.raw(name) for name in RAW_TABLES})
 
 
 def duplicate_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product keys with several conformed rows, which multiply their sales in the marts."""
     t = RawTables(spark, source_dir)
     return quality.duplicate_product_keys(t.silver_product(), t.silver_sales())
 
 
 def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows the marts' inner joins drop: null keys and keys missing from their dimension."""
     t = RawTables(spark, source_dir)
     return quality.orphan_fact_keys(
         t.silver_sales(), t.raw("product_returns"), t.raw("product"), t.raw("territory"), t.raw("customers")
@@ -205,12 +234,14 @@ def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shard_overlap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rows in each yearly file: null dates, dates outside the file's year, rows also in another file."""
     t = RawTables(spark, source_dir)
     shards = {sales_table(y): t.raw(sales_table(y)) for y in t.years}
     return quality.shard_overlap_report(shards, {sales_table(y): y for y in t.years})
 
 
 def quantity_text_parse(spark: SparkSession, source_dir: str, year: int = 2022) -> DataFrame:
+    """Each distinct raw quantity text of a yearly file with its parsed integer and row count."""
     return quality.quantity_text_parse(RawTables(spark, source_dir).raw(sales_table(year)))
 
 
@@ -246,6 +277,7 @@ def schema_evolution_union(shards) -> DataFrame:
 
 
 def feed_late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid feed messages published more than 72 hours after the end of their order date."""
     from strata.streaming.feed import late_messages
 
     return late_messages(RawTables(spark, source_dir).raw("sales_feed"))
