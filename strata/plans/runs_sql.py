@@ -123,3 +123,45 @@ DATA_QUALITY_METRICS_SQL = _WITH + _counts(
     + [_quality("silver", n, SILVER_SOURCES[n], SILVER_COLUMNS[n]) for n in SILVER_SOURCES]
     + [_quality("gold", n, f"({sql})", GOLD_COLUMNS[n]) for n, sql in GOLD_SQL.items()]
 )
+
+
+def _spark_type(col: str) -> str:
+    return (
+        f"CASE ANY_VALUE(typeof(\"{col}\")) WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+        f"WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double' END"
+    )
+
+
+COLUMN_PROFILE_SQL = _counts(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS column_position, "
+    f"{_spark_type(c)} AS data_type, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST(COUNT(*) - COUNT(\"{c}\") AS BIGINT) AS null_count, CAST(COUNT(DISTINCT \"{c}\") AS BIGINT) AS distinct_count "
+    f"FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for i, c in enumerate(cols)
+)
+
+
+def _lineage_impact_sql(layer: str, table: str, downstream: bool) -> str:
+    from strata.plans.layers import declared_edges
+
+    values = ", ".join(f"('{a}', '{b}', '{c}', '{d}')" for a, b, c, d in declared_edges())
+    src, dst = (("source", "target") if downstream else ("target", "source"))
+    return f"""
+WITH RECURSIVE edges(source_layer, source_table, target_layer, target_table) AS (VALUES {values}),
+walk(layer, table_name, depth) AS (
+    SELECT '{layer}', '{table}', 0
+    UNION
+    SELECT e.{dst}_layer, e.{dst}_table, w.depth + 1
+    FROM walk w JOIN edges e ON e.{src}_layer = w.layer AND e.{src}_table = w.table_name
+    WHERE w.depth < 100
+)
+SELECT layer, table_name, CAST(MIN(depth) AS INTEGER) AS depth FROM walk
+WHERE NOT (layer = '{layer}' AND table_name = '{table}')
+GROUP BY layer, table_name
+"""
+
+
+# Tables reached from bronze product, and tables gold returns_performance depends on.
+LINEAGE_IMPACT_DOWNSTREAM_SQL = _lineage_impact_sql("bronze", "product", True)
+LINEAGE_IMPACT_UPSTREAM_SQL = _lineage_impact_sql("gold", "returns_performance", False)

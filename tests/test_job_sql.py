@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import star, star_sql
+from strata.plans import runs_sql, star, star_sql
 from strata.streaming import feed_sql
 
 CASES = {
@@ -46,6 +46,7 @@ CASES = {
     "feed_late_messages": (star.feed_late_messages, feed_sql.FEED_LATE_MESSAGES_SQL),
     "product_performance_with_feed": (star.product_performance_with_feed, feed_sql.PRODUCT_PERFORMANCE_WITH_FEED_SQL),
     "customer_cohort_retention": (star.customer_cohort_retention, star_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "column_profile": (star.column_profile, runs_sql.COLUMN_PROFILE_SQL),
     "feed_quarantine_report": (star.feed_quarantine_report, feed_sql.FEED_QUARANTINE_REPORT_SQL),
 }
 
