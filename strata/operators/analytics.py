@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import dimension_join
 from strata.operators.marts import lookup_by_key, priced_rollup, sales_rollup
-from strata.operators.ranking import count_smaller
+from strata.operators.ranking import smaller_counts
+from strata.sinks.writers import in_parallel
 
 
 def customer_rfm_scores(sales: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -27,9 +28,11 @@ def customer_rfm_scores(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     ).checkpoint(eager=True)
     n = per_customer.count()
     scored = per_customer.withColumn("_m", F.coalesce(F.col("monetary"), F.lit(0.0)))
-    scored = count_smaller(scored, "last_order_date", "_r")
-    scored = count_smaller(scored, "orders", "_f")
-    scored = count_smaller(scored, "_m", "_mm")
+    # the three rank tables are independent; their jobs run side by side
+    measures = [("last_order_date", "_r"), ("orders", "_f"), ("_m", "_mm")]
+    tables = in_parallel(lambda m: smaller_counts(scored.select(m[0]), m[0], m[1]), measures)
+    for (value, _), table in zip(measures, tables):
+        scored = scored.join(table, scored[value].eqNullSafe(table[value]), "left").drop(table[value])
 
     def score(c):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / F.lit(max(n, 1)))).cast("int")
