@@ -149,20 +149,24 @@ def run_gold(spark: SparkSession, wh: Warehouse, staging: str, silver: dict | No
 
     A failure while computing leaves the previously published marts as they
     were. The three sales marts share one pre-aggregated pass over Sales,
-    written once to the staging folder.
+    written once to the staging folder; the marts are then staged side by side.
     """
     if silver is None:
         silver = wh.read_layer(spark, "silver", ("Sales", "Product", "Territory", "Returns"))
     fine_path = f"{staging}/sales_rollup"
     overwrite_path(fine_sales_rollup(silver["Sales"]), fine_path, "parquet")
     fine = spark.read.parquet(fine_path)
-    staged = {}
-    for name, df in build_gold(silver, fine).items():
+    from strata.sinks.writers import in_parallel
+
+    def stage(item):
+        name, df = item
         path = f"{staging}/{name}"
         overwrite_path(df, path, "parquet")
-        staged[name] = spark.read.parquet(path)
         if on_mart_staged is not None:
             on_mart_staged(name)
+        return name, spark.read.parquet(path)
+
+    staged = dict(in_parallel(stage, build_gold(silver, fine).items()))
     return wh.publish("gold", staged)
 
 
