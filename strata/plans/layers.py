@@ -294,6 +294,8 @@ def daily_run(
     layers=("bronze", "silver", "gold"),
     resume: bool = True,
     on_mart_staged=None,
+    duplicate_limit: int = 0,
+    null_limit: int = 0,
 ) -> DataFrame:
     """Bronze, silver and gold in order, then audit, quality and lineage rows.
 
@@ -303,8 +305,10 @@ def daily_run(
     restarted run continues where it stopped and its final tables equal an
     uninterrupted run's. ``layers`` limits which layers this call runs. A
     failing layer gets FAILED audit rows, later layers do not run, gold keeps
-    its previous content, and LayerFailed is raised. Returns (layer,
-    table_name, row_count) of the tables of this run.
+    its previous content, and LayerFailed is raised. A table passes the quality
+    check when it has rows and at most ``duplicate_limit`` repeated rows and
+    ``null_limit`` null cells. Returns (layer, table_name, row_count) of the
+    tables of this run.
     """
     key = _run_key(run_ts)
     written: dict[str, dict[str, DataFrame]] = {}
@@ -322,7 +326,7 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "bronze", ["*"], run_ts)
             raise LayerFailed(f"bronze failed: {exc}") from exc
-        counts["bronze"] = record_layer(spark, wh, "bronze", written["bronze"], run_ts)
+        counts["bronze"] = record_layer(spark, wh, "bronze", written["bronze"], run_ts, duplicate_limit, null_limit)
         _mark_done(spark, wh, key, "bronze", list(written["bronze"]))
     else:
         return _summary(spark, written, counts)
@@ -344,7 +348,7 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "silver", list(built), run_ts)
             raise LayerFailed(f"silver failed: {exc}") from exc
-        counts["silver"] = record_layer(spark, wh, "silver", written["silver"], run_ts)
+        counts["silver"] = record_layer(spark, wh, "silver", written["silver"], run_ts, duplicate_limit, null_limit)
         _mark_done(spark, wh, key, "silver", list(written["silver"]))
     else:
         return _summary(spark, written, counts)
@@ -360,7 +364,7 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "gold", list(GOLD_INPUTS), run_ts)
             raise LayerFailed(f"gold failed: {exc}") from exc
-        counts["gold"] = record_layer(spark, wh, "gold", written["gold"], run_ts)
+        counts["gold"] = record_layer(spark, wh, "gold", written["gold"], run_ts, duplicate_limit, null_limit)
         record_lineage(spark, wh, run_ts, years)
         _mark_done(spark, wh, key, "gold", list(written["gold"]))
     return _summary(spark, written, counts)

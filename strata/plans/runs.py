@@ -86,10 +86,10 @@ def layer_mirror_publish(spark: SparkSession, source_dir: str, root: str | None
     return reduce(DataFrame.unionByName, rows)
 
 
-def _layered(spark: SparkSession, source_dir: str, run_ts, root: str | None) -> tuple[Warehouse, object]:
+def _layered(spark: SparkSession, source_dir: str, run_ts, root: str | None, duplicate_limit=0, null_limit=0) -> tuple[Warehouse, object]:
     wh = _warehouse(spark, "daily", root, "parquet", ("orc",))
     run_ts = run_ts or _now()
-    daily_run(spark, stored_tables(source_dir), wh, run_ts)
+    daily_run(spark, stored_tables(source_dir), wh, run_ts, duplicate_limit=duplicate_limit, null_limit=null_limit)
     return wh, run_ts
 
 
@@ -99,9 +99,11 @@ def audit_execution_log(spark: SparkSession, source_dir: str, run_ts=None, root:
     return read_operations(spark, wh, "pipeline_execution_log", run_ts)
 
 
-def data_quality_metrics(spark: SparkSession, source_dir: str, run_ts=None, root: str | None = None) -> DataFrame:
+def data_quality_metrics(
+    spark: SparkSession, source_dir: str, run_ts=None, root: str | None = None, duplicate_limit: int = 0, null_limit: int = 0
+) -> DataFrame:
     """Run all layers over the stored tables and return this run's quality rows."""
-    wh, run_ts = _layered(spark, source_dir, run_ts, root)
+    wh, run_ts = _layered(spark, source_dir, run_ts, root, duplicate_limit, null_limit)
     return read_operations(spark, wh, "data_quality_metrics", run_ts)
 
 
