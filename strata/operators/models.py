@@ -2,7 +2,8 @@
 
 * ``monthly_revenue_forecast``: per product category, a least-squares fit of
   monthly revenue on a linear trend plus month-of-year effects (when two full
-  years of history exist), extrapolated for the next months. Each category's
+  years of history exist), extrapolated for the next months, with the error
+  of the same fit on the last months held out (``backtest_mape``). Each category's
   history is one row per month, so the per-group fit in ``applyInPandas`` holds
   at most a few dozen rows whatever the size of the facts.
 * ``return_propensity_model``: a binomial logistic regression (Spark ML) of
@@ -22,7 +23,7 @@ from strata.operators.marts import sales_rollup
 
 FORECAST_SCHEMA = (
     "ProductCategory string, CalendarYear int, MonthNumber int, forecast_revenue double, "
-    "history_months int, fitted_with_season boolean"
+    "history_months int, fitted_with_season boolean, backtest_mape double"
 )
 
 
@@ -46,25 +47,38 @@ def _design(t: np.ndarray, months: np.ndarray, seasonal: bool) -> np.ndarray:
     return np.column_stack(cols)
 
 
+def _fit(full_t: np.ndarray, full_y: np.ndarray, future: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Least-squares trend (+ month effects with two years of history), evaluated at ``future``."""
+    seasonal = len(full_t) >= 24
+    x = _design(full_t - full_t.min(), full_t % 12 + 1, seasonal)
+    coef, *_ = np.linalg.lstsq(x, full_y, rcond=None)
+    fx = _design(future - full_t.min(), future % 12 + 1, seasonal)
+    return np.maximum(fx @ coef, 0.0), seasonal
+
+
 def _fit_and_forecast(horizon: int, min_months: int):
+    columns = ["ProductCategory", "CalendarYear", "MonthNumber", "forecast_revenue", "history_months", "fitted_with_season", "backtest_mape"]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["CalendarYear", "MonthNumber"])
         t = (pdf["CalendarYear"].to_numpy() * 12 + pdf["MonthNumber"].to_numpy() - 1).astype(int)
         y = pdf["revenue"].to_numpy(dtype=float)
         category = pdf["ProductCategory"].iloc[0]
         if len(y) < min_months:
-            return pd.DataFrame(columns=["ProductCategory", "CalendarYear", "MonthNumber", "forecast_revenue", "history_months", "fitted_with_season"])
+            return pd.DataFrame(columns=columns)
         # Months without sales count as zero revenue inside the observed span.
         full_t = np.arange(t.min(), t.max() + 1)
         full_y = np.zeros(len(full_t))
         full_y[t - t.min()] = y
-        months = full_t % 12 + 1
-        seasonal = len(full_t) >= 24
-        x = _design(full_t - full_t.min(), months, seasonal)
-        coef, *_ = np.linalg.lstsq(x, full_y, rcond=None)
         future = np.arange(full_t.max() + 1, full_t.max() + 1 + horizon)
-        fx = _design(future - full_t.min(), future % 12 + 1, seasonal)
-        pred = np.maximum(fx @ coef, 0.0)
+        pred, seasonal = _fit(full_t, full_y, future)
+        # Backtest: refit without the last ``horizon`` months and score them.
+        mape = np.nan
+        if len(full_t) - horizon >= min_months:
+            held = full_y[-horizon:]
+            back, _ = _fit(full_t[:-horizon], full_y[:-horizon], full_t[-horizon:])
+            nonzero = held != 0
+            if nonzero.any():
+                mape = float(np.mean(np.abs(back[nonzero] - held[nonzero]) / np.abs(held[nonzero])))
         return pd.DataFrame(
             {
                 "ProductCategory": category,
@@ -73,6 +87,7 @@ def _fit_and_forecast(horizon: int, min_months: int):
                 "forecast_revenue": pred.astype(float),
                 "history_months": np.int32(len(full_t)),
                 "fitted_with_season": seasonal,
+                "backtest_mape": mape,
             }
         )
 
@@ -124,18 +139,16 @@ def _pipeline():
     imp = Imputer(inputCols=["price", "cost"], outputCols=["price_f", "cost_f"], strategy="median")
     logs = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["log_price", "log_cost"], outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*idx, enc, imp, _LogPrices(), logs, lr])
+    return Pipeline(stages=[*idx, enc, imp, _log_prices(), logs, lr])
 
 
-class _LogPrices:
+def _log_prices():
     """Pipeline stage adding log1p of the imputed price and cost (non-negative)."""
+    from pyspark.ml.feature import SQLTransformer
 
-    def __new__(cls):
-        from pyspark.ml.feature import SQLTransformer
-
-        return SQLTransformer(
-            statement="SELECT *, LN(1 + GREATEST(price_f, 0)) AS log_price, LN(1 + GREATEST(cost_f, 0)) AS log_cost FROM __THIS__"
-        )
+    return SQLTransformer(
+        statement="SELECT *, LN(1 + GREATEST(price_f, 0)) AS log_price, LN(1 + GREATEST(cost_f, 0)) AS log_cost FROM __THIS__"
+    )
 
 
 def fit_return_model(counts: DataFrame):

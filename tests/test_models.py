@@ -21,6 +21,9 @@ def test_forecast_recovers_trend_and_season(spark):
     assert set(got) == set(held_out)
     for key, want in held_out.items():
         assert got[key] == pytest.approx(want, rel=1e-6)
+    # an exact trend-plus-season history backtests with no error
+    mapes = {r.backtest_mape for r in monthly_revenue_forecast(history, horizon=3).collect()}
+    assert all(m == pytest.approx(0.0, abs=1e-9) for m in mapes)
 
 
 def test_forecast_skips_short_history(spark):
