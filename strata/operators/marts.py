@@ -328,3 +328,22 @@ def daily_revenue(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     return priced.groupBy("OrderDate").agg(
         F.sum("revenue_exact").alias("revenue_exact"), F.sum("lines").alias("lines")
     )
+
+
+def stock_to_sale_days(sales: DataFrame, lookup: DataFrame, within: int = 30) -> DataFrame:
+    """Days from stocking to sale per product category.
+
+    Lines with both dates are first counted per (ProductKey, days), so the join
+    to the lookup sees one row per product and distinct lead time.
+    """
+    days = F.datediff("OrderDate", "StockDate")
+    dated = sales.where(F.col("OrderDate").isNotNull() & F.col("StockDate").isNotNull())
+    r = dated.groupBy("ProductKey", days.alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    j = r.join(lookup.select("ProductKey", "ProductCategory"), "ProductKey")
+    return j.groupBy("ProductCategory").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        (F.sum(F.col("n") * F.col("days")) / F.sum("n")).cast("double").alias("avg_days"),
+        F.min("days").cast("int").alias("min_days"),
+        F.max("days").cast("int").alias("max_days"),
+        (F.sum(F.when(F.col("days") <= within, F.col("n")).otherwise(0)) / F.sum("n")).cast("double").alias(f"within_{within}_days_share"),
+    )

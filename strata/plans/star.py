@@ -324,3 +324,9 @@ def feed_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from strata.streaming.feed import quarantine_report
 
     return quarantine_report(RawTables(spark, source_dir).raw("sales_feed"))
+
+
+def stock_to_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from stocking to sale per product category: how long stock waits before it sells."""
+    t = RawTables(spark, source_dir)
+    return marts.stock_to_sale_days(t.silver_sales(), t.lookup())

@@ -365,3 +365,13 @@ SELECT CAST(floor(f.cohort / 12) AS INTEGER) AS CohortYear, CAST(f.cohort % 12 +
 FROM active a JOIN firsts f ON a.CustomerKey = f.CustomerKey JOIN sizes s ON s.cohort = f.cohort
 GROUP BY f.cohort, a.m - f.cohort, s.n
 """
+
+STOCK_TO_SALE_DAYS_SQL = _WITH + """
+SELECT ProductCategory, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(date_diff('day', StockDate, OrderDate)) AS DOUBLE) / COUNT(*) AS avg_days,
+       CAST(MIN(date_diff('day', StockDate, OrderDate)) AS INTEGER) AS min_days,
+       CAST(MAX(date_diff('day', StockDate, OrderDate)) AS INTEGER) AS max_days,
+       CAST(COUNT(*) FILTER (WHERE date_diff('day', StockDate, OrderDate) <= 30) AS DOUBLE) / COUNT(*) AS within_30_days_share
+FROM lines WHERE OrderDate IS NOT NULL AND StockDate IS NOT NULL
+GROUP BY 1
+"""

@@ -47,6 +47,7 @@ CASES = {
     "product_performance_with_feed": (star.product_performance_with_feed, feed_sql.PRODUCT_PERFORMANCE_WITH_FEED_SQL),
     "customer_cohort_retention": (star.customer_cohort_retention, star_sql.CUSTOMER_COHORT_RETENTION_SQL),
     "column_profile": (star.column_profile, runs_sql.COLUMN_PROFILE_SQL),
+    "stock_to_sale_days": (star.stock_to_sale_days, star_sql.STOCK_TO_SALE_DAYS_SQL),
     "feed_quarantine_report": (star.feed_quarantine_report, feed_sql.FEED_QUARANTINE_REPORT_SQL),
 }
 
