@@ -76,7 +76,7 @@ def union_shards(shards, text_columns=("OrderQuantity",)) -> DataFrame:
 
     ``text_columns`` are turned into text first, so files that hold one column
     as numbers and another as text union as text. A shard lacking a column of
-    the first shard makes Spark raise an analysis error.
+    the first shard raises ValueError before anything runs.
     """
     shards = list(shards)
     if not shards:
@@ -143,9 +143,4 @@ def insert_absent_rows(existing_raw: DataFrame, new_raw: DataFrame) -> DataFrame
     cols = existing_raw.columns
     new_rows = new_raw.select(*cols).dropDuplicates()
     cond = [new_rows[c].eqNullSafe(existing_raw[c]) for c in cols]
-    return new_rows.join(existing_raw, cond, "left_anti")
-
-
-def promote_unchanged(df: DataFrame) -> DataFrame:
-    """Silver copy of a dimension or fact that needs no cleaning."""
-    return df
+    return new_rows.join(existing_raw, cond, "left_anti")
\ No newline at end of file

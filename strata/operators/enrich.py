@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from strata.functions import line_revenue
 from strata.operators.joins import dimension_join
 
-LOOKUP_COLUMNS = ("ProductKey", "ProductSKU", "UnitPrice", "ProductName", "ProductCategory")
-
-
 def product_lookup(silver_product: DataFrame) -> DataFrame:
     """The columns the marts need: price as UnitPrice and the model as ProductName."""
     return silver_product.select(

@@ -63,16 +63,6 @@ def _revenue(col: str = "revenue_exact"):
     return F.sum(col).cast("double")
 
 
-def with_calendar(sales: DataFrame, date_col: str = "OrderDate") -> DataFrame:
-    return sales.withColumns(
-        {
-            "CalendarYear": calendar_year(date_col),
-            "MonthNumber": month_number(date_col),
-            "MonthName": month_name(date_col),
-        }
-    )
-
-
 # ---- the four gold marts -------------------------------------------------
 
 

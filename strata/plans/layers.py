@@ -47,9 +47,6 @@ GOLD_INPUTS = {
     "returns_performance": ("Returns", "Product"),
 }
 
-OPERATIONS = ("pipeline_execution_log", "data_quality_metrics", "table_lineage")
-
-
 def silver_inputs(years=SALES_YEARS) -> dict[str, tuple[str, ...]]:
     inputs = dict(SILVER_INPUTS)
     inputs["Sales"] = tuple(sales_table(y) for y in years)

@@ -51,3 +51,16 @@ def test_run_rerun_and_failure(spark, source, tmp_path_factory):
     assert not any(r.layer == "gold" for r in rows)
     assert sorted(map(tuple, wh.read(spark, "gold", "product_performance").collect())) == gold_before
     assert read_operations(spark, wh, "table_lineage", TS1).count() == 19
+
+
+def test_layers_run_one_at_a_time(spark, source, tmp_path_factory):
+    from strata.plans.layers import run_gold, run_silver
+    from strata.sources.tables import read_raw_tables
+
+    wh = Warehouse(str(tmp_path_factory.mktemp("steps")))
+    wh.publish("bronze", read_raw_tables(spark, source))
+    silver = run_silver(spark, wh)
+    assert set(silver) == {"Product", "Sales", "Customer", "Territory", "Returns", "Calendar"}
+    gold = run_gold(spark, wh, f"{wh.root}/_staging/one")
+    assert set(gold) == {"product_performance", "territory_performance", "monthly_finance_performance", "returns_performance"}
+    assert gold["product_performance"].where("total_revenue <= 0").count() == 0

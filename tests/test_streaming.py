@@ -155,3 +155,10 @@ def test_closed_days_leave_state(spark, work):
     assert set(out) == {"2021-03-01", "2021-03-11", "2021-03-12"}
     # once orders dated after March 1st's close have been seen, its day state is gone
     assert states[-1] is not None and states[-1] <= 2
+
+
+def test_rows_and_quarantine_split_the_feed(messages):
+    rows, bad = fd.feed_rows(messages), fd.feed_quarantine(messages)
+    assert rows.count() + bad.count() == messages.count()
+    keys = {(r.feed_partition, r.feed_offset) for r in rows.collect()}
+    assert keys.isdisjoint((r.feed_partition, r.feed_offset) for r in bad.collect())
