@@ -301,8 +301,9 @@ def daily_run(
     completed for this ``run_ts`` is read back instead of rebuilt, so a
     restarted run continues where it stopped and its final tables equal an
     uninterrupted run's. ``layers`` limits which layers this call runs. A
-    failing layer gets FAILED audit rows, later layers do not run, gold keeps
-    its previous content, and LayerFailed is raised. A table passes the quality
+    failing layer gets FAILED audit rows (a bronze source that fails before
+    naming its tables gets one row named '*'), later layers do not run, gold
+    keeps its previous content, and LayerFailed is raised. A table passes the quality
     check when it has rows and at most ``duplicate_limit`` repeated rows and
     ``null_limit`` null cells. Returns (layer, table_name, row_count) of the
     tables of this run.

@@ -64,3 +64,15 @@ def test_layers_run_one_at_a_time(spark, source, tmp_path_factory):
     gold = run_gold(spark, wh, f"{wh.root}/_staging/one")
     assert set(gold) == {"product_performance", "territory_performance", "monthly_finance_performance", "returns_performance"}
     assert gold["product_performance"].where("total_revenue <= 0").count() == 0
+
+
+def test_bronze_collision_fails_the_run(spark, tmp_path_factory):
+    landing = str(tmp_path_factory.mktemp("collide"))
+    for name in ("X_a b.csv", "X_a_b.csv"):
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("k\n1\n")
+    wh = Warehouse(str(tmp_path_factory.mktemp("wh2")))
+    with pytest.raises(LayerFailed):
+        daily_run(spark, csv_landing(landing, "X_"), wh, TS1)
+    rows = read_operations(spark, wh, "pipeline_execution_log", TS1).collect()
+    assert [(r.layer, r.table_name, r.status) for r in rows] == [("bronze", "*", "FAILED")]
