@@ -50,3 +50,22 @@ def test_marts_aggregate_partially_before_shuffle(spark, folder):
 def test_top_k_limits_inside_tasks(spark, folder):
     plan = _plan(star.top_products_by_category(spark, folder))
     assert "WindowGroupLimit" in plan
+
+
+def test_sales_dedup_hashes_on_every_column(spark, folder):
+    plan = _plan(star.silver_sales_table(spark, folder))
+    # the dedup shuffle is keyed on all eight columns, so no single hot key fills a partition
+    import re
+
+    keys = [m.group(1) for m in re.finditer(r"hashpartitioning\(([^)]*?), \d+\)", plan)]
+    assert keys and max(k.count(",") + 1 for k in keys) == 8
+
+
+def test_marts_join_after_aggregating(spark, folder):
+    from strata.operators import marts
+
+    t = star.RawTables(spark, folder)
+    plan = _plan(marts.product_performance(t.silver_sales(), t.lookup()))
+    # the sales lines are summed (partially, before their shuffle) below the product join
+    assert "partial_sum(OrderQuantity" in plan
+    assert plan.index("Join") < plan.index("partial_sum(OrderQuantity")
