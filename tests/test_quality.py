@@ -80,3 +80,19 @@ def test_shard_overlap(spark):
     got = {r.table_name: tuple(r)[1:] for r in shard_overlap_report({"a": a, "b": b}, {"a": 2020, "b": 2021}).collect()}
     assert got["a"] == (3, 0, 1, 2)
     assert got["b"] == (2, 1, 1, 1)
+
+
+def test_validation_outputs_add_up(spark, data_dir, tmp_path):
+    import os
+
+    from strata.plans import star
+
+    folder = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "validation")
+    counts = {(r.table_name, r.rule): r.failing_rows for r in star.sales_validation_quarantine(spark, folder, out).collect()}
+    valid = spark.read.parquet(f"{out}/valid")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    total = sum(spark.read.parquet(f"{folder}/sales_{y}.parquet").count() for y in (2020, 2021, 2022))
+    assert valid.count() + quarantine.count() == total
+    assert valid.count() == sum(v for (t, rule), v in counts.items() if rule == "passed")
+    assert quarantine.where(F.size("reasons") == 0).count() == 0
