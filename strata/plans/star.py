@@ -43,9 +43,10 @@ class RawTables:
         return enrich.product_lookup(self.silver_product())
 
 
-def _publish_mart(spark: SparkSession, name: str, df: DataFrame, order_by=None) -> DataFrame:
-    """Replace the mart under a fresh run folder and return the copy read back (re-sorted when order matters)."""
-    path = f"{run_folder(spark, name)}/gold/parquet/{name}"
+def _publish_mart(spark: SparkSession, name: str, df: DataFrame, order_by=None, root: str | None = None) -> DataFrame:
+    """Replace the mart under ``root`` (a fresh run folder when not given) and
+    return the copy read back (re-sorted when order matters)."""
+    path = f"{(root or run_folder(spark, name)).rstrip('/')}/gold/parquet/{name}"
     overwrite_path(df, path, "parquet")
     out = spark.read.parquet(path)
     return out.orderBy(*order_by) if order_by else out
@@ -98,31 +99,31 @@ def returns_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- gold marts ---------------------------------------------------------------
 
 
-def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Revenue, units and order lines per product, positive revenue only; published as a gold mart."""
     t = RawTables(spark, source_dir)
-    return _publish_mart(spark, "product_performance", marts.product_performance(t.silver_sales(), t.lookup()))
+    return _publish_mart(spark, "product_performance", marts.product_performance(t.silver_sales(), t.lookup()), root=root)
 
 
-def territory_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def territory_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Revenue, units and order lines per territory name; published as a gold mart."""
     t = RawTables(spark, source_dir)
     mart = marts.territory_performance(t.silver_sales(), t.lookup(), t.raw("territory"))
-    return _publish_mart(spark, "territory_performance", mart)
+    return _publish_mart(spark, "territory_performance", mart, root=root)
 
 
-def monthly_finance_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_finance_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Revenue and order lines per year and month name, in year then month-name order; published as a gold mart."""
     t = RawTables(spark, source_dir)
     mart = marts.monthly_finance_performance(t.silver_sales(), t.lookup())
     order = [F.col("CalendarYear").asc_nulls_first(), F.col("MonthName").asc_nulls_first()]
-    return _publish_mart(spark, "monthly_finance_performance", mart, order)
+    return _publish_mart(spark, "monthly_finance_performance", mart, order, root=root)
 
 
-def returns_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def returns_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Units returned and return rows per category and model; published as a gold mart."""
     t = RawTables(spark, source_dir)
-    return _publish_mart(spark, "returns_performance", marts.returns_performance(t.raw("product_returns"), t.lookup()))
+    return _publish_mart(spark, "returns_performance", marts.returns_performance(t.raw("product_returns"), t.lookup()), root=root)
 
 
 # ---- further reports ----------------------------------------------------------

@@ -99,3 +99,14 @@ def test_monthly_total_equals_line_revenue(star):
     monthly = marts.monthly_finance_performance(star["sales"], star["lookup"]).agg(F.sum("Monthly_Revenue")).first()[0]
     lines = enrich.sales_enriched(star["sales"], star["lookup"]).agg(F.sum("LineRevenue")).first()[0]
     assert monthly == pytest.approx(lines)
+
+
+def test_mart_job_replaces_named_warehouse(spark, data_dir, tmp_path):
+    import os
+
+    from strata.plans import star as jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    first = jobs.returns_performance(spark, folder, root=str(tmp_path)).count()
+    again = jobs.returns_performance(spark, folder, root=str(tmp_path)).count()
+    assert first == again == spark.read.parquet(f"{tmp_path}/gold/parquet/returns_performance").count()
