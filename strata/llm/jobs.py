@@ -8,8 +8,8 @@ job adds digests of the operator's output.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from strata.llm.passages import repeated_passages
 from strata.llm.sharding import assign_shards
 from strata.llm.similar_vectors import near_duplicate_vectors
 from strata.llm.simhash import near_duplicates
-from strata.llm.tokens import decode_texts, encode_texts
+from strata.llm.tokens import decode_ids, encode_texts
 from strata.llm.urls import judge_urls
 from strata.sources.tables import read_raw
 
@@ -40,21 +40,21 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-@F.arrow_udf("binary")
-def _id_bytes(ids: pa.Array) -> pa.Array:
-    """Token ids as little-endian 32-bit integers."""
-    return pa.array([x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else None for x in ids], pa.binary())
-
-
 def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text decoded from them."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = decode_texts(encode_texts(read_raw(spark, source_dir, "documents"), ranks), ranks)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+
+    # digests are made next to the decoding, so that no text travels back
+    @F.arrow_udf("struct<ids:string,decoded:string>")
+    def digests(column: pa.Array) -> pa.Array:
+        tokens = [x.values.to_numpy() for x in column]
+        ids = [sha256(t.astype("<u4").tobytes()).hexdigest() for t in tokens]
+        decoded = [sha256(decode_ids(t, ranks)).hexdigest() for t in tokens]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.string()), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    encoded = encode_texts(read_raw(spark, source_dir, "documents"), ranks)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests("ids").alias("digests")).select(
+        "doc_id", "n_tokens", F.col("digests.ids").alias("ids_sha256"), F.col("digests.decoded").alias("decoded_sha256")
     )
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 # How texts are split into words before encoding; part of the vocabulary's definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,56 +48,53 @@ def _blocks(batches, block_bytes: int):
     The same rows in the same order give the same blocks, so a task that runs
     again repeats its names.
     """
-    task, n, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+    name, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
     for batch in batches:
-        for doc, text in zip(batch["id"], batch["text"]):
+        for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
             content = text.as_py() or ""
             ids.append(doc)
             texts.append(content)
             size += len(content)
             if size >= block_bytes:
-                yield f"{task}:{n}", ids, texts
-                n, ids, texts, size = n + 1, [], [], 0
+                yield name, ids, texts
+                name, ids, texts, size = name + 1, [], [], 0
     if ids:
-        yield f"{task}:{n}", ids, texts
+        yield name, ids, texts
 
 
-def _number_words(texts: list[str]):
-    """For each text its words' numbers, counted up by first appearance; ``numbers`` is filled on the way."""
-    numbers: dict[str, int] = {}
-    def each():
-        for text in texts:
-            words = _split(text)
-            for word in dict.fromkeys(words):
-                numbers.setdefault(word, len(numbers))
-            yield np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-    return numbers, each()
+def _count_up(numbers: dict[str, int], words: list[str]) -> None:
+    """Number the words that are new, in order of appearance."""
+    for word in dict.fromkeys(words):
+        numbers.setdefault(word, len(numbers))
 
 
-def _pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress numbers byte plane by byte plane: most high bytes are alike."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress non-negative integers byte plane by byte plane: most high bytes are alike."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
-def _unpack_numbers(data: bytes) -> np.ndarray:
+def unpack_numbers(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
-def gather_lists(flat: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the slices ``flat[starts[p]:starts[p + 1]]`` of all picks; also where each one ends."""
-    sizes = starts[picks + 1] - starts[picks]
-    ends = np.cumsum(sizes)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[picks] - ends + sizes, sizes)
-    return flat[at], ends
+def gather_lists(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """Join the lists ``picks``; list ``p`` is ``flat[starts[p] : starts[p] + sizes[p]]``."""
+    taken = sizes[picks]
+    ends = np.cumsum(taken)
+    return flat[np.arange(taken.sum()) + np.repeat(starts[picks] - ends + taken, taken)]
 
 
-def encode_texts(docs: DataFrame, ranks: str, id_column: str = "doc_id", text: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks: str, id_column: str = "doc_id", text: str = "text", block_bytes: int = 8 << 20, word_groups: int = 1024
+) -> DataFrame:
     """(id, ids) with the token ids (array of int) of every whole text.
 
     ``ranks`` is the path of a ``.tiktoken`` file that every executor can open.
-    Null and empty texts have no tokens; every row gets one row. Rows must come
-    in the same order when a task runs again, as those of a stored table do.
+    A block sends its words in ``word_groups`` rows, dealt by a hash of the word,
+    so equal words of all blocks meet. Null and empty texts have no tokens; every
+    row gets one row. Rows must come in the same order when a task runs again,
+    as those of a stored table do.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
 
@@ -102,64 +102,87 @@ def encode_texts(docs: DataFrame, ranks: str, id_column: str = "doc_id", text: s
         for name, _, texts in _blocks(batches, block_bytes):
             numbers: dict[str, int] = {}
             for content in texts:
-                for word in dict.fromkeys(_split(content)):
-                    numbers.setdefault(word, len(numbers))
-            words = list(numbers)
-            for at in range(0, len(words), 50_000):
-                part = words[at : at + 50_000]
-                yield pa.RecordBatch.from_pydict({"block": [name] * len(part), "number": pa.array(range(at, at + len(part)), pa.int32()), "word": part})
+                _count_up(numbers, _split(content))
+            words = [word.encode() for word in numbers]
+            group = np.fromiter(map(crc32, words), np.uint32, len(words)) % word_groups
+            order = np.argsort(group, kind="stable")
+            filled, starts = np.unique(group[order], return_index=True)
+            parts = np.split(order, starts[1:]) if len(order) else []
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "block": pa.array([name] * len(parts), pa.int64()),
+                    "part": pa.array(filled, pa.int32()),
+                    "numbers": pa.array([pack_numbers(np.diff(p, prepend=0)) for p in parts], pa.binary()),
+                    # 0xFF is in no UTF-8 text
+                    "words": pa.array([zstandard.compress(b"\xff".join([words[i] for i in p.tolist()]), 3) for p in parts], pa.binary()),
+                }
+            )
 
     def encode_words(batches):
         encode = encoding(ranks).encode_ordinary
-        last, ids = None, b""
+        part, known = None, {}
         for batch in batches:
-            out = []
-            for word in batch["word"].to_pylist():  # sorted, so equal words follow each other
-                if word != last:
-                    last, ids = word, np.array(encode(word), "<u4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_pydict({"block": batch["block"], "number": batch["number"], "ids": pa.array(out, pa.binary())})
+            sizes, ids = [], []
+            for here, packed in zip(batch["part"].to_pylist(), batch["words"].to_pylist()):
+                if here != part:  # sorted, so a group's rows follow each other
+                    part, known = here, {}
+                words = zstandard.decompress(packed).split(b"\xff")
+                for word in words:
+                    if word not in known:
+                        known[word] = encode(word.decode())
+                found = [known[word] for word in words]
+                sizes.append(pack_numbers(np.fromiter(map(len, found), np.int64, len(found))))
+                ids.append(pack_numbers(np.fromiter(chain.from_iterable(found), np.int64)))
+            yield pa.RecordBatch.from_pydict({"block": batch["block"], "numbers": batch["numbers"], "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
     def number_texts(batches):
         for name, ids, texts in _blocks(batches, block_bytes):
-            _, numbered = _number_words(texts)
-            packed = [_pack_numbers(numbers) for numbers in numbered]
-            yield pa.RecordBatch.from_pydict({"block": [name] * len(ids), "id": pa.array([i.as_py() for i in ids], ids[0].type), "numbers": pa.array(packed, pa.binary())})
+            numbers: dict[str, int] = {}
+            packed = []
+            for content in texts:
+                words = _split(content)
+                _count_up(numbers, words)
+                packed.append(pack_numbers(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))))
+            yield pa.RecordBatch.from_pydict({"block": pa.array([name] * len(ids), pa.int64()), "id": pa.array(ids, id_type), "numbers": pa.array(packed, pa.binary())})
 
     def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("number")
-        pieces = words["ids"].to_pylist()
-        starts = np.concatenate(([0], np.cumsum([len(p) // 4 for p in pieces], dtype=np.int64)))
-        flat = np.frombuffer(b"".join(pieces), "<u4").astype(np.int32)
-        encoded = [gather_lists(flat, starts, _unpack_numbers(n.as_py()).astype(np.int64))[0] for n in texts["numbers"]]
+        numbers, counts, flat = (
+            np.concatenate([np.empty(0, np.int64), *(change(unpack_numbers(x)) for x in words[c].to_pylist())])
+            for c, change in (("numbers", np.cumsum), ("sizes", np.asarray), ("ids", np.asarray))
+        )
+        starts, sizes = np.empty_like(counts), np.empty_like(counts)
+        starts[numbers], sizes[numbers] = np.cumsum(counts) - counts, counts
+        encoded = [gather_lists(flat, starts, sizes, unpack_numbers(n.as_py())).astype(np.int32) for n in texts["numbers"]]
         offsets = np.concatenate(([0], np.cumsum([len(e) for e in encoded])))
-        values = np.concatenate(encoded) if encoded else np.empty(0, np.int32)
+        values = np.concatenate([np.empty(0, np.int32), *encoded])
         return pa.table({"id": texts["id"].combine_chunks(), "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))})
 
+    id_type = to_arrow_type(rows.schema["id"].dataType)
     kind = rows.schema["id"].dataType.simpleString()
     words = (
-        rows.mapInArrow(list_words, "block string, number int, word string")
-        .repartition("word").sortWithinPartitions("word")
-        .mapInArrow(encode_words, "block string, number int, ids binary")
+        rows.mapInArrow(list_words, "block long, part int, numbers binary, words binary")
+        .repartition("part").sortWithinPartitions("part")
+        .mapInArrow(encode_words, "block long, numbers binary, sizes binary, ids binary")
     )
-    texts = rows.mapInArrow(number_texts, f"block string, id {kind}, numbers binary")
+    texts = rows.mapInArrow(number_texts, f"block long, id {kind}, numbers binary")
     return (
         texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(put_together, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
     )
 
 
-def decode_tokens(ids: np.ndarray, token_bytes: np.ndarray, starts: np.ndarray) -> bytes:
-    """Bytes of a token sequence, looked up in the joined bytes of all tokens."""
-    return gather_lists(token_bytes, starts, ids)[0].tobytes()
-
-
 @lru_cache(maxsize=2)
-def token_table(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all tokens in order of id, joined, and where each token starts."""
+def token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens in order of id, joined, and where each token starts and how long it is."""
     ranks = read_ranks(path)
     by_id = dict(zip(ranks.values(), ranks))
     tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-    return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in tokens], dtype=np.int64)))
+    sizes = np.array([len(t) for t in tokens], np.int64)
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def decode_ids(ids: np.ndarray, ranks: str) -> bytes:
+    """The bytes that token ids stand for."""
+    return gather_lists(*token_table(ranks), ids).tobytes()
 
 
 def decode_texts(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
@@ -167,7 +190,6 @@ def decode_texts(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        table, starts = token_table(ranks)
-        return pa.array([None if x.as_py is None or not x.is_valid else decode_tokens(x.values.to_numpy().astype(np.int64), table, starts) for x in column], pa.binary())
+        return pa.array([decode_ids(x.values.to_numpy(), ranks) if x.is_valid else None for x in column], pa.binary())
 
     return encoded.withColumn("decoded", decode(F.col(ids)))
