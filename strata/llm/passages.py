@@ -120,7 +120,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
                     yield pa.RecordBatch.from_pydict({"id": np.full(len(at), doc), "at": at.astype(np.int32), "words": groups})
 
     kept = stored(rows.mapInArrow(keep_words, "id long, at int, words long"), "kept-words")
-    common = kept.groupBy("words").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("words")
+    # stored, so that the join below can split the rows of a very common word group
+    common = stored(kept.groupBy("words").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("words"), "common-words")
     shared = stored(kept.join(common, "words").groupBy("id").agg(F.collect_list("at").alias("at")), "shared-words")
     tasks = int((shared.agg(F.sum(F.size("at"))).first()[0] or 0) // rows_per_task + 1)
 
