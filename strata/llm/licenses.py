@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 # Usual notices of common licences, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License (CC BY 4.0)",
+    "BSD-3-Clause": "Governed by a BSD-style license",
+    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This program is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
+    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
+    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
+    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
     "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
+    "MPL-2.0": "Subject to the Mozilla Public License, version 2.0",
 }
 
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
@@ -33,7 +33,10 @@ _TERM = "[a-z0-9]+"
 
 
 def notice_weights(notices: dict[str, str]) -> tuple[dict[str, dict[str, float]], dict[str, float], float]:
-    """Unit TF-IDF vectors of the notices, the weight of each known term, and that of any other term."""
+    """Unit TF-IDF vectors of the notices, the weight of each known term, and that of any other term.
+
+    Terms that no notice has are ordinary words around it and weigh least.
+    """
     counts = {name: Counter(re.findall(_TERM, text.lower())) for name, text in notices.items()}
     found = Counter(term for terms in counts.values() for term in terms)
     weight = {term: math.log((1 + len(notices)) / (1 + n)) + 1 for term, n in found.items()}
@@ -41,28 +44,30 @@ def notice_weights(notices: dict[str, str]) -> tuple[dict[str, dict[str, float]]
     for name, terms in counts.items():
         norm = math.sqrt(sum((n * weight[t]) ** 2 for t, n in terms.items()))
         vectors[name] = {t: n * weight[t] / norm for t, n in terms.items()}
-    return vectors, weight, math.log(1 + len(notices)) + 1
+    return vectors, weight, 1.0
 
 
-def marker_terms(vectors: dict[str, dict[str, float]], threshold: float) -> list[str]:
+def marker_terms(vectors: dict[str, dict[str, float]], weight: dict[str, float], threshold: float) -> list[str]:
     """Terms of which a line must hold one to reach ``threshold`` with any notice.
 
     By the Cauchy-Schwarz inequality, a line's cosine with a notice is at most
-    the length of the notice's vector over the terms they share. So as many of
-    each notice's heaviest terms are taken as leave less than the threshold.
+    the length of the notice's vector over the terms they share. So as many
+    terms of each notice are taken as leave less than the threshold: those that
+    fewest notices share first, and the longest of them, as ordinary text is
+    least likely to hold these.
     """
     markers = set()
     for terms in vectors.values():
         left = 1.0
-        for term, weight in sorted(terms.items(), key=lambda x: (-x[1], x[0])):
+        for term in sorted(terms, key=lambda t: (-weight[t], -len(t), t)):
             if left < threshold**2:
                 break
             markers.add(term)
-            left -= weight**2
+            left -= terms[term] ** 2
     return sorted(markers)
 
 
-def find_notices(files: DataFrame, key: str, text: str, notices: dict[str, str] = NOTICES, threshold: float = 0.75) -> DataFrame:
+def find_notices(files: DataFrame, key: str, text: str, notices: dict[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """(key, license, similarity, line) of the best notice in each text that has one.
 
     All lines of the whole text count. The most similar notice wins, then the
@@ -70,7 +75,7 @@ def find_notices(files: DataFrame, key: str, text: str, notices: dict[str, str]
     """
     vectors, weight, other = notice_weights(notices)
     spark = files.sparkSession
-    marker = rf"(?i)(?<![a-z0-9])({'|'.join(marker_terms(vectors, threshold))})(?![a-z0-9])"
+    marker = rf"(?i)(?<![a-z0-9])({'|'.join(marker_terms(vectors, weight, threshold))})(?![a-z0-9])"
     lines = (
         files.select(F.col(key), F.col(text).alias("text")).where(F.col("text").rlike(marker))
         .select(key, F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -97,7 +102,7 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(path, "(^|/)[^/]*$", "")
 
 
-def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", notices: dict[str, str] = NOTICES, threshold: float = 0.75) -> DataFrame:
+def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", notices: dict[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """(path, license, similarity, source) for every file.
 
     ``source`` is the file whose notice holds: the file itself, or the licence
