@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 # revenue figure does not depend on partitioning or summation order.
 PRICE_DECIMAL = "decimal(18,4)"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z is the very end; $ would also match before a final line break.
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -48,39 +48,25 @@ def customer_rfm_scores(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def order_baskets(sales: DataFrame) -> DataFrame:
-    """One row per order: the set of distinct products on its lines."""
-    lines = sales.where(F.col("OrderNumber").isNotNull() & F.col("ProductKey").isNotNull())
-    return lines.select("OrderNumber", "ProductKey").distinct().groupBy("OrderNumber").agg(
-        F.collect_set("ProductKey").alias("items")
-    )
-
-
 def product_pairs_bought_together(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Product pairs found together in at least ``min_orders`` orders.
 
-    Frequent pairs come from Spark ML's parallel FP-growth, which shards each
-    basket by item group instead of listing every pair of every basket.
+    A product in fewer orders than that cannot be in such a pair, so its lines
+    are left out first. The pairs are then formed inside each order and counted.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = order_baskets(sales).checkpoint(eager=True)
-    total = baskets.count()
-    if total == 0:
-        schema = "product_a bigint, product_b bigint, orders_together bigint, support double"
-        return sales.sparkSession.createDataFrame([], schema)
-    # Support is a fraction of the baskets; half an order below the bound keeps
-    # the rounding of ``ceil(support * total)`` exactly at ``min_orders``.
-    support = max(min_orders - 0.5, 0.5) / total
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.where(F.size("items") == 2)
-    a, b = F.col("items")[0], F.col("items")[1]
-    return pairs.select(
-        F.least(a, b).cast("bigint").alias("product_a"),
-        F.greatest(a, b).cast("bigint").alias("product_b"),
-        F.col("freq").cast("bigint").alias("orders_together"),
-        (F.col("freq") / F.lit(total)).cast("double").alias("support"),
-    ).where(F.col("orders_together") >= min_orders)
+    lines = (
+        sales.where(F.col("OrderNumber").isNotNull() & F.col("ProductKey").isNotNull())
+        .select("OrderNumber", F.col("ProductKey").cast("bigint").alias("ProductKey"))
+        .distinct()
+    )
+    orders = lines.select("OrderNumber").distinct().count()
+    frequent = lines.groupBy("ProductKey").count().where(F.col("count") >= min_orders).select("ProductKey")
+    baskets = lines.join(frequent, "ProductKey", "left_semi").groupBy("OrderNumber").agg(F.sort_array(F.collect_list("ProductKey")).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("at", "product_a"))
+    later = F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b")
+    pairs = firsts.select("product_a", later).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    support = (F.col("orders_together") / F.lit(orders)).alias("support")
+    return pairs.where(F.col("orders_together") >= min_orders).select("product_a", "product_b", "orders_together", support)
 
 
 def daily_revenue_anomalies(daily: DataFrame, window_days: int = 28, min_days: int = 14, sigmas: float = 3.0) -> DataFrame:

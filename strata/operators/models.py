@@ -1,8 +1,9 @@
 """Forecasting and propensity models over the star schema.
 
 * ``monthly_revenue_forecast``: per product category, a least-squares fit of
-  monthly revenue on a linear trend plus month-of-year effects (when two full
-  years of history exist), extrapolated for the next months, with the error
+  monthly revenue on a linear trend plus month-of-year effects (of all fits
+  equally good, as in a short history, the one with the smallest effects),
+  extrapolated for the next months, with the error
   of the same fit on the last months held out (``backtest_mape``). Each category's
   history is one row per month, so the per-group fit in ``applyInPandas`` holds
   at most a few dozen rows whatever the size of the facts.
@@ -23,7 +24,7 @@ from strata.operators.marts import sales_rollup
 
 FORECAST_SCHEMA = (
     "ProductCategory string, CalendarYear int, MonthNumber int, forecast_revenue double, "
-    "history_months int, fitted_with_season boolean, backtest_mape double"
+    "history_months int, backtest_mape double"
 )
 
 
@@ -39,43 +40,34 @@ def monthly_category_revenue(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def _design(t: np.ndarray, months: np.ndarray, seasonal: bool) -> np.ndarray:
-    cols = [np.ones_like(t, dtype=float), t.astype(float)]
-    if seasonal:
-        for m in range(2, 13):
-            cols.append((months == m).astype(float))
-    return np.column_stack(cols)
+def _design(t: np.ndarray, months: np.ndarray) -> np.ndarray:
+    effects = [(months == m).astype(float) for m in range(2, 13)]
+    return np.column_stack([np.ones_like(t, dtype=float), t.astype(float), *effects])
 
 
-def _fit(full_t: np.ndarray, full_y: np.ndarray, future: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Least-squares trend (+ month effects with two years of history), evaluated at ``future``."""
-    seasonal = len(full_t) >= 24
-    x = _design(full_t - full_t.min(), full_t % 12 + 1, seasonal)
-    coef, *_ = np.linalg.lstsq(x, full_y, rcond=None)
-    fx = _design(future - full_t.min(), future % 12 + 1, seasonal)
-    return np.maximum(fx @ coef, 0.0), seasonal
+def _fit(full_t: np.ndarray, full_y: np.ndarray, future: np.ndarray) -> np.ndarray:
+    """Least-squares trend and month effects, evaluated at ``future``."""
+    start = full_t.min()
+    coef, *_ = np.linalg.lstsq(_design(full_t - start, full_t % 12 + 1), full_y, rcond=None)
+    return np.maximum(_design(future - start, future % 12 + 1) @ coef, 0.0)
 
 
-def _fit_and_forecast(horizon: int, min_months: int):
-    columns = ["ProductCategory", "CalendarYear", "MonthNumber", "forecast_revenue", "history_months", "fitted_with_season", "backtest_mape"]
-
+def _fit_and_forecast(horizon: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         t = (pdf["CalendarYear"].to_numpy() * 12 + pdf["MonthNumber"].to_numpy() - 1).astype(int)
         y = pdf["revenue"].to_numpy(dtype=float)
         category = pdf["ProductCategory"].iloc[0]
-        if len(y) < min_months:
-            return pd.DataFrame(columns=columns)
         # Months without sales count as zero revenue inside the observed span.
         full_t = np.arange(t.min(), t.max() + 1)
         full_y = np.zeros(len(full_t))
         full_y[t - t.min()] = y
         future = np.arange(full_t.max() + 1, full_t.max() + 1 + horizon)
-        pred, seasonal = _fit(full_t, full_y, future)
+        pred = _fit(full_t, full_y, future)
         # Backtest: refit without the last ``horizon`` months and score them.
         mape = np.nan
-        if len(full_t) - horizon >= min_months:
+        if len(full_t) > horizon:
             held = full_y[-horizon:]
-            back, _ = _fit(full_t[:-horizon], full_y[:-horizon], full_t[-horizon:])
+            back = _fit(full_t[:-horizon], full_y[:-horizon], full_t[-horizon:])
             nonzero = held != 0
             if nonzero.any():
                 mape = float(np.mean(np.abs(back[nonzero] - held[nonzero]) / np.abs(held[nonzero])))
@@ -86,7 +78,6 @@ def _fit_and_forecast(horizon: int, min_months: int):
                 "MonthNumber": (future % 12 + 1).astype("int32"),
                 "forecast_revenue": pred.astype(float),
                 "history_months": np.int32(len(full_t)),
-                "fitted_with_season": seasonal,
                 "backtest_mape": mape,
             }
         )
@@ -94,13 +85,14 @@ def _fit_and_forecast(horizon: int, min_months: int):
     return run
 
 
-def monthly_revenue_forecast(monthly: DataFrame, horizon: int = 3, min_months: int = 6) -> DataFrame:
+def monthly_revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     """Revenue forecast for the ``horizon`` months after each category's history.
 
     ``monthly`` has ProductCategory, CalendarYear, MonthNumber and revenue; a
-    null category is forecast as its own group.
+    null category is forecast as its own group. Every category gets a forecast,
+    however short its history.
     """
-    return monthly.groupBy("ProductCategory").applyInPandas(_fit_and_forecast(horizon, min_months), FORECAST_SCHEMA)
+    return monthly.groupBy("ProductCategory").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
 
 
 # ---- return propensity -------------------------------------------------------
@@ -109,7 +101,7 @@ CATEGORICAL = ("ProductCategory", "ProductSubCategory", "Color", "Size", "Style"
 
 
 def product_return_counts(sales: DataFrame, returns: DataFrame, silver_product: DataFrame) -> DataFrame:
-    """One row per sold product: attributes, units sold and units returned (capped at sold)."""
+    """One row per sold product: attributes, units sold and units returned, which may exceed those sold."""
     sold = sales.where(F.col("OrderQuantity") > 0).groupBy("ProductKey").agg(F.sum("OrderQuantity").alias("units_sold"))
     back = returns.where(F.col("ReturnQuantity") > 0).groupBy("ProductKey").agg(F.sum("ReturnQuantity").alias("units_returned"))
     attrs = silver_product.groupBy("ProductKey").agg(
@@ -119,13 +111,13 @@ def product_return_counts(sales: DataFrame, returns: DataFrame, silver_product:
         F.max("ProductCost").alias("cost"),
     )
     j = sold.join(attrs, "ProductKey").join(back, "ProductKey", "left")
-    return j.withColumn("units_returned", F.least(F.coalesce("units_returned", F.lit(0)), F.col("units_sold")))
+    return j.withColumn("units_returned", F.coalesce("units_returned", F.lit(0)))
 
 
 def _weighted_rows(counts: DataFrame) -> DataFrame:
     """Each product as two weighted examples: returned units (label 1) and kept units (label 0)."""
     pos = counts.withColumn("label", F.lit(1.0)).withColumn("weight", F.col("units_returned").cast("double"))
-    neg = counts.withColumn("label", F.lit(0.0)).withColumn("weight", (F.col("units_sold") - F.col("units_returned")).cast("double"))
+    neg = counts.withColumn("label", F.lit(0.0)).withColumn("weight", F.greatest(F.col("units_sold") - F.col("units_returned"), F.lit(0)).cast("double"))
     return pos.unionByName(neg).where(F.col("weight") > 0)
 
 

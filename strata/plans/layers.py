@@ -22,7 +22,7 @@ from strata.operators.conform import silver_product, silver_sales
 from strata.operators.enrich import product_lookup
 from strata.operators.marts import fine_sales_rollup, gold_marts
 from strata.operators.quality import quality_row
-from strata.sinks.writers import append_batch, overwrite_path, publish_layer, table_path
+from strata.sinks.writers import append_batch, overwrite_path, publish_layer, read_batch_history, table_path
 from strata.sources.csv import csv_dir_ingest
 from strata.sources.tables import SALES_YEARS, sales_table
 
@@ -171,8 +171,10 @@ def run_gold(spark: SparkSession, wh: Warehouse, staging: str, silver: dict | No
 
 
 def _run_key(run_ts) -> str:
+    """A run's name: its time in UTC to the microsecond, so that no two runs share one."""
     if isinstance(run_ts, dt.datetime):
-        return run_ts.strftime("%Y%m%dT%H%M%S")
+        utc = run_ts.astimezone(dt.timezone.utc) if run_ts.tzinfo else run_ts
+        return utc.strftime("%Y%m%dT%H%M%S%f")
     return str(run_ts).replace(" ", "T").replace(":", "")
 
 
@@ -389,7 +391,7 @@ def append_bronze_batch(tables: dict[str, DataFrame], root: str, batch_id: str,
 
 
 def read_bronze_history(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(f"{root.rstrip('/')}/bronze_history/{name}")
+    return read_batch_history(spark, f"{root.rstrip('/')}/bronze_history/{name}", fmt)
 
 
 def merge_sales_shard(spark: SparkSession, state_path: str, silver_path: str, shard: DataFrame, staging: str) -> int:

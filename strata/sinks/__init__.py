@@ -7,6 +7,7 @@ from strata.sinks.writers import (
     overwrite_path,
     publish_catalog_table,
     publish_layer,
+    read_batch_history,
     replace_table,
     table_path,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "overwrite_path",
     "publish_catalog_table",
     "publish_layer",
+    "read_batch_history",
     "replace_table",
     "table_path",
 ]

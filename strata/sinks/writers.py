@@ -12,9 +12,12 @@ path that the plan reads, so a table is always rewritten from its sources.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table_path(root: str, layer: str, fmt: str, name: str) -> str:
@@ -66,7 +69,9 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     """
     try:
         df.writeTo(table).using(fmt).createOrReplace()
-    except Exception:
+    except (AnalysisException, UnsupportedOperationException) as error:
+        if "UNSUPPORTED" not in str(error) and "not support" not in str(error):
+            raise
         df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(table)
 
 
@@ -124,14 +129,14 @@ def publish_layer(
 def append_batch(df: DataFrame, path: str, batch_id: str, fmt: str = "parquet") -> None:
     """Add a batch to a history table partitioned by ``batch_id``.
 
-    Dynamic partition overwrite replaces only this batch's partition, so a
-    retried batch replaces its own rows and leaves every other batch untouched.
+    Only this batch's own folder is overwritten, so a retried batch replaces its
+    own rows, also when the retry is empty, and every other batch stays.
     """
-    tagged = df.withColumn("batch_id", F.lit(batch_id))
-    (
-        tagged.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .save(path)
-    )
+    df.write.format(fmt).mode("overwrite").save(f"{path}/batch_id={quote(batch_id, safe=' ')}")
+
+
+def read_batch_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A history table with ``batch_id`` as the text it was written with (``001`` stays ``001``)."""
+    found = spark.read.format(fmt).load(path).schema
+    fields = [T.StructField("batch_id", T.StringType()) if f.name == "batch_id" else f for f in found]
+    return spark.read.format(fmt).schema(T.StructType(fields)).load(path)

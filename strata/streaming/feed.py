@@ -43,6 +43,10 @@ MESSAGE_COLUMNS = ("feed_partition", "feed_offset", "published_at", "message_key
 FEED_SCHEMA = "feed_partition int, feed_offset bigint, published_at timestamp, message_key string, message_value string"
 
 LATE_AFTER_HOURS = 72
+
+# Beyond the age of any file: by default the file source skips files older than a
+# week and forgets their names, which loses late copies and repeats rewritten ones.
+ANY_FILE_AGE = "36500d"
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
@@ -251,17 +255,23 @@ def closing_daily_revenue_agg(messages: DataFrame, lookup: DataFrame, disorder_s
     A day closes 72 hours after it ends (``closes_at``); deliveries published
     later are left out. The watermark runs on ``closes_at`` with a delay of the
     day length plus 72 hours (plus ``disorder_seconds``), so it trails the
-    newest order date seen: once the feed has delivered orders dated after a
+    newest publish day seen: once the feed has delivered orders of a day after a
     day's close, that day's dedup and aggregate state is evicted. This is exact
-    when messages are never published before their order date and arrive in
-    publish order within ``disorder_seconds``.
+    when messages arrive in publish order within ``disorder_seconds``.
+
+    Orders dated after their own publish day must not move the watermark. So the
+    stream is read as two branches, one of them without these orders. The slower
+    branch sets the watermark, and the dedup takes each line once.
     """
     from strata.operators.marts import lookup_by_key
 
     rows = parse_messages(messages).where("_valid")
     counted = on_time(rows).withColumn("closes_at", F.timestamp_micros(_deadline_micros(F.col("OrderDate"))))
     delay = f"{(24 + LATE_AFTER_HOURS) * 3600 + int(disorder_seconds)} seconds"
-    lines = counted.withWatermark("closes_at", delay).dropDuplicates(["message_key", "message_value", "closes_at"])
+    published_day = F.floor(F.unix_micros("published_at") / F.lit(_MICROS_PER_DAY))
+    current = counted.where(F.unix_date("OrderDate") <= published_day)
+    both = current.withWatermark("closes_at", delay).union(counted.withWatermark("closes_at", delay))
+    lines = both.dropDuplicates(["message_key", "message_value", "closes_at"])
     j = lines.join(lookup_by_key(lookup), "ProductKey")
     return j.groupBy("OrderDate", "closes_at").agg(
         F.sum(F.col("OrderQuantity") * F.col("price_total")).alias("revenue_exact"),
@@ -356,7 +366,7 @@ def start_landing_ingest(
     The file source remembers the files it has taken in the checkpoint, so a
     restarted job skips them, and the file sink commits each batch exactly once.
     """
-    reader = spark.readStream.schema(schema).option("header", "true")
+    reader = spark.readStream.schema(schema).option("header", "true").option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(landing).withColumn("source_file", F.col("_metadata.file_name"))

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from strata.operators.models import fit_return_model, monthly_revenue_forecast, score_products
+from strata.operators.models import fit_return_model, monthly_revenue_forecast, product_return_counts, score_products
 
 
 def test_forecast_recovers_trend_and_season(spark):
@@ -26,9 +26,20 @@ def test_forecast_recovers_trend_and_season(spark):
     assert all(m == pytest.approx(0.0, abs=1e-9) for m in mapes)
 
 
-def test_forecast_skips_short_history(spark):
-    h = spark.createDataFrame([("A", 2022, 1, 1.0), ("A", 2022, 2, 2.0)], "ProductCategory string, CalendarYear int, MonthNumber int, revenue double")
-    assert monthly_revenue_forecast(h).count() == 0
+def test_forecast_of_a_short_history(spark):
+    h = spark.createDataFrame([("A", 2022, 1, 1.0), ("A", 2022, 2, 2.0), ("B", 2022, 5, 7.0)], "ProductCategory string, CalendarYear int, MonthNumber int, revenue double")
+    rows = monthly_revenue_forecast(h, horizon=3).collect()
+    assert sorted((r.ProductCategory, r.MonthNumber) for r in rows) == [("A", 3), ("A", 4), ("A", 5), ("B", 6), ("B", 7), ("B", 8)]
+    assert all(0 <= r.forecast_revenue < 50 for r in rows)
+
+
+def test_returned_units_are_the_true_figure(spark):
+    sales = spark.createDataFrame([(1, 2)], "ProductKey bigint, OrderQuantity int")
+    returns = spark.createDataFrame([(1, 5)], "ProductKey bigint, ReturnQuantity int")
+    columns = "ProductKey bigint, ModelName string, ProductCategory string, ProductSubCategory string, Color string, Size string, Style string, ProductPrice double, ProductCost double"
+    product = spark.createDataFrame([(1, "M", "C", "S", "r", "L", "U", 2.0, 1.0)], columns)
+    row = product_return_counts(sales, returns, product).first()
+    assert (row.units_sold, row.units_returned) == (2, 5)
 
 
 def test_return_model_beats_global_share_on_held_out_products(spark):

@@ -12,6 +12,7 @@ from strata.sinks import (
     overwrite_path,
     publish_catalog_table,
     publish_layer,
+    read_batch_history,
     replace_table,
 )
 
@@ -41,6 +42,15 @@ def test_append_batch_retry_replaces_own_rows(spark, work):
     assert counts == {"b1": 3, "b2": 3}
 
 
+def test_an_empty_retry_empties_its_batch_and_ids_stay_text(spark, work):
+    path = f"{work}/hist"
+    df = spark.createDataFrame([(1,), (2,)], "k int")
+    for batch, rows in (("001", df), ("a/b =", df), ("b2", df), ("b2", df.limit(0))):
+        append_batch(rows, path, batch)
+    counts = {r.batch_id: r["count"] for r in read_batch_history(spark, path).groupBy("batch_id").count().collect()}
+    assert counts == {"001": 2, "a/b =": 2}
+
+
 @pytest.fixture()
 def database(spark, work):
     db = f"t_{uuid.uuid4().hex[:8]}"

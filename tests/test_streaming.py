@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -157,6 +158,38 @@ def test_closed_days_leave_state(spark, work):
     assert states[-1] is not None and states[-1] <= 2
 
 
+def test_a_far_dated_order_costs_no_other_day(spark, work):
+    product = spark.createDataFrame([(10, "S", "P", "M", 2.0, "Bikes")], "ProductKey bigint, ProductSKU string, ProductName string, ModelName string, ProductPrice double, ProductCategory string")
+    # Made-up feed: an order dated 2031, then on-time orders of the next days.
+    drops = [
+        [(0, 1, _ts(1, 9), "SO1", "2021-03-01,,SO1,10,1,1,1,2"), (0, 2, _ts(1, 10), "SO2", "2031-01-01,,SO2,10,1,1,1,5")],
+        [(0, 3, _ts(2, 9), "SO3", "2021-03-02,,SO3,10,1,1,1,1")],
+        [(0, 4, _ts(3, 9), "SO4", "2021-03-03,,SO4,10,1,1,1,1"), (0, 5, _ts(3, 10), "SO2", "2031-01-01,,SO2,10,1,1,1,5")],
+    ]
+    landing = os.path.join(work, "landing")
+    for i, rows in enumerate(drops):
+        _land(spark, rows, landing, f"drop{i}")
+        fd.start_update_stream(fd.closing_daily_revenue_agg(_stream(spark, landing), product_lookup(product)), f"{work}/daily", f"{work}/ck").awaitTermination()
+    out = {str(r.OrderDate): (r.Daily_Revenue, r.Daily_Lines) for r in fd.daily_revenue(fd.current_rows(spark, f"{work}/daily", ["OrderDate"])).collect()}
+    assert out == {"2021-03-01": (4.0, 1), "2021-03-02": (2.0, 1), "2021-03-03": (2.0, 1), "2031-01-01": (10.0, 1)}
+
+
+def test_a_file_with_an_old_time_is_loaded(spark, work):
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for name, age in (("new.csv", 0), ("old.csv", 30 * 86400)):
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("a\n1\n")
+        os.utime(os.path.join(landing, name), (time.time() - age,) * 2)
+        fd.start_landing_ingest(spark, landing, "a int", f"{work}/bronze", f"{work}/ck").awaitTermination()
+    assert spark.read.parquet(f"{work}/bronze").count() == 2
+
+
+def test_a_value_that_ends_in_a_line_break_is_malformed(spark):
+    rows = [(0, 1, _ts(1, 9), "SO1", "2021-03-01,,SO1,10,1,1,1,2\n"), (0, 2, _ts(1, 9), "SO1", "2021-03-01,,SO1,10,1,1,1,2")]
+    assert fd.feed_rows(spark.createDataFrame(rows, fd.FEED_SCHEMA)).count() == 1
+
+
 def test_rows_and_quarantine_split_the_feed(messages):
     rows, bad = fd.feed_rows(messages), fd.feed_quarantine(messages)
     assert rows.count() + bad.count() == messages.count()
