@@ -90,6 +90,9 @@ def _describe(name: str, df: DataFrame, stats: DataFrame, distinct_col: str) ->
     fields = df.schema.fields
     names = F.array(*[F.lit(f.name) for f in fields])
     types = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
+    # columns of an empty table have no figures yet still get their row
+    every = df.sparkSession.range(1, len(fields) + 1).select(F.col("id").cast("int").alias("pos"))
+    stats = every.join(stats, "pos", "left").fillna(0)
     return stats.select(
         F.lit(name).alias("table_name"),
         F.element_at(names, F.col("pos")).alias("column_name"),
@@ -271,11 +274,17 @@ def sales_rule_failures(rows: DataFrame, product: DataFrame, territory: DataFram
     return flagged.withColumn("reasons", reasons).drop("_known_product", "_known_territory", "_known_customer")
 
 
-def rule_counts(checked: DataFrame) -> DataFrame:
-    """Failing rows per (table_name, rule), zeros included, plus 'passed' per table."""
+def rule_counts(checked: DataFrame, tables=()) -> DataFrame:
+    """Failing rows per (table_name, rule), zeros included, plus 'passed' per table.
+
+    ``tables`` names tables that get their rows even if they hold no data.
+    """
     aggs = [F.count_if(F.array_contains("reasons", r)).alias(r) for r in SALES_RULES]
     aggs.append(F.count_if(F.size("reasons") == 0).alias("passed"))
     g = checked.groupBy("table_name").agg(*aggs)
+    if tables:
+        every = checked.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
+        g = every.join(g, "table_name", "left").fillna(0)
     return g.unpivot("table_name", [*SALES_RULES, "passed"], "rule", "failing_rows").select(
         "table_name", "rule", F.col("failing_rows").cast("bigint")
     )

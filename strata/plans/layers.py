@@ -394,24 +394,33 @@ def read_bronze_history(spark: SparkSession, root: str, name: str, fmt: str = "p
     return read_batch_history(spark, f"{root.rstrip('/')}/bronze_history/{name}", fmt)
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table that is written one merge at a time."""
+    return spark.read.parquet(path).drop("merge")
+
+
 def merge_sales_shard(spark: SparkSession, state_path: str, silver_path: str, shard: DataFrame, staging: str) -> int:
     """Merge one yearly file into silver Sales, inserting only rows not yet present.
 
     ``state_path`` holds the distinct raw rows already merged (quantity as
     text), since equality is decided before the quantity conversion. New rows
-    are staged once, then appended to the state and, converted, to silver, so
-    merging the same file again inserts nothing. Returns the rows inserted.
+    are staged once, then written to both tables under the merge's number:
+    converted to silver first, then to the state, which completes the merge. A
+    merge that stops in between is repeated under the same number and replaces
+    its own rows. Merging the same file again inserts nothing. Returns the rows
+    inserted.
     """
     from strata.operators.conform import convert_sales, insert_absent_rows, union_shards
 
-    state = spark.read.parquet(state_path)
+    number = spark.read.parquet(state_path).agg(F.max("merge")).first()[0] + 1
+    state = read_merged(spark, state_path)
     incoming = union_shards([shard]).select(*state.columns)
     overwrite_path(insert_absent_rows(state, incoming), staging, "parquet")
     new_rows = spark.read.parquet(staging)
     inserted = new_rows.count()
     if inserted:
-        new_rows.write.mode("append").parquet(state_path)
-        convert_sales(new_rows).write.mode("append").parquet(silver_path)
+        overwrite_path(convert_sales(new_rows), f"{silver_path}/merge={number}", "parquet")
+        overwrite_path(new_rows, f"{state_path}/merge={number}", "parquet")
     return inserted
 
 
@@ -419,5 +428,5 @@ def start_sales_state(spark: SparkSession, shards, state_path: str, silver_path:
     """Initial silver Sales and its raw-row state from a list of yearly files."""
     from strata.operators.conform import convert_sales, union_shards
 
-    overwrite_path(union_shards(shards).dropDuplicates(), state_path, "parquet")
-    overwrite_path(convert_sales(spark.read.parquet(state_path)), silver_path, "parquet")
+    overwrite_path(union_shards(shards).dropDuplicates(), f"{state_path}/merge=0", "parquet")
+    overwrite_path(convert_sales(read_merged(spark, state_path)), f"{silver_path}/merge=0", "parquet")

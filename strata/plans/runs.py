@@ -151,7 +151,7 @@ def bronze_batch_append(spark: SparkSession, source_dir: str, root: str | None =
 
 def silver_sales_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Silver Sales from 2020 and 2021, then 2022 merged twice; returns the final table."""
-    from strata.plans.layers import merge_sales_shard, start_sales_state
+    from strata.plans.layers import merge_sales_shard, read_merged, start_sales_state
     from strata.sources.tables import read_raw
 
     root = root or run_folder(spark, "sales-merge")
@@ -160,4 +160,4 @@ def silver_sales_incremental(spark: SparkSession, source_dir: str, root: str | N
     new = read_raw(spark, source_dir, "sales_2022")
     merge_sales_shard(spark, state, silver, new, f"{root}/staging/merge1")
     merge_sales_shard(spark, state, silver, new, f"{root}/staging/merge2")
-    return spark.read.parquet(silver)
+    return read_merged(spark, silver)

@@ -266,7 +266,7 @@ def sales_validation_quarantine(spark: SparkSession, source_dir: str, out_dir: s
     stored = spark.read.parquet(f"{out_dir}/checked")
     overwrite_path(stored.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/valid", "parquet")
     overwrite_path(stored.where(F.size("reasons") > 0), f"{out_dir}/quarantine", "parquet")
-    return quality.rule_counts(stored)
+    return quality.rule_counts(stored, [sales_table(y) for y in t.years])
 
 
 def schema_evolution_union(shards) -> DataFrame:

@@ -76,3 +76,36 @@ def test_bronze_collision_fails_the_run(spark, tmp_path_factory):
         daily_run(spark, csv_landing(landing, "X_"), wh, TS1)
     rows = read_operations(spark, wh, "pipeline_execution_log", TS1).collect()
     assert [(r.layer, r.table_name, r.status) for r in rows] == [("bronze", "*", "FAILED")]
+
+
+def test_a_stopped_merge_is_completed_by_a_retry(spark, work, monkeypatch):
+    from strata.plans import layers
+
+    columns = "OrderDate date, StockDate date, OrderNumber string, ProductKey bigint, CustomerKey bigint, TerritoryKey int, OrderLineItem int, OrderQuantity string"
+    shard = lambda *orders: spark.createDataFrame([(None, None, o, 1, 1, 1, 1, "2") for o in orders], columns)
+    state, silver = f"{work}/state", f"{work}/silver"
+    layers.start_sales_state(spark, [shard("SO1")], state, silver)
+    write = layers.overwrite_path
+
+    def stop_before_state(df, path, *args, **options):
+        if path.startswith(state):
+            raise OSError("stopped")
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(layers, "overwrite_path", stop_before_state)
+    with pytest.raises(OSError):
+        layers.merge_sales_shard(spark, state, silver, shard("SO1", "SO2", "SO3"), f"{work}/staging1")
+    monkeypatch.setattr(layers, "overwrite_path", write)
+    assert layers.merge_sales_shard(spark, state, silver, shard("SO1", "SO2", "SO3"), f"{work}/staging2") == 2
+    assert layers.merge_sales_shard(spark, state, silver, shard("SO2"), f"{work}/staging3") == 0
+    assert sorted(r.OrderNumber for r in layers.read_merged(spark, silver).collect()) == ["SO1", "SO2", "SO3"]
+
+
+def test_runs_in_one_second_have_their_own_names():
+    from datetime import datetime, timedelta, timezone
+
+    from strata.plans.layers import _run_key
+
+    first = datetime(2023, 1, 2, 6, 0, 0, 100, tzinfo=timezone.utc)
+    assert _run_key(first) != _run_key(first + timedelta(microseconds=1))
+    assert _run_key(first) == _run_key(first.astimezone(timezone(timedelta(hours=5))))

@@ -96,3 +96,13 @@ def test_validation_outputs_add_up(spark, data_dir, tmp_path):
     assert valid.count() + quarantine.count() == total
     assert valid.count() == sum(v for (t, rule), v in counts.items() if rule == "passed")
     assert quarantine.where(F.size("reasons") == 0).count() == 0
+
+
+def test_empty_tables_keep_their_rows(spark):
+    none = spark.createDataFrame([], "a int, b string")
+    for profile in (column_profile, approx_column_profile):
+        rows = profile({"t": none}).collect()
+        assert [(r.column_name, r.data_type, r.row_count, r.null_count, r[-1]) for r in sorted(rows, key=lambda r: r.column_position)] == [("a", "int", 0, 0, 0), ("b", "string", 0, 0, 0)]
+    checked = spark.createDataFrame([], "table_name string, reasons array<string>")
+    counts = rule_counts(checked, ["sales_2020"]).collect()
+    assert len(counts) == 7 and {(r.table_name, r.failing_rows) for r in counts} == {("sales_2020", 0)}
