@@ -218,6 +218,28 @@ def monthly_finance_calendar_order(sales: DataFrame, lookup: DataFrame, calendar
     ).orderBy(F.col("CalendarYear").asc_nulls_first(), F.col("MonthNumber").asc_nulls_first())
 
 
+def fiscal_period_performance(sales: DataFrame, lookup: DataFrame, fiscal_calendar: DataFrame) -> DataFrame:
+    """Revenue and order lines of every fiscal period, per trading day and a year earlier.
+
+    A period's trading days are its days without a holiday; sales made on
+    holidays stay in its revenue. ``prior_revenue`` is that of the same period
+    one fiscal year before.
+    """
+    period = ["FiscalYear", "FiscalPeriod"]
+    daily = priced_rollup(sales_rollup(sales, ["OrderDate"]), lookup).groupBy("OrderDate").agg(
+        F.sum("revenue_exact").alias("revenue_exact"), F.sum("orders").alias("orders")
+    )
+    figures = fiscal_calendar.join(daily, fiscal_calendar["CalendarDate"] == daily["OrderDate"], "left").groupBy(*period).agg(
+        _revenue().alias("revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("order_lines"),
+        F.count_if(F.col("HolidayName").isNull()).alias("trading_days"),
+    )
+    years = Window.partitionBy("FiscalPeriod").orderBy("FiscalYear")
+    prior = F.when(F.lag("FiscalYear").over(years) == F.col("FiscalYear") - 1, F.lag("revenue").over(years))
+    per_day = F.try_divide("revenue", "trading_days")
+    return figures.select(*period, "revenue", "order_lines", "trading_days", per_day.alias("revenue_per_trading_day"), prior.alias("prior_revenue"))
+
+
 def revenue_year_over_year(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """Monthly revenue next to the same month a year earlier, with growth."""
     m = monthly_revenue(sales, lookup).select(

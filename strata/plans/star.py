@@ -141,6 +141,12 @@ def monthly_finance_calendar_order(spark: SparkSession, source_dir: str) -> Data
     return marts.monthly_finance_calendar_order(t.silver_sales(), t.lookup(), t.raw("calendar"))
 
 
+def fiscal_period_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and order lines per fiscal period, per trading day and beside the previous fiscal year."""
+    t = RawTables(spark, source_dir)
+    return marts.fiscal_period_performance(t.silver_sales(), t.lookup(), t.raw("fiscal_calendar"))
+
+
 def revenue_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue beside the same month a year earlier, with growth."""
     t = RawTables(spark, source_dir)

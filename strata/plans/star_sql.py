@@ -375,3 +375,19 @@ SELECT ProductCategory, CAST(COUNT(*) AS BIGINT) AS lines,
 FROM lines WHERE OrderDate IS NOT NULL AND StockDate IS NOT NULL
 GROUP BY 1
 """
+
+FISCAL_PERIOD_PERFORMANCE_SQL = _WITH + """,
+periods AS (
+    SELECT FiscalYear, FiscalPeriod, COUNT(*) FILTER (HolidayName IS NULL) AS trading_days
+    FROM fiscal_calendar GROUP BY ALL
+),
+sold AS (
+    SELECT FiscalYear, FiscalPeriod, CAST(SUM(rev) AS DOUBLE) AS revenue, COUNT(OrderNumber) AS order_lines
+    FROM lines JOIN fiscal_calendar ON OrderDate = CalendarDate GROUP BY ALL
+)
+SELECT p.FiscalYear, p.FiscalPeriod, s.revenue, COALESCE(s.order_lines, 0) AS order_lines, p.trading_days,
+       s.revenue / NULLIF(p.trading_days, 0) AS revenue_per_trading_day, b.revenue AS prior_revenue
+FROM periods p
+LEFT JOIN sold s ON s.FiscalYear = p.FiscalYear AND s.FiscalPeriod = p.FiscalPeriod
+LEFT JOIN sold b ON b.FiscalYear = p.FiscalYear - 1 AND b.FiscalPeriod = p.FiscalPeriod
+"""
