@@ -43,10 +43,10 @@ class RawTables:
         return enrich.product_lookup(self.silver_product())
 
 
-def _publish_mart(spark: SparkSession, name: str, df: DataFrame, order_by=None, root: str | None = None) -> DataFrame:
-    """Replace the mart under ``root`` (a fresh run folder when not given) and
-    return the copy read back (re-sorted when order matters)."""
-    path = f"{(root or run_folder(spark, name)).rstrip('/')}/gold/parquet/{name}"
+def _publish_table(spark: SparkSession, name: str, df: DataFrame, order_by=None, root: str | None = None, layer: str = "gold") -> DataFrame:
+    """Replace the table of a layer under ``root`` (a fresh run folder when not
+    given) and return the copy read back (re-sorted when order matters)."""
+    path = f"{(root or run_folder(spark, name)).rstrip('/')}/{layer}/parquet/{name}"
     overwrite_path(df, path, "parquet")
     out = spark.read.parquet(path)
     return out.orderBy(*order_by) if order_by else out
@@ -55,14 +55,14 @@ def _publish_mart(spark: SparkSession, name: str, df: DataFrame, order_by=None,
 # ---- silver -----------------------------------------------------------------
 
 
-def silver_product_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Conformed product catalog: names of subcategory and category attached, distinct conformed rows."""
-    return RawTables(spark, source_dir).silver_product()
+def silver_product_table(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Conformed product catalog: names of subcategory and category attached, distinct conformed rows; published as silver Product."""
+    return _publish_table(spark, "Product", RawTables(spark, source_dir).silver_product(), root=root, layer="silver")
 
 
-def silver_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The yearly order-line files as one deduplicated Sales fact with integer quantities."""
-    return RawTables(spark, source_dir).silver_sales()
+def silver_sales_table(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The yearly order-line files as one deduplicated Sales fact with integer quantities; published as silver Sales."""
+    return _publish_table(spark, "Sales", RawTables(spark, source_dir).silver_sales(), root=root, layer="silver")
 
 
 def union_shards_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,14 +102,14 @@ def returns_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Revenue, units and order lines per product, positive revenue only; published as a gold mart."""
     t = RawTables(spark, source_dir)
-    return _publish_mart(spark, "product_performance", marts.product_performance(t.silver_sales(), t.lookup()), root=root)
+    return _publish_table(spark, "product_performance", marts.product_performance(t.silver_sales(), t.lookup()), root=root)
 
 
 def territory_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Revenue, units and order lines per territory name; published as a gold mart."""
     t = RawTables(spark, source_dir)
     mart = marts.territory_performance(t.silver_sales(), t.lookup(), t.raw("territory"))
-    return _publish_mart(spark, "territory_performance", mart, root=root)
+    return _publish_table(spark, "territory_performance", mart, root=root)
 
 
 def monthly_finance_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -117,13 +117,13 @@ def monthly_finance_performance(spark: SparkSession, source_dir: str, root: str
     t = RawTables(spark, source_dir)
     mart = marts.monthly_finance_performance(t.silver_sales(), t.lookup())
     order = [F.col("CalendarYear").asc_nulls_first(), F.col("MonthName").asc_nulls_first()]
-    return _publish_mart(spark, "monthly_finance_performance", mart, order, root=root)
+    return _publish_table(spark, "monthly_finance_performance", mart, order, root=root)
 
 
 def returns_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Units returned and return rows per category and model; published as a gold mart."""
     t = RawTables(spark, source_dir)
-    return _publish_mart(spark, "returns_performance", marts.returns_performance(t.raw("product_returns"), t.lookup()), root=root)
+    return _publish_table(spark, "returns_performance", marts.returns_performance(t.raw("product_returns"), t.lookup()), root=root)
 
 
 # ---- further reports ----------------------------------------------------------

@@ -53,7 +53,7 @@ def test_top_k_limits_inside_tasks(spark, folder):
 
 
 def test_sales_dedup_hashes_on_every_column(spark, folder):
-    plan = _plan(star.silver_sales_table(spark, folder))
+    plan = _plan(star.RawTables(spark, folder).silver_sales())
     # the dedup shuffle is keyed on all eight columns, so no single hot key fills a partition
     import re
 
@@ -69,3 +69,10 @@ def test_marts_join_after_aggregating(spark, folder):
     # the sales lines are summed (partially, before their shuffle) below the product join
     assert "partial_sum(OrderQuantity" in plan
     assert plan.index("Join") < plan.index("partial_sum(OrderQuantity")
+
+
+def test_silver_tables_are_published(spark, data_dir, work):
+    folder = os.path.join(data_dir, "sf0.001")
+    for name, job in (("Product", star.silver_product_table), ("Sales", star.silver_sales_table)):
+        returned = job(spark, folder, root=work)
+        assert spark.read.parquet(f"{work}/silver/parquet/{name}").count() == returned.count() > 0
