@@ -137,19 +137,6 @@ def returns_performance(returns: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def gold_marts(sales: DataFrame, lookup: DataFrame, territory: DataFrame, returns: DataFrame, fine_rollup=None) -> dict:
-    """The four marts. ``fine_rollup`` (by product, territory, year, month) lets
-    the three sales marts share one pass over the fact."""
-    if fine_rollup is None:
-        fine_rollup = fine_sales_rollup(sales)
-    return {
-        "product_performance": product_performance_from(fine_rollup, lookup),
-        "territory_performance": territory_performance_from(fine_rollup, lookup, territory),
-        "monthly_finance_performance": monthly_finance_from(fine_rollup, lookup),
-        "returns_performance": returns_performance(returns, lookup),
-    }
-
-
 def fine_sales_rollup(sales: DataFrame) -> DataFrame:
     """Sales pre-aggregated by product, territory, year and month name."""
     dated = sales.withColumns({"CalendarYear": calendar_year("OrderDate"), "MonthName": month_name("OrderDate")})

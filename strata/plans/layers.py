@@ -20,13 +20,20 @@ from pyspark.sql import functions as F
 
 from strata.operators.conform import silver_product, silver_sales
 from strata.operators.enrich import product_lookup
-from strata.operators.marts import fine_sales_rollup, gold_marts
+from strata.operators.marts import (
+    fine_sales_rollup,
+    monthly_finance_from,
+    product_performance_from,
+    returns_performance,
+    territory_performance_from,
+)
 from strata.operators.quality import quality_row
-from strata.sinks.writers import append_batch, overwrite_path, publish_layer, read_batch_history, table_path
+from strata.sinks.writers import append_batch, overwrite_path, publish_layer, read_batch, read_batch_history, table_path
 from strata.sources.csv import csv_dir_ingest
-from strata.sources.tables import SALES_YEARS, sales_table
+from strata.sources.tables import RAW_TABLES, SALES_YEARS, sales_table
 
-# Silver tables and the bronze tables they are built from.
+# Silver tables and the bronze tables they are built from. A table's build
+# function gets exactly these, in this order, so lineage follows the declaration.
 SILVER_INPUTS = {
     "Product": ("product", "product_subcategories", "product_categories"),
     "Sales": tuple(sales_table(y) for y in SALES_YEARS),
@@ -39,7 +46,7 @@ SILVER_INPUTS = {
 # Silver tables copied from one bronze table without cleaning.
 PROMOTED = {"Customer": "customers", "Territory": "territory", "Returns": "product_returns", "Calendar": "calendar"}
 
-# Gold marts and the silver tables they read (Customer and Calendar feed none).
+# Gold marts and the silver tables they are built from (Customer and Calendar feed none).
 GOLD_INPUTS = {
     "product_performance": ("Sales", "Product"),
     "territory_performance": ("Sales", "Product", "Territory"),
@@ -47,6 +54,16 @@ GOLD_INPUTS = {
     "returns_performance": ("Returns", "Product"),
 }
 
+# Build functions; a silver table without one is a copy of its bronze table.
+SILVER_BUILDS = {"Product": silver_product, "Sales": lambda *shards: silver_sales(shards)}
+GOLD_BUILDS = {
+    "product_performance": product_performance_from,
+    "territory_performance": territory_performance_from,
+    "monthly_finance_performance": monthly_finance_from,
+    "returns_performance": returns_performance,
+}
+
+
 def silver_inputs(years=SALES_YEARS) -> dict[str, tuple[str, ...]]:
     inputs = dict(SILVER_INPUTS)
     inputs["Sales"] = tuple(sales_table(y) for y in years)
@@ -72,18 +89,17 @@ def build_silver(bronze: dict[str, DataFrame], years=SALES_YEARS) -> dict[str, D
     missing = [t for t in need if t not in bronze]
     if missing:
         raise KeyError(f"bronze tables missing: {missing}")
-    out = {
-        "Product": silver_product(bronze["product"], bronze["product_subcategories"], bronze["product_categories"]),
-        "Sales": silver_sales([bronze[sales_table(y)] for y in years]),
+    return {
+        target: SILVER_BUILDS.get(target, lambda copied: copied)(*(bronze[t] for t in sources))
+        for target, sources in silver_inputs(years).items()
     }
-    for target, source in PROMOTED.items():
-        out[target] = bronze[source]
-    return out
 
 
 def build_gold(silver: dict[str, DataFrame], fine_rollup: DataFrame | None = None) -> dict[str, DataFrame]:
-    lookup = product_lookup(silver["Product"])
-    return gold_marts(silver["Sales"], lookup, silver["Territory"], silver["Returns"], fine_rollup)
+    """The four marts. They read Product as its lookup and Sales as ``fine_rollup``, which they share."""
+    sales = fine_sales_rollup(silver["Sales"]) if fine_rollup is None else fine_rollup
+    inputs = {**silver, "Product": product_lookup(silver["Product"]), "Sales": sales}
+    return {mart: GOLD_BUILDS[mart](*(inputs[t] for t in sources)) for mart, sources in GOLD_INPUTS.items()}
 
 
 class Warehouse:
@@ -106,6 +122,17 @@ class Warehouse:
     def publish(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         return publish_layer(tables, self.root, layer, self.primary, self.mirrors)
 
+    def name_tables(self, spark: SparkSession, layer: str, names) -> None:
+        """Let SQL query stored tables as ``<layer>_<table>``, such as ``gold_product_performance``.
+
+        The catalog entries point at the primary copies; naming a table again
+        points its entry at this warehouse and takes over the stored schema.
+        """
+        for name in names:
+            entry = f"`{layer}_{name}`"
+            spark.sql(f"DROP TABLE IF EXISTS {entry}")
+            spark.catalog.createTable(entry, path=self.path(layer, name), source=self.primary)
+
     def operations_path(self, name: str) -> str:
         return f"{self.root}/operations/{name}"
 
@@ -276,7 +303,7 @@ def csv_landing(landing: str, prefix: str = "", **csv_options):
 
 def stored_tables(source_dir: str, names=None):
     """A bronze source: raw tables already stored as ``<name>.parquet`` in a folder."""
-    from strata.sources.tables import RAW_TABLES, read_raw
+    from strata.sources.tables import read_raw
 
     def load(spark: SparkSession) -> dict[str, DataFrame]:
         return {n: read_raw(spark, source_dir, n) for n in (names or RAW_TABLES)}
@@ -307,7 +334,8 @@ def daily_run(
     naming its tables gets one row named '*'), later layers do not run, gold
     keeps its previous content, and LayerFailed is raised. A table passes the quality
     check when it has rows and at most ``duplicate_limit`` repeated rows and
-    ``null_limit`` null cells. Returns (layer, table_name, row_count) of the
+    ``null_limit`` null cells. SQL can query the silver and gold tables as
+    ``silver_<table>`` and ``gold_<table>`` afterwards. Returns (layer, table_name, row_count) of the
     tables of this run.
     """
     key = _run_key(run_ts)
@@ -348,6 +376,7 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "silver", list(built), run_ts)
             raise LayerFailed(f"silver failed: {exc}") from exc
+        wh.name_tables(spark, "silver", written["silver"])
         counts["silver"] = record_layer(spark, wh, "silver", written["silver"], run_ts, duplicate_limit, null_limit)
         _mark_done(spark, wh, key, "silver", list(written["silver"]))
     else:
@@ -364,6 +393,7 @@ def daily_run(
         except Exception as exc:
             record_failure(spark, wh, "gold", list(GOLD_INPUTS), run_ts)
             raise LayerFailed(f"gold failed: {exc}") from exc
+        wh.name_tables(spark, "gold", written["gold"])
         counts["gold"] = record_layer(spark, wh, "gold", written["gold"], run_ts, duplicate_limit, null_limit)
         record_lineage(spark, wh, run_ts, years)
         _mark_done(spark, wh, key, "gold", list(written["gold"]))
@@ -390,6 +420,28 @@ def append_bronze_batch(tables: dict[str, DataFrame], root: str, batch_id: str,
         append_batch(df, f"{root.rstrip('/')}/bronze_history/{name}", batch_id, fmt)
 
 
+def read_bronze_batch(spark: SparkSession, root: str, batch_id: str, names=RAW_TABLES) -> dict[str, DataFrame]:
+    """The raw tables as one batch delivered them, each with the columns it had then."""
+    return {n: read_batch(spark, f"{root.rstrip('/')}/bronze_history/{n}", batch_id) for n in names}
+
+
+def kept_delivery(bronze_source, root: str, batch_id: str):
+    """A bronze source that first adds the delivery to the raw history, then gives the stored batch."""
+
+    def load(spark: SparkSession) -> dict[str, DataFrame]:
+        tables = bronze_source(spark)
+        append_bronze_batch(tables, root, batch_id)
+        return read_bronze_batch(spark, root, batch_id, list(tables))
+
+    return load
+
+
+def marts_as_of(spark: SparkSession, root: str, batch_id: str, years=SALES_YEARS) -> dict[str, DataFrame]:
+    """The four marts rebuilt from the raw history as of one batch."""
+    names = [n for sources in silver_inputs(years).values() for n in sources]
+    return build_gold(build_silver(read_bronze_batch(spark, root, batch_id, names), years))
+
+
 def read_bronze_history(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     return read_batch_history(spark, f"{root.rstrip('/')}/bronze_history/{name}", fmt)
 

@@ -132,7 +132,17 @@ def append_batch(df: DataFrame, path: str, batch_id: str, fmt: str = "parquet")
     Only this batch's own folder is overwritten, so a retried batch replaces its
     own rows, also when the retry is empty, and every other batch stays.
     """
-    df.write.format(fmt).mode("overwrite").save(f"{path}/batch_id={quote(batch_id, safe=' ')}")
+    df.write.format(fmt).mode("overwrite").save(batch_folder(path, batch_id))
+
+
+def batch_folder(path: str, batch_id: str) -> str:
+    """Where a history table keeps one batch."""
+    return f"{path}/batch_id={quote(batch_id, safe=' ')}"
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: str, fmt: str = "parquet") -> DataFrame:
+    """One batch of a history table, with the columns it was written with."""
+    return spark.read.format(fmt).load(batch_folder(path, batch_id))
 
 
 def read_batch_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -90,9 +90,11 @@ def test_returns_performance(star):
 
 
 def test_gold_marts_share_one_rollup(star):
-    out = marts.gold_marts(star["sales"], star["lookup"], star["territory"], star["returns"])
-    assert _rows(out["product_performance"]) == _rows(marts.product_performance(star["sales"], star["lookup"]))
-    assert _rows(out["territory_performance"]) == _rows(marts.territory_performance(star["sales"], star["lookup"], star["territory"]))
+    fine = marts.fine_sales_rollup(star["sales"])
+    by_product = marts.product_performance_from(fine, star["lookup"])
+    by_territory = marts.territory_performance_from(fine, star["lookup"], star["territory"])
+    assert _rows(by_product) == _rows(marts.product_performance(star["sales"], star["lookup"]))
+    assert _rows(by_territory) == _rows(marts.territory_performance(star["sales"], star["lookup"], star["territory"]))
 
 
 def test_monthly_total_equals_line_revenue(star):
