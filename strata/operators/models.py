@@ -164,6 +164,13 @@ def score_products(model, counts: DataFrame) -> DataFrame:
 
 
 def return_propensity_model(sales: DataFrame, returns: DataFrame, silver_product: DataFrame) -> DataFrame:
-    """Every sold product scored by predicted return share (trained on all sold products)."""
+    """Every sold product scored by predicted return share, by a model that has not seen the product.
+
+    The products are dealt into two halves by a hash of their key, and each half
+    is scored by the model of the other. So ``predicted_share`` next to
+    ``observed_share`` shows the error to expect on new products.
+    """
     counts = product_return_counts(sales, returns, silver_product).checkpoint(eager=True)
-    return score_products(fit_return_model(counts), counts)
+    half = F.pmod(F.xxhash64("ProductKey"), F.lit(2))
+    first, second = counts.where(half == 0), counts.where(half == 1)
+    return score_products(fit_return_model(second), first).unionByName(score_products(fit_return_model(first), second))
