@@ -109,7 +109,7 @@ def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.01) -> Da
 def order_values(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """Value of each order (OrderNumber, TerritoryKey); orders without a priced line drop."""
     lines = sales.where(F.col("OrderNumber").isNotNull())
-    priced = priced_rollup(sales_rollup(lines, ["OrderNumber", "TerritoryKey"]), lookup)
+    priced = priced_rollup(sales_rollup(lines, ["OrderNumber", "TerritoryKey"]), lookup, spread=True)
     return (
         priced.groupBy("OrderNumber", "TerritoryKey")
         .agg(F.sum("revenue_exact").cast("double").alias("order_value"))

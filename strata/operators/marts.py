@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import calendar_year, exact_price, month_name, month_number
+from strata.operators.joins import dimension_join
 
 
 def sales_rollup(sales: DataFrame, keys=()) -> DataFrame:
@@ -45,10 +46,14 @@ def lookup_by_key(lookup: DataFrame) -> DataFrame:
     )
 
 
-def priced_rollup(rollup: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Join a rollup to ``lookup_by_key`` and weight it by the lookup rows."""
+def priced_rollup(rollup: DataFrame, lookup: DataFrame, spread: bool = False) -> DataFrame:
+    """Join a rollup to ``lookup_by_key`` and weight it by the lookup rows.
+
+    ``spread`` is for a rollup that stays about as long as the sales, such as one
+    per order or customer: hot products are then kept out of a single task.
+    """
     keyed = lookup_by_key(lookup)
-    j = rollup.join(keyed, "ProductKey", "inner")
+    j = dimension_join(rollup, keyed, "ProductKey") if spread else rollup.join(keyed, "ProductKey", "inner")
     return j.withColumns(
         {
             "revenue_exact": F.col("qty") * F.col("price_total"),
@@ -307,7 +312,7 @@ def returns_by_territory_month(returns: DataFrame, territory: DataFrame) -> Data
 def customer_segment_revenue(sales: DataFrame, lookup: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, buyers and lines per (EducationLevel, Occupation)."""
     per_customer = (
-        priced_rollup(sales_rollup(sales, ["CustomerKey"]), lookup)
+        priced_rollup(sales_rollup(sales, ["CustomerKey"]), lookup, spread=True)
         .groupBy("CustomerKey")
         .agg(F.sum("revenue_exact").alias("revenue_exact"), F.sum("lines").alias("lines"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import parse_quantity, quantity_text
+from strata.operators.joins import dimension_join
 
 AUDIT_SCHEMA = (
     "layer string, table_name string, row_count bigint, column_count int, "
@@ -253,7 +254,7 @@ SALES_RULES = (
 
 def _flag_known(df: DataFrame, key: str, dim_keys: DataFrame, flag: str) -> DataFrame:
     k = dim_keys.select(F.col(dim_keys.columns[0]).alias(f"_{flag}_key")).distinct().withColumn(flag, F.lit(True))
-    return df.join(k, df[key] == k[f"_{flag}_key"], "left").drop(f"_{flag}_key")
+    return dimension_join(df, k, key, "left", dim_key=f"_{flag}_key").drop(f"_{flag}_key")
 
 
 def sales_rule_failures(rows: DataFrame, product: DataFrame, territory: DataFrame, customers: DataFrame) -> DataFrame:

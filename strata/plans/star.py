@@ -81,13 +81,15 @@ def product_lookup_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sales line with its product price, model, category and line revenue."""
     t = RawTables(spark, source_dir)
-    return enrich.sales_enriched(t.silver_sales(), t.lookup())
+    return enrich.sales_enriched(t.silver_sales(), t.lookup(), sample_from=t.raw("sales_2022"))
 
 
 def sales_territory_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched sales lines with their territory's region, country and continent."""
     t = RawTables(spark, source_dir)
-    return enrich.sales_territory_enriched(enrich.sales_enriched(t.silver_sales(), t.lookup()), t.raw("territory"))
+    recent = t.raw("sales_2022")
+    lines = enrich.sales_enriched(t.silver_sales(), t.lookup(), sample_from=recent)
+    return enrich.sales_territory_enriched(lines, t.raw("territory"), sample_from=recent)
 
 
 def returns_enriched(spark: SparkSession, source_dir: str) -> DataFrame:

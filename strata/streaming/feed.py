@@ -8,13 +8,13 @@ Kafka topic onto these columns; any streaming or batch DataFrame with them works
 
 Streaming jobs keep their progress in a checkpoint folder, so a stopped job
 resumes exactly where it left off. Jobs that maintain a result keyed by a
-group (running totals, first deliveries, current order lines) run a stateful
-aggregation in update mode and write each micro-batch's changed groups into a
-change table partitioned by batch id. A replayed batch rewrites its own
-partition, so the change table is idempotent; the current result is the latest
-change per key (``current_rows``). All aggregates used are order-independent
-(min, max, sum, count), so the result does not depend on how messages are
-split into micro-batches or in which order they arrive.
+group (running totals, first deliveries) run a stateful aggregation in update
+mode and write each micro-batch's changed groups into a change table partitioned
+by batch id. A replayed batch rewrites its own partition, so the change table is
+idempotent; the current result is the latest change per key (``current_rows``).
+All aggregates used are order-independent (min, max, sum, count), so the result
+does not depend on how messages are split into micro-batches or in which order
+they arrive. ``current`` keeps the order lines themselves as a table.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ LATE_AFTER_HOURS = 72
 # Beyond the age of any file: by default the file source skips files older than a
 # week and forgets their names, which loses late copies and repeats rewritten ones.
 ANY_FILE_AGE = "36500d"
+LAST_DAY = "9999-12-31"
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
@@ -296,7 +297,8 @@ def _trigger(writer, trigger):
     return writer.trigger(processingTime=trigger)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str = "feed_batch") -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str = "feed_batch") -> None:
+    """Write a micro-batch into its own partition, replacing what an earlier try left there."""
     (
         df.withColumn(partition_col, F.lit(int(batch_id)))
         .write.mode("overwrite")
@@ -306,6 +308,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str = "
     )
 
 
+def start_batches(stream: DataFrame, write, checkpoint: str, trigger=None, output_mode: str = "append") -> StreamingQuery:
+    """Run ``write(batch, batch_id)`` on every micro-batch of a stream."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def start_feed_ingest(messages: DataFrame, bronze_path: str, quarantine_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Parse a feed stream into bronze rows and quarantine malformed messages.
 
@@ -317,12 +325,12 @@ def start_feed_ingest(messages: DataFrame, bronze_path: str, quarantine_path: st
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).persist()
         try:
-            _write_batch(
+            write_batch(
                 parsed.where("_valid").select("feed_partition", "feed_offset", "published_at", *FEED_COLUMNS),
                 bronze_path,
                 batch_id,
             )
-            _write_batch(
+            write_batch(
                 parsed.where(~F.col("_valid")).select(
                     "feed_partition", "feed_offset", "published_at", "message_key", "message_value"
                 ),
@@ -332,18 +340,31 @@ def start_feed_ingest(messages: DataFrame, bronze_path: str, quarantine_path: st
         finally:
             parsed.unpersist()
 
-    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return start_batches(messages, write, checkpoint, trigger)
 
 
 def start_update_stream(agg: DataFrame, changes_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a batch-partitioned change table."""
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_batch(batch, changes_path, batch_id))
-        .option("checkpointLocation", checkpoint)
+    return start_batches(agg, lambda batch, batch_id: write_batch(batch, changes_path, batch_id), checkpoint, trigger, "update")
+
+
+def start_closed_groups(agg: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Run a streaming aggregation that writes each group once, when the watermark closes it."""
+    return start_batches(agg, lambda batch, batch_id: write_batch(batch, path, batch_id), checkpoint, trigger)
+
+
+def end_of_feed(spark: SparkSession) -> DataFrame:
+    """The message that ends a feed: it is later than any other and closes all days still open.
+
+    It bears no product, so it adds nothing to a report.
+    """
+    return spark.range(1).select(
+        F.lit(0).alias("feed_partition"),
+        F.lit((1 << 63) - 1).alias("feed_offset"),
+        F.timestamp_micros(F.unix_date(F.lit(LAST_DAY).cast("date")).cast("bigint") * F.lit(_MICROS_PER_DAY)).alias("published_at"),
+        F.lit("").alias("message_key"),
+        F.lit(f"{LAST_DAY},,,,,,,").alias("message_value"),
     )
-    return _trigger(writer, trigger).start()
 
 
 def current_rows(spark: SparkSession, changes_path: str, keys) -> DataFrame:
@@ -353,9 +374,13 @@ def current_rows(spark: SparkSession, changes_path: str, keys) -> DataFrame:
     return changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "feed_batch")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A batch-partitioned table without its batch column."""
-    return spark.read.parquet(path).drop("feed_batch")
+def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A batch-partitioned table without its batch column.
+
+    With ``schema``, a table that no row has reached yet reads as empty.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).drop("feed_batch")
 
 
 def start_landing_ingest(

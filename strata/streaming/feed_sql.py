@@ -77,6 +77,32 @@ FROM (
 ) WHERE rk = 1
 """
 
+LIVE_PRODUCT_PERFORMANCE_SQL = _BOTH + """
+, latest AS (
+    SELECT * FROM feed WHERE OrderNumber IS NOT NULL AND OrderLineItem IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY OrderNumber, OrderLineItem
+                               ORDER BY published_at DESC, feed_partition DESC, feed_offset DESC) = 1
+), cancel_fields AS (
+    SELECT string_split(message_value, ',') AS p FROM sales_feed_cancellations WHERE message_value IS NOT NULL
+), cancels AS (
+    SELECT DISTINCT p[1] AS OrderNumber, TRY_CAST(NULLIF(p[2], '') AS INTEGER) AS OrderLineItem
+    FROM cancel_fields
+    WHERE len(p) = 2 AND p[1] <> ''
+      AND (p[2] = '' OR (regexp_full_match(p[2], '[0-9]+') AND TRY_CAST(p[2] AS INTEGER) IS NOT NULL))
+), live AS (
+    SELECT * FROM latest f WHERE NOT EXISTS (
+        SELECT 1 FROM cancels c
+        WHERE c.OrderNumber = f.OrderNumber AND (c.OrderLineItem IS NULL OR c.OrderLineItem = f.OrderLineItem))
+)
+SELECT l.ProductKey, l.ProductName, l.ProductCategory,
+       CAST(SUM(b.OrderQuantity * CAST(l.UnitPrice AS DECIMAL(18,4))) AS DOUBLE) AS total_revenue,
+       CAST(SUM(b.OrderQuantity) AS BIGINT) AS Units_Sold,
+       CAST(COUNT(b.OrderNumber) AS BIGINT) AS Total_Orders
+FROM live b JOIN lookup l ON b.ProductKey = l.ProductKey
+GROUP BY 1, 2, 3
+HAVING SUM(b.OrderQuantity * CAST(l.UnitPrice AS DECIMAL(18,4))) > 0
+"""
+
 FEED_LATE_MESSAGES_SQL = _FEED + """
 SELECT feed_partition, feed_offset, message_key, OrderDate, published_at,
        (epoch_us(published_at) - epoch_us(CAST(OrderDate AS TIMESTAMP))) / 3600000000.0 AS delay_hours

@@ -33,3 +33,23 @@ def test_differently_named_keys(spark):
     got = dimension_join(fact, dim, "k", dim_key="dk", max_broadcast_rows=10)
     assert got.columns == ["k", "line", "dk", "name"]
     assert got.count() == fact.join(dim, fact.k == dim.dk).count()
+
+
+def test_hot_keys_are_spread_in_one_pass(spark, work):
+    from pyspark.sql import functions as F
+
+    _facts(spark).write.parquet(f"{work}/fact")
+    fact = spark.read.parquet(f"{work}/fact")
+    dim = spark.createDataFrame([(k, f"n{k}") for k in range(1, 301)], "k int, name string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = dimension_join(fact, dim, "k", max_broadcast_rows=10)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
+        tasks = joined.where("k = 214").groupBy(F.spark_partition_id()).count().count()
+        assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
