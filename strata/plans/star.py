@@ -9,15 +9,19 @@ and return the copy read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import analytics, enrich, marts, quality
+from strata.operators import analytics, enrich, marts, quality, recommend
 from strata.operators.conform import evolve_union, silver_product, silver_sales, union_shards
-from strata.session import run_folder
+from strata.session import run_folder, shared_dir
 from strata.sinks.writers import overwrite_path
 from strata.sources.tables import RAW_TABLES, SALES_YEARS, read_raw, sales_table
 
+log = logging.getLogger(__name__)
+
 
 class RawTables:
     """Lazy access to the raw tables of a folder and the silver tables built from them."""
@@ -191,6 +195,23 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_rfm_scores(t.silver_sales(), t.lookup())
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought; logs the quality on purchases kept out of learning."""
+    t = RawTables(spark, source_dir)
+    shared_dir(spark)
+    purchases, segments = recommend.distinct_purchases(t.silver_sales(), t.raw("product"))
+    for row in recommend.recommendation_quality(purchases, segments).collect():
+        log.info("%s: %s of %s purchases kept out of learning are recommended", row["method"], row["found"], row["kept_out"])
+    return recommend.recommend_products(purchases, segments)
+
+
+def recommendation_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of purchases kept out of learning that the recommendations find, next to that of the most purchased products."""
+    t = RawTables(spark, source_dir)
+    shared_dir(spark)
+    return recommend.recommendation_quality(*recommend.distinct_purchases(t.silver_sales(), t.raw("product")))
+
+
 def product_pairs_bought_together(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
     """Product pairs found together in at least ``min_orders`` orders, with their support."""
     return analytics.product_pairs_bought_together(RawTables(spark, source_dir).silver_sales(), min_orders)
