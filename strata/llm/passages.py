@@ -62,27 +62,53 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
+def window_links(doc: np.ndarray, right: np.ndarray, left: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, other row) of different documents that share a whole window of ``min_words`` words.
+
+    Every row is paired with the smallest document that holds the same window,
+    and that document with the largest. Sorted neighbours alone would miss a pair
+    if texts stand between them that share only the words on the right.
+    """
+    n = len(doc)
+    mix, by_doc = np.uint64(0x9E3779B97F4A7C15), np.argsort(doc, kind="stable")
+    before = [np.zeros(n, np.uint64)]
+    for words in left.T:
+        before.append((before[-1] + words) * mix)
+    after, pairs = np.zeros(n, np.uint64), []
+    for size, words in enumerate(right.T, 1):
+        after = (after ^ words) * mix
+        rest = min_words - size
+        if size < GROUP_WORDS:
+            continue
+        whole = (words != 0) & (left[:, rest - 1] != 0 if rest else True)
+        rows = by_doc[whole[by_doc]]
+        window = (after ^ (after >> np.uint64(31)))[rows] + before[rest][rows]
+        order = np.argsort(window, kind="stable")
+        rows, window = rows[order], window[order]
+        start = np.flatnonzero(np.concatenate(([True], window[1:] != window[:-1]))) if len(rows) else np.empty(0, np.int64)
+        counts = np.diff(np.append(start, len(rows)))
+        first, last = rows[np.repeat(start, counts)], rows[np.repeat(start + counts - 1, counts)]
+        other = np.where(doc[rows] == doc[first], last, first)
+        apart = doc[rows] != doc[other]
+        pairs.append(rows[apart] * n + other[apart])
+    found = np.unique(np.concatenate([np.empty(0, np.int64), *pairs]))
+    return found // n, found % n
+
+
 def match_sorted(doc: np.ndarray, right: np.ndarray, left: np.ndarray, min_words: int):
     """Compare sorted suffixes: (row, other row, words to the left, words to the right) of each match.
 
     Each row is compared with the nearest rows of other documents on both sides,
-    and with the first document of its run, the neighbours that share a word group.
+    and with one that holds the same window of ``min_words`` words around it.
     """
     n = len(doc)
-    rows = np.arange(n)
     new_doc = np.concatenate(([True], doc[1:] != doc[:-1]))
     starts = np.flatnonzero(new_doc)
     of = np.cumsum(new_doc) - 1
-    before = starts[of] - 1
-    after = np.append(starts[1:], n)[of]
-    shared = np.concatenate(([False], (right[1:, :GROUP_WORDS] == right[:-1, :GROUP_WORDS]).all(axis=1)))
-    run = np.cumsum(~shared) - 1
-    order = np.lexsort((rows, doc, run))
-    first = order[np.flatnonzero(np.concatenate(([True], run[order][1:] != run[order][:-1])))][run]
-    for other in (before, after, first):
-        i = np.flatnonzero((other >= 0) & (other < n))
-        i = i[doc[other[i]] != doc[i]]
-        j = other[i]
+    rows = np.arange(n)
+    for i, j in ((rows, starts[of] - 1), (rows, np.append(starts[1:], n)[of]), window_links(doc, right, left, min_words)):
+        inside = (j >= 0) & (j < n)
+        i, j = i[inside], j[inside]
         r, l = _alike(right[i], right[j]), _alike(left[i], left[j])
         long = r + l >= min_words
         yield i[long], j[long], l[long], r[long]

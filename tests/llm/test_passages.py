@@ -72,3 +72,17 @@ def test_remove_words():
 
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_around_a_common_phrase(spark):
+    """A phrase that stands in every document must not hide the longer passages around it."""
+    draw = random.Random(8)
+    text = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    phrase, ends = text(30), [text(12) for _ in range(5)]
+    starts = [text(12) for _ in range(12)]
+    docs = [text(9) + starts[draw.randrange(12)] + phrase + ends[draw.randrange(5)] + text(9) for _ in range(60)]
+    texts = [" ".join(d) for d in docs]
+    got = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    every, later = _covered(texts)
+    assert {r["doc_id"]: _words(r["passages"]) for r in got} == dict(every)
+    assert {r["doc_id"]: _words(r["spare"]) for r in got if r["spare"]} == dict(later)
