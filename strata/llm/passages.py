@@ -62,19 +62,56 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
-def window_links(doc: np.ndarray, right: np.ndarray, left: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row, other row) of different documents that share a whole window of ``min_words`` words.
+class _Covers:
+    """For each row the words to both sides that its last match covers, and the smallest document matched."""
+
+    def __init__(self, doc: np.ndarray, right: np.ndarray, left: np.ndarray, min_words: int):
+        self.doc, self.right, self.left, self.min_words = doc, right, left, min_words
+        # side 0: the last match with any document, side 1: with a smaller one
+        self.spans = np.full((2, 2, len(doc)), -1, np.int64)
+        self.least = np.full(len(doc), np.iinfo(np.int64).max)
+
+    def match(self, i: np.ndarray, j: np.ndarray):
+        """Compare rows with others: (row, other row, words to the left, words to the right) of each match."""
+        r, l = _alike(self.right[i], self.right[j]), _alike(self.left[i], self.left[j])
+        long = r + l >= self.min_words
+        i, j, l, r = i[long], j[long], l[long], r[long]
+        smaller = self.doc[j] < self.doc[i]
+        self.spans[0][:, i] = l, r
+        self.spans[1][:, i[smaller]] = l[smaller], r[smaller]
+        self.least[i] = np.minimum(self.least[i], self.doc[j])
+        return i, j, l, r
+
+    def adds(self, i: np.ndarray, j: np.ndarray, before: int, after: int) -> np.ndarray:
+        """True where a match of these rows would tell more than those found so far."""
+        smaller = (self.doc[j] < self.doc[i]).astype(np.int64)
+        covered = (self.spans[smaller, 0, i] >= before) & (self.spans[smaller, 1, i] >= after)
+        return ~covered | (self.doc[j] < self.least[i])
 
-    Every row is paired with the smallest document that holds the same window,
-    and that document with the largest. Sorted neighbours alone would miss a pair
-    if texts stand between them that share only the words on the right.
+
+def match_sorted(doc: np.ndarray, right: np.ndarray, left: np.ndarray, min_words: int):
+    """Compare sorted suffixes: (row, other row, words to the left, words to the right) of each match.
+
+    Each row is compared with the nearest rows of other documents on both sides.
+    These miss a pair if texts stand between them that share only the words on
+    the right. So, for every window of ``min_words`` words around a row that is
+    not covered yet, it is also compared with the smallest document that holds
+    the same window, and that document with the largest.
     """
     n = len(doc)
+    covers = _Covers(doc, right, left, min_words)
+    new_doc = np.concatenate(([True], doc[1:] != doc[:-1]))
+    starts = np.flatnonzero(new_doc)
+    of = np.cumsum(new_doc) - 1
+    for other in (np.append(starts[1:], n)[of], starts[of] - 1):
+        i = np.flatnonzero((other >= 0) & (other < n))
+        yield covers.match(i, other[i])
+
     mix, by_doc = np.uint64(0x9E3779B97F4A7C15), np.argsort(doc, kind="stable")
     before = [np.zeros(n, np.uint64)]
     for words in left.T:
         before.append((before[-1] + words) * mix)
-    after, pairs = np.zeros(n, np.uint64), []
+    after = np.zeros(n, np.uint64)
     for size, words in enumerate(right.T, 1):
         after = (after ^ words) * mix
         rest = min_words - size
@@ -82,36 +119,17 @@ def window_links(doc: np.ndarray, right: np.ndarray, left: np.ndarray, min_words
             continue
         whole = (words != 0) & (left[:, rest - 1] != 0 if rest else True)
         rows = by_doc[whole[by_doc]]
+        if not len(rows):
+            continue
         window = (after ^ (after >> np.uint64(31)))[rows] + before[rest][rows]
         order = np.argsort(window, kind="stable")
         rows, window = rows[order], window[order]
-        start = np.flatnonzero(np.concatenate(([True], window[1:] != window[:-1]))) if len(rows) else np.empty(0, np.int64)
+        start = np.flatnonzero(np.concatenate(([True], window[1:] != window[:-1])))
         counts = np.diff(np.append(start, len(rows)))
         first, last = rows[np.repeat(start, counts)], rows[np.repeat(start + counts - 1, counts)]
         other = np.where(doc[rows] == doc[first], last, first)
-        apart = doc[rows] != doc[other]
-        pairs.append(rows[apart] * n + other[apart])
-    found = np.unique(np.concatenate([np.empty(0, np.int64), *pairs]))
-    return found // n, found % n
-
-
-def match_sorted(doc: np.ndarray, right: np.ndarray, left: np.ndarray, min_words: int):
-    """Compare sorted suffixes: (row, other row, words to the left, words to the right) of each match.
-
-    Each row is compared with the nearest rows of other documents on both sides,
-    and with one that holds the same window of ``min_words`` words around it.
-    """
-    n = len(doc)
-    new_doc = np.concatenate(([True], doc[1:] != doc[:-1]))
-    starts = np.flatnonzero(new_doc)
-    of = np.cumsum(new_doc) - 1
-    rows = np.arange(n)
-    for i, j in ((rows, starts[of] - 1), (rows, np.append(starts[1:], n)[of]), window_links(doc, right, left, min_words)):
-        inside = (j >= 0) & (j < n)
-        i, j = i[inside], j[inside]
-        r, l = _alike(right[i], right[j]), _alike(left[i], left[j])
-        long = r + l >= min_words
-        yield i[long], j[long], l[long], r[long]
+        new = (doc[rows] != doc[other]) & covers.adds(rows, other, rest, size)
+        yield covers.match(rows[new], other[new])
 
 
 def join_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
