@@ -19,10 +19,10 @@ from strata.sources.tables import read_raw
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that share nothing with any language of the corpus."""
+    """Drop documents without a letter; short or unusual texts stay, though little tells their language."""
     found = identify_language("text", learn_filters(docs))
     judged = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
-    return judged.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") > 0)).select("doc.*")
+    return judged.where(F.col("found.lang") != UNDETERMINED).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -31,3 +31,10 @@ def test_decisions_take_effect(spark):
     last = kept["repeated_passages"]
     assert last[2]["text"] == texts[2] and last[3]["text"] == texts[3][len(passage) + 1 :]
     assert all(r["n_chars"] == len(r["text"]) for r in last.values())
+
+
+def test_texts_too_short_for_a_language_stay(spark):
+    """Made-up texts: one has no n-gram at all, one only n-grams that no language knows."""
+    texts = ["the cat sat on the mat and looked at the dog " * 5, "Re.", "xqzjvwkq", "12 34", None]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2}
