@@ -1,53 +1,102 @@
-"""Licences of files, from notices in them and from licence files above them.
+"""Licences of files, from notices and licence texts in them and from licence files above them.
 
-Every line is compared with reference notices by the cosine of TF-IDF term
-weights. A file without a notice of its own takes over the licence of the
-nearest folder above it that holds a licence file.
+A file can name its licence in an SPDX tag, hold a licence's text or standard
+header, or say it in one line. Texts, headers and lines are compared with
+references by the cosine of TF-IDF term weights. A file without a notice of its
+own takes over the licence of the nearest folder above it that holds a licence
+file.
 """
 
 from __future__ import annotations
 
 import math
+import pkgutil
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Usual notices of common licences, by SPDX identifier.
+from strata.llm.common import stored
+
+# Usual one-line notices and titles of common licences, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
-    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the Mozilla Public License, version 2.0",
+    "AGPL-3.0": ("GNU Affero General Public License", "Licensed under the GNU Affero General Public License, version 3"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("Governed by a BSD-style license", "BSD 3-Clause License"),
+    "CC-BY-4.0": ("Licensed under a Creative Commons Attribution 4.0 International License", "Creative Commons Attribution 4.0 International Public License"),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal", "CC0 1.0 Universal"),
+    "GPL-1.0-or-later": ("GNU General Public License", "Licensed under the GNU General Public License"),
+    "GPL-2.0": ("Licensed under the GNU General Public License, version 2", "GNU General Public License v2.0"),
+    "GPL-3.0": ("Licensed under the GNU General Public License, version 3", "GNU General Public License v3.0"),
+    "ISC": ("ISC License",),
+    "LGPL-2.0-or-later": ("GNU Lesser General Public License", "Licensed under the GNU Lesser General Public License"),
+    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3",),
+    "MIT": ("Released under the MIT License", "MIT License", "The MIT License (MIT)"),
+    "MPL-2.0": ("Subject to the Mozilla Public License, version 2.0", "Mozilla Public License Version 2.0"),
 }
 
+_GNU = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+
+# Standard headers of source files and titles that span lines.
+HEADERS = [
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+]
+
+# Licences whose full text lies in the folder licence_texts.
+FULL_TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0")
+
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 _TERM = "[a-z0-9]+"
+# Every notice and licence text says one of these; a lone "mit" is also a German word.
+_NAMING = r"(?i)(?<![a-z0-9])(?:licen[cs]|public domain|cc0|cc by|redistribution[^a-z0-9]+and|permission[^a-z0-9]+(?:to|is))"
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?: +(?:AND|OR|WITH) +{_ID})*)"
+_OPENING_TERMS = 7
+
 
+def reference_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every standard header and full licence text."""
+    return HEADERS + [(name, pkgutil.get_data("strata.llm", f"licence_texts/{name}.txt").decode()) for name in FULL_TEXTS]
 
-def notice_weights(notices: dict[str, str]) -> tuple[dict[str, dict[str, float]], dict[str, float], float]:
-    """Unit TF-IDF vectors of the notices, the weight of each known term, and that of any other term.
 
-    Terms that no notice has are ordinary words around it and weigh least.
+def notice_weights(notices: list[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[str, float], float]:
+    """Unit TF-IDF vectors of (licence, text) pairs, the weight of each known term, and that of any other term.
+
+    A term weighs more the fewer licences use it, as that tells them apart. How
+    rare it is in the files does not: "mit" is a common German word, so "License"
+    alone would come out as the MIT License. Terms that no notice has are
+    ordinary words around it and weigh least.
     """
-    counts = {name: Counter(re.findall(_TERM, text.lower())) for name, text in notices.items()}
-    found = Counter(term for terms in counts.values() for term in terms)
-    weight = {term: math.log((1 + len(notices)) / (1 + n)) + 1 for term, n in found.items()}
-    vectors = {}
-    for name, terms in counts.items():
+    counts = [Counter(re.findall(_TERM, text.lower())) for _, text in notices]
+    found = Counter(term for term, _ in {(term, name) for (name, _), terms in zip(notices, counts) for term in terms})
+    licences = len({name for name, _ in notices})
+    weight = {term: math.log((1 + licences) / (1 + n)) + 1 for term, n in found.items()}
+    vectors = []
+    for terms in counts:
         norm = math.sqrt(sum((n * weight[t]) ** 2 for t, n in terms.items()))
-        vectors[name] = {t: n * weight[t] / norm for t, n in terms.items()}
+        vectors.append({t: n * weight[t] / norm for t, n in terms.items()})
     return vectors, weight, 1.0
 
 
-def marker_terms(vectors: dict[str, dict[str, float]], weight: dict[str, float], threshold: float) -> list[str]:
+def marker_terms(vectors: list[dict[str, float]], weight: dict[str, float], threshold: float) -> list[str]:
     """Terms of which a line must hold one to reach ``threshold`` with any notice.
 
     By the Cauchy-Schwarz inequality, a line's cosine with a notice is at most
@@ -57,7 +106,7 @@ def marker_terms(vectors: dict[str, dict[str, float]], weight: dict[str, float],
     least likely to hold these.
     """
     markers = set()
-    for terms in vectors.values():
+    for terms in vectors:
         left = 1.0
         for term in sorted(terms, key=lambda t: (-weight[t], -len(t), t)):
             if left < threshold**2:
@@ -67,34 +116,77 @@ def marker_terms(vectors: dict[str, dict[str, float]], weight: dict[str, float],
     return sorted(markers)
 
 
-def find_notices(files: DataFrame, key: str, text: str, notices: dict[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
-    """(key, license, similarity, line) of the best notice in each text that has one.
-
-    All lines of the whole text count. The most similar notice wins, then the
-    first line, then the alphabet. Rows that share a key share one result.
-    """
-    vectors, weight, other = notice_weights(notices)
-    spark = files.sparkSession
+def _find_lines(files: DataFrame, notices: dict[str, tuple[str, ...]], threshold: float) -> DataFrame:
+    """(key, rank, minus, line, license) of each line that is tagged or like a one-line notice."""
+    pairs = [(name, text) for name, texts in notices.items() for text in texts]
+    if odd := [text for _, text in pairs if not re.search(_NAMING, text)]:
+        raise ValueError(f"notices that do not name a licence: {odd}")
+    vectors, weight, other = notice_weights(pairs)
     marker = rf"(?i)(?<![a-z0-9])({'|'.join(marker_terms(vectors, weight, threshold))})(?![a-z0-9])"
     lines = (
-        files.select(F.col(key), F.col(text).alias("text")).where(F.col("text").rlike(marker))
-        .select(key, F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .where(F.col("content").rlike(marker))
+        files.select("key", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .where(F.col("content").rlike(_NAMING))
     )
-    terms = lines.select(key, "copy", "line", F.explode(F.regexp_extract_all(F.lower("content"), F.lit(f"({_TERM})"), F.lit(1))).alias("term"))
-    counted = terms.groupBy(key, "copy", "line", "term").agg(F.count(F.lit(1)).alias("n"))
-    known = F.broadcast(spark.createDataFrame(list(weight.items()), "term string, weight double"))
+    tag = F.regexp_extract("content", _TAG, 1)
+    tagged = lines.where(tag != "").select("key", F.lit(0).alias("rank"), F.lit(-1.0).alias("minus"), "line", tag.alias("license"))
+    terms = lines.where(F.col("content").rlike(marker)).select("key", "copy", "line", F.explode(F.regexp_extract_all(F.lower("content"), F.lit(f"({_TERM})"), F.lit(1))).alias("term"))
+    counted = terms.groupBy("key", "copy", "line", "term").agg(F.count(F.lit(1)).alias("n"))
+    known = F.broadcast(files.sparkSession.createDataFrame(list(weight.items()), "term string, weight double"))
     weighed = counted.join(known, "term", "left").withColumn("value", F.col("n") * F.coalesce("weight", F.lit(other)))
     # one column per notice: the reference notices are a short, fixed list
-    shares = {name: F.create_map(*(F.lit(x) for item in v.items() for x in item)) for name, v in vectors.items()}
-    dots = [F.sum(F.col("value") * F.coalesce(share[F.col("term")], F.lit(0.0))).alias(name) for name, share in shares.items()]
-    scored = weighed.groupBy(key, "copy", "line").agg(F.sum(F.col("value") ** 2).alias("square"), *dots)
-    best = F.array_min(F.array(*(F.struct((-F.col(f"`{n}`") / F.sqrt("square")).alias("minus"), F.lit(n).alias("license")) for n in sorted(vectors))))
-    lined = scored.select(key, F.struct(best["minus"].alias("minus"), "line", best["license"].alias("license")).alias("best"))
-    return (
-        lined.where(-F.col("best.minus") >= threshold).groupBy(key).agg(F.min("best").alias("best"))
-        .select(key, "best.license", (-F.col("best.minus")).alias("similarity"), "best.line")
+    shares = [F.create_map(*(F.lit(x) for item in v.items() for x in item)) for v in vectors]
+    dots = [F.sum(F.col("value") * F.coalesce(share[F.col("term")], F.lit(0.0))).alias(f"dot{i}") for i, share in enumerate(shares)]
+    scored = weighed.groupBy("key", "copy", "line").agg(F.sum(F.col("value") ** 2).alias("square"), *dots)
+    best = F.array_min(F.array(*(F.struct((-F.col(f"dot{i}") / F.sqrt("square")).alias("minus"), F.lit(name).alias("license")) for i, (name, _) in enumerate(pairs))))
+    like = scored.select("key", F.lit(2).alias("rank"), best["minus"].alias("minus"), "line", best["license"].alias("license"))
+    return tagged.union(like.where(-F.col("minus") >= threshold))
+
+
+def _find_texts(files: DataFrame, texts: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """(key, rank, minus, line, license) of each passage that is like a licence text or header.
+
+    A passage starts where a reference text's first words stand, however they
+    are wrapped or commented, and is as long as that text or ends where the next begins.
+    """
+    vectors, weight, other = notice_weights(texts)
+    words = [re.findall(_TERM, text.lower()) for _, text in texts]
+    openings = ["[^a-z0-9]+".join(w[:_OPENING_TERMS]) + "(?![a-z0-9])" for w in words]
+    opening = rf"(?<![a-z0-9])(?:{'|'.join(sorted(set(openings)))})"
+    parts = files.where(F.lower("text").rlike(opening)).select("key", F.xxhash64("text").alias("copy"), F.split(F.lower("text"), f"(?={opening})").alias("parts"))
+    breaks = F.transform("parts", lambda p: F.char_length(p) - F.char_length(F.translate(p, "\n", "")))
+    placed = parts.withColumn("breaks", breaks).select("key", "copy", "breaks", F.posexplode("parts").alias("part", "content"))
+    line = F.aggregate(F.slice("breaks", 1, F.col("part")), F.lit(0), lambda a, b: a + b)
+    found = placed.select("key", "copy", "part", line.alias("line"), "content", F.regexp_extract_all("content", F.lit(f"({_TERM})"), F.lit(1)).alias("terms"))
+    # each passage is cut to the length of every text that opens like it
+    cuts = F.array(*(F.when(F.col("content").rlike(f"^(?:{o})"), F.struct(F.lit(i).alias("of"), F.slice("terms", 1, len(w)).alias("terms"))) for i, (o, w) in enumerate(zip(openings, words))))
+    passages = found.select("key", "copy", "part", "line", F.explode(F.array_compact(cuts)).alias("cut"))
+    counted = passages.select("key", "copy", "part", "line", "cut.of", F.explode("cut.terms").alias("term")).groupBy("key", "copy", "part", "line", "of", "term").agg(F.count(F.lit(1)).alias("n"))
+    spark = files.sparkSession
+    known = F.broadcast(spark.createDataFrame(list(weight.items()), "term string, weight double"))
+    shares = F.broadcast(spark.createDataFrame([(i, t, x) for i, v in enumerate(vectors) for t, x in v.items()], "of int, term string, share double"))
+    value = F.col("n") * F.coalesce("weight", F.lit(other))
+    scored = (
+        counted.join(known, "term", "left").join(shares, ["of", "term"], "left").groupBy("key", "copy", "part", "line", "of")
+        .agg((-F.sum(value * F.coalesce("share", F.lit(0.0))) / F.sqrt(F.sum(value**2))).alias("minus"))
     )
+    names = F.array(*(F.lit(name) for name, _ in texts))
+    return scored.where(-F.col("minus") >= threshold).select("key", F.lit(1).alias("rank"), "minus", "line", names[F.col("of")].alias("license"))
+
+
+def find_notices(files: DataFrame, key: str, text: str, notices: dict[str, tuple[str, ...]] = NOTICES, threshold: float = 0.8) -> DataFrame:
+    """(key, license, similarity, line) of the best notice in each text that has one.
+
+    The whole text counts. An SPDX tag wins, with its expression as it stands,
+    then a licence text or header, then a line like one of ``notices``. Among
+    equals the most similar wins, then the first line, then the alphabet. Rows
+    that share a key share one result.
+    """
+    # stored, so that only one search reads all texts
+    rows = stored(files.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(_NAMING)), "licence-words")
+    found = _find_lines(rows, notices, threshold).union(_find_texts(rows, reference_texts(), threshold))
+    # rounded, so that the order of a sum does not decide between equal notices
+    best = F.min(F.struct("rank", F.round("minus", 9).alias("minus"), "line", "license")).alias("best")
+    return found.groupBy("key").agg(best).select(F.col("key").alias(key), "best.license", (-F.col("best.minus")).alias("similarity"), "best.line")
 
 
 def _folder(path: Column) -> Column:
@@ -102,7 +194,7 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(path, "(^|/)[^/]*$", "")
 
 
-def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", notices: dict[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", notices: dict[str, tuple[str, ...]] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """(path, license, similarity, source) for every file.
 
     ``source`` is the file whose notice holds: the file itself, or the licence

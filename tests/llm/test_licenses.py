@@ -1,6 +1,8 @@
 """Licence notices and inheritance on made-up files."""
 
-from strata.llm.licenses import find_notices, scan_licenses
+import textwrap
+
+from strata.llm.licenses import HEADERS, NOTICES, find_notices, reference_texts, scan_licenses
 
 
 def test_notices_and_nearest_folder(spark):
@@ -39,3 +41,23 @@ def test_similarity_is_the_cosine(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_texts_headers_titles_and_tags(spark):
+    """Licence texts as they stand in files, wrapped and commented, after made-up words."""
+    comment = lambda text, width: "\n".join(["int before;", *(f" * {line}" for line in textwrap.wrap(text, width)), "int main() {}"])
+    cases = [(name, "Copyright (c) 2020 Some One\n\n" + text) for name, text in reference_texts()]
+    cases += [(name, comment(text, 50)) for name, text in HEADERS]
+    cases += [(name, text.upper()) for name, texts in NOTICES.items() for text in texts]
+    cases += [("MIT", "# SPDX-License-Identifier: MIT"), ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"), ("MIT OR Zlib", "// SPDX-License-Identifier: MIT OR Zlib")]
+    cases += [(None, "mit"), (None, "License"), (None, "Ein Text mit\nLicense"), (None, "Permission is hereby granted, free of charge, to any person who asks for cake")]
+    files = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "k int, text string")
+    got = {r["k"]: r for r in find_notices(files, "k", "text").collect()}
+    assert [(got[i]["license"] if i in got else None, text[:60]) for i, (_, text) in enumerate(cases)] == [(name, text[:60]) for name, text in cases]
+    assert got[len(reference_texts())]["line"] == 1
+
+
+def test_full_text_is_inherited(spark):
+    text = dict(reference_texts())["MIT"]
+    files = spark.createDataFrame([("a/LICENSE", "Copyright Some One\n\n" + text), ("a/b/x.c", "int x;")], "path string, text string")
+    assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {"a/LICENSE": "MIT", "a/b/x.c": "MIT"}
