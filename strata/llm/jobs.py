@@ -21,8 +21,10 @@ from strata.llm.passages import repeated_passages
 from strata.llm.sharding import assign_shards
 from strata.llm.similar_vectors import near_duplicate_vectors
 from strata.llm.simhash import near_duplicates
+from strata.llm.token_counts import count_tokens
 from strata.llm.tokens import decode_ids, encode_texts
 from strata.llm.urls import judge_urls
+from strata.llm.whitening import whiten
 from strata.sources.tables import read_raw
 
 URL_RULES = [
@@ -96,3 +98,14 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.98 or more."""
     return near_duplicate_vectors(read_raw(spark, source_dir, "embeddings"), threshold=0.98)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 8 leading components, whitened."""
+    return whiten(read_raw(spark, source_dir, "embeddings"), components=8, scale=1024, offset=100_000)
+
+
+def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more than ``limit`` tokens."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(read_raw(spark, source_dir, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > limit)
