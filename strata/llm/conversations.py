@@ -296,9 +296,9 @@ def repair_conversations(rows: DataFrame, conversation: str = "conv_id", turn: s
 
     texts = own.groupBy("row").agg(F.first("role").alias("own_role"), F.first("text").alias("text"))
     places = edited.select("conv", "segment", F.explode("edits").alias("e")).select("conv", F.struct("segment", "e.at").alias("place"), "e.edit", "e.role", "e.row")
-    repaired = places.join(texts, "row", "left").select(
-        F.col("conv").alias(conversation), "place", "edit", F.coalesce("role", "own_role").alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    said = places.join(texts, "row").select("conv", "place", "edit", F.coalesce("role", "own_role").alias("role"), "text")
+    inserted = places.where("row is null").select("conv", "place", "edit", "role", F.lit("").alias("text"))
+    repaired = said.union(inserted).withColumnRenamed("conv", conversation)
     return Repaired(reports, repaired)
 
 

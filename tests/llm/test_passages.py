@@ -44,12 +44,11 @@ def _words(spans):
 def test_passages_match_window_search(spark):
     texts = _documents()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS id", "2 AS at", "3 AS words")
-    for rows_per_task in (100_000, 20):
-        got = {r["doc_id"]: r for r in repeated_passages(docs, rows_per_task=rows_per_task).collect()}
+    for rows_per_task, rows_per_group in ((100_000, 20_000), (20, 20_000), (100, 10), (100, 0)):
+        got = {r["doc_id"]: r for r in repeated_passages(docs, rows_per_task=rows_per_task, rows_per_group=rows_per_group).collect()}
         every, later = _covered(texts)
         assert {i: _words(r["passages"]) for i, r in got.items()} == dict(every)
-        if rows_per_task > len(texts):
-            assert {i: _words(r["spare"]) for i, r in got.items() if r["spare"]} == dict(later)
+        assert {i: _words(r["spare"]) for i, r in got.items() if r["spare"]} == dict(later)
 
 
 def test_repeats_are_cut_and_the_first_copy_stays(spark):
@@ -65,6 +64,15 @@ def test_repeats_are_cut_and_the_first_copy_stays(spark):
             assert got[i].split() == [w for n, w in enumerate(text.split()) if n not in later[i]]
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    texts = _documents()
+    passage = texts[1]  # also in the texts 0 and 2
+    rows = [(0, texts[0]), (7, texts[2]), (7, texts[2]), (8, passage), (8, "another text under the same id"), (None, passage)]
+    got = sorted(((r["doc_id"], r["text"]) for r in drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert [t for i, t in got if i in (0, 8, None)] == [t for i, t in sorted(rows, key=str) if i != 7]
+    assert [len(t.split()) for i, t in got if i == 7] == [10, 10]
+
+
 def test_remove_words():
     assert remove_words(" a b\n c  d", [(1, 3)]) == " a d"
     assert remove_words("a b", [(0, 2)]) == ""
@@ -75,14 +83,16 @@ def test_empty_table(spark):
 
 
 def test_passages_around_a_common_phrase(spark):
-    """A phrase that stands in every document must not hide the longer passages around it."""
+    """A phrase that stands in every document must not hide the longer passages around it, in however many tasks."""
     draw = random.Random(8)
     text = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
-    phrase, ends = text(30), [text(12) for _ in range(5)]
-    starts = [text(12) for _ in range(12)]
-    docs = [text(9) + starts[draw.randrange(12)] + phrase + ends[draw.randrange(5)] + text(9) for _ in range(60)]
+    phrase, ends = text(30), [text(12) for _ in range(12)]
+    starts = [text(12) for _ in range(40)]
+    docs = [text(9) + starts[draw.randrange(40)] + phrase + ends[draw.randrange(12)] + text(9) for _ in range(600)]
     texts = [" ".join(d) for d in docs]
-    got = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     every, later = _covered(texts)
-    assert {r["doc_id"]: _words(r["passages"]) for r in got} == dict(every)
-    assert {r["doc_id"]: _words(r["spare"]) for r in got if r["spare"]} == dict(later)
+    for rows_per_task, rows_per_group in ((20, 20_000), (50, 100), (100_000, 20_000)):
+        got = repeated_passages(rows, rows_per_task=rows_per_task, rows_per_group=rows_per_group).collect()
+        assert {r["doc_id"]: _words(r["passages"]) for r in got} == dict(every)
+        assert {r["doc_id"]: _words(r["spare"]) for r in got if r["spare"]} == dict(later)

@@ -38,3 +38,14 @@ def test_texts_too_short_for_a_language_stay(spark):
     texts = ["the cat sat on the mat and looked at the dog " * 5, "Re.", "xqzjvwkq", "12 34", None]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2}
+
+
+def test_documents_without_id_or_length(spark):
+    """Made-up documents: one copy of each text stays, whether or not its rows have ids of their own."""
+    draw = random.Random(3)
+    first, second, third = (" ".join("".join(draw.choices("etaoinsh", k=5)) for _ in range(80)) for _ in range(3))
+    rows = [(None, first), (4, second), (None, second), (5, third), (5, third), (None, "words of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, "")
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted({(None, first), (4, second), (5, third), rows[-1]}, key=str)
