@@ -26,15 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Rows are numbered first, so of rows that share an id one stays too. A
+    document without an id stays if no other one of its group has an id.
+    """
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    found = near_duplicates(numbered.select(place.alias("place"), F.col("doc.text").alias("text")), "place", shingle_words=3, max_bits=2)
+    return numbered.join(found.where("place = component_id").select("place.row"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; drop documents left without text."""
-    cut = drop_repeats(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text <> ''")
+    cut = drop_repeats(docs).where("text <> ''")
+    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
