@@ -79,6 +79,12 @@ def _context(words: np.ndarray, at: np.ndarray, size: int, step: int) -> np.ndar
     return np.where(inside, words[np.clip(index, 0, len(words) - 1)], 0).astype(">u4")
 
 
+def _context_rows(column: pa.ChunkedArray, size: int) -> np.ndarray:
+    """Contexts of ``size`` words as the rows of a matrix."""
+    cells = column.combine_chunks().cast(pa.binary(4 * size))
+    return np.frombuffer(cells.buffers()[1], ">u4")[cells.offset * size :][: len(cells) * size].reshape(-1, size)
+
+
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many leading words each row of ``a`` shares with that of ``b``."""
     differs = (a != b) | (a == 0)
@@ -138,7 +144,7 @@ def merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def repeated_passages(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = 50, rows_per_task: int = 100_000, rows_per_group: int = 20_000
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = 50, rows_per_task: int = 50_000, rows_per_group: int = 20_000
 ) -> DataFrame:
     """(id, passages, spare) of every document that shares a passage with another one.
 
@@ -205,7 +211,7 @@ def repeated_passages(
         if table is None or not table.num_rows:
             return
         doc, at, low, high = (table[c].to_numpy() for c in ("id", "at", "low", "high"))
-        right, left = (np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(len(doc), -1) for c in ("right", "left"))
+        right, left = _context_rows(table["right"], min_words), _context_rows(table["left"], min_words - GROUP_WORDS)
         for earlier, (before, after) in enumerate(match_sorted(doc, right, left, low, high, min_words)):
             found = after > 0
             yield pa.RecordBatch.from_pydict(
@@ -216,7 +222,8 @@ def repeated_passages(
     spans = sorted_suffixes.mapInArrow(compare, "id long, earlier boolean, start int, end int")
 
     windows = contexts.where("right is null").select("id", "words", (F.col("at") + F.col("low") - min_words).alias("first"), F.posexplode("windows").alias("k", "window"))
-    held = windows.groupBy("words", "window").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b")
+    # stored for the same reason as the common word groups
+    held = stored(windows.groupBy("words", "window").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b"), "common-windows")
     start = F.col("first") + F.col("k")
     common_spans = windows.join(held, ["words", "window"]).select(
         "id", F.explode(F.when(F.col("a") < F.col("id"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("earlier"), start.alias("start"), (start + min_words).alias("end")
