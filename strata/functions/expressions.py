@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Prices are summed exactly in this decimal type, then turned into double, so a
 # revenue figure does not depend on partitioning or summation order.
-PRICE_DECIMAL = "decimal(18,4)"
+PRICE_DECIMAL = "decimal(27,10)"
 
 # \z is the very end; $ would also match before a final line break.
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"

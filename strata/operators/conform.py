@@ -43,6 +43,9 @@ SALES_SCHEMA = (
 )
 SALES_COLUMNS = tuple(name for name, _ in SALES_SCHEMA)
 
+# Silver Product columns that are not text.
+PRODUCT_TYPES = {"ProductKey": "bigint", "ProductCost": "double", "ProductPrice": "double"}
+
 
 def conform_columns(df: DataFrame, mapping) -> DataFrame:
     """Select and rename columns; ``mapping`` is a sequence of (output, input)."""
@@ -52,7 +55,7 @@ def conform_columns(df: DataFrame, mapping) -> DataFrame:
 def join_product_subcategory(product: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Left join; null or unknown subcategory keys keep the product with null names."""
     p, s = product.alias("p"), subcategories.alias("s")
-    return p.join(s, F.col("p.ProductSubcategoryKey") == F.col("s.ProductSubcategoryKey"), "left")
+    return p.join(s, F.col("p.ProductSubcategoryKey").try_cast("int") == F.col("s.ProductSubcategoryKey"), "left")
 
 
 def join_product_category(with_subcategory: DataFrame, categories: DataFrame) -> DataFrame:
@@ -65,18 +68,21 @@ def silver_product(product: DataFrame, subcategories: DataFrame, categories: Dat
     """Conformed catalog: one row per distinct conformed row (no key is unique).
 
     The subcategory and category lists are small fixed tables, so Spark's
-    size-checked broadcast keeps the catalog unshuffled until the dedup.
+    size-checked broadcast keeps the catalog unshuffled until the dedup. Keys
+    and prices that a file delivers as text are converted; bad text becomes null.
     """
     joined = join_product_category(join_product_subcategory(product, subcategories), categories)
-    return conform_columns(joined, PRODUCT_CONFORMED).dropDuplicates()
+    conformed = conform_columns(joined, PRODUCT_CONFORMED)
+    return conformed.withColumns({c: F.col(c).try_cast(t) for c, t in PRODUCT_TYPES.items()}).dropDuplicates()
 
 
 def union_shards(shards, text_columns=("OrderQuantity",)) -> DataFrame:
     """Bag union matching columns by name, in the first shard's column order.
 
-    ``text_columns`` are turned into text first, so files that hold one column
-    as numbers and another as text union as text. A shard lacking a column of
-    the first shard raises ValueError before anything runs.
+    ``text_columns`` are turned into text first, and so is every column that
+    only some shards hold as text, so values are compared as they were
+    delivered. A shard lacking a column of the first shard raises ValueError
+    before anything runs.
     """
     shards = list(shards)
     if not shards:
@@ -86,6 +92,8 @@ def union_shards(shards, text_columns=("OrderQuantity",)) -> DataFrame:
     missing = [(i, cols) for i, cols in missing if cols]
     if missing:
         raise ValueError(f"shards lack columns: {missing}")
+    types = {c: {s.schema[c].dataType.simpleString() for s in shards} for c in first}
+    text_columns = {*text_columns, *(c for c, found in types.items() if "string" in found and len(found) > 1)}
 
     def aligned(df: DataFrame) -> DataFrame:
         return df.withColumns({c: quantity_text(c) for c in text_columns if c in df.columns})
@@ -112,14 +120,14 @@ def evolve_union(shards, text_columns=("OrderQuantity",)) -> DataFrame:
 
 
 def convert_sales(raw_sales: DataFrame) -> DataFrame:
-    """Give deduplicated raw sales rows their silver types."""
+    """Give deduplicated raw sales rows their silver types; text that is no such value becomes null."""
     types = dict(SALES_SCHEMA)
     cols = []
     for name in raw_sales.columns:
         if name == "OrderQuantity":
             cols.append(parse_quantity(name).alias(name))
         elif name in types:
-            cols.append(F.col(name).cast(types[name]).alias(name))
+            cols.append(F.col(name).try_cast(types[name]).alias(name))
         else:
             cols.append(F.col(name))
     return raw_sales.select(*cols)

@@ -5,7 +5,8 @@
 * gold: the four marts.
 
 Each layer is published in a primary format and mirrored in others, under
-``<root>/<layer>/<format>/<table>``. The daily run adds audit, quality and
+``<root>/<layer>/<format>/<version>/<table>``. Readers get the versions of the
+latest release (see ``sinks.releases``). The daily run adds audit, quality and
 lineage rows stamped with one run time. Those operations tables are partitioned
 by run and layer and written with dynamic partition overwrite, so a restarted
 run replaces the rows of its stopped attempt instead of adding to them.
@@ -28,6 +29,7 @@ from strata.operators.marts import (
     territory_performance_from,
 )
 from strata.operators.quality import quality_row
+from strata.sinks.releases import new_version, release_tables, released_tables, restore_release
 from strata.sinks.writers import append_batch, overwrite_path, publish_layer, read_batch, read_batch_history, table_path
 from strata.sources.csv import csv_dir_ingest
 from strata.sources.tables import RAW_TABLES, SALES_YEARS, sales_table
@@ -103,35 +105,69 @@ def build_gold(silver: dict[str, DataFrame], fine_rollup: DataFrame | None = Non
 
 
 class Warehouse:
-    """Where the layers live and in which formats."""
+    """Where the layers live and in which formats.
 
-    def __init__(self, root: str, primary: str = "parquet", mirrors=("orc",)):
+    Tables are read as of the latest release; ``opened`` gives a view that stays
+    on one release while others are made.
+    """
+
+    def __init__(self, root: str, primary: str = "parquet", mirrors=("orc",), released: dict | None = None):
         self.root = root.rstrip("/")
         self.primary = primary
         self.mirrors = tuple(mirrors)
+        self._released = released
+
+    def released(self, spark: SparkSession) -> dict[tuple[str, str], tuple[str, str]]:
+        """(release id, version) of every table that readers get."""
+        return released_tables(spark, self.root) if self._released is None else self._released
 
-    def path(self, layer: str, name: str, fmt: str | None = None) -> str:
-        return table_path(self.root, layer, fmt or self.primary, name)
+    def opened(self, spark: SparkSession) -> Warehouse:
+        """This warehouse as it is now, for reading several tables that belong together."""
+        return Warehouse(self.root, self.primary, self.mirrors, self.released(spark))
+
+    def path(self, spark: SparkSession, layer: str, name: str, fmt: str | None = None) -> str:
+        _, version = self.released(spark).get((layer, name), (None, None))
+        return table_path(self.root, layer, fmt or self.primary, name, version)
 
     def read(self, spark: SparkSession, layer: str, name: str, fmt: str | None = None) -> DataFrame:
-        return spark.read.format(fmt or self.primary).load(self.path(layer, name, fmt))
+        return spark.read.format(fmt or self.primary).load(self.path(spark, layer, name, fmt))
 
     def read_layer(self, spark: SparkSession, layer: str, names) -> dict[str, DataFrame]:
-        return {n: self.read(spark, layer, n) for n in names}
-
-    def publish(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return publish_layer(tables, self.root, layer, self.primary, self.mirrors)
+        opened = self.opened(spark)
+        return {n: opened.read(spark, layer, n) for n in names}
+
+    def write(self, layer: str, tables: dict[str, DataFrame], version: str, on_written=None) -> dict[str, DataFrame]:
+        """Write tables in all formats as a version that readers do not see yet."""
+        return publish_layer(tables, self.root, layer, self.primary, self.mirrors, version=version, on_written=on_written)
+
+    def publish(self, layer: str, tables: dict[str, DataFrame], on_written=None) -> dict[str, DataFrame]:
+        """Write tables in all formats, then release them together. If a write fails, readers keep every earlier table."""
+        version = new_version()
+        written = self.write(layer, tables, version, on_written)
+        if written:
+            release_tables(next(iter(written.values())).sparkSession, self.root, {(layer, n): version for n in written}, version)
+        return written
+
+    def restore(self, spark: SparkSession, release_id: str) -> None:
+        """Return all tables to an earlier release; the SQL names of silver and gold tables follow."""
+        restore_release(spark, self.root, release_id)
+        self.name_released(spark)
 
     def name_tables(self, spark: SparkSession, layer: str, names) -> None:
         """Let SQL query stored tables as ``<layer>_<table>``, such as ``gold_product_performance``.
 
-        The catalog entries point at the primary copies; naming a table again
-        points its entry at this warehouse and takes over the stored schema.
+        The entries are views of the primary copies. Naming a table again moves
+        its entry to the released version in one step.
         """
+        opened = self.opened(spark)
         for name in names:
-            entry = f"`{layer}_{name}`"
-            spark.sql(f"DROP TABLE IF EXISTS {entry}")
-            spark.catalog.createTable(entry, path=self.path(layer, name), source=self.primary)
+            spark.sql(f"CREATE OR REPLACE VIEW `{layer}_{name}` AS SELECT * FROM {self.primary}.`{opened.path(spark, layer, name)}`")
+
+    def name_released(self, spark: SparkSession) -> None:
+        """Name all silver and gold tables of the latest release for SQL."""
+        opened = self.opened(spark)
+        for layer in ("silver", "gold"):
+            opened.name_tables(spark, layer, [name for of, name in opened.released(spark) if of == layer])
 
     def operations_path(self, name: str) -> str:
         return f"{self.root}/operations/{name}"
@@ -168,30 +204,19 @@ def run_silver(spark: SparkSession, wh: Warehouse, years=SALES_YEARS, bronze: di
     return wh.publish("silver", build_silver(bronze, years))
 
 
-def run_gold(spark: SparkSession, wh: Warehouse, staging: str, silver: dict | None = None, on_mart_staged=None) -> dict[str, DataFrame]:
-    """The four marts, computed into ``staging`` first and published only when all succeed.
+def run_gold(spark: SparkSession, wh: Warehouse, staging: str, silver: dict | None = None, on_mart_staged=None, version: str | None = None) -> dict[str, DataFrame]:
+    """The four marts, released together once all are written in every format.
 
-    A failure while computing leaves the previously published marts as they
-    were. The three sales marts share one pre-aggregated pass over Sales,
-    written once to the staging folder; the marts are then staged side by side.
+    A failure before that leaves the previous marts readable. The three sales
+    marts share one pre-aggregated pass over Sales, written once under
+    ``staging``. With a ``version`` the marts are written but not released.
     """
     if silver is None:
         silver = wh.read_layer(spark, "silver", ("Sales", "Product", "Territory", "Returns"))
     fine_path = f"{staging}/sales_rollup"
     overwrite_path(fine_sales_rollup(silver["Sales"]), fine_path, "parquet")
-    fine = spark.read.parquet(fine_path)
-    from strata.sinks.writers import in_parallel
-
-    def stage(item):
-        name, df = item
-        path = f"{staging}/{name}"
-        overwrite_path(df, path, "parquet")
-        if on_mart_staged is not None:
-            on_mart_staged(name)
-        return name, spark.read.parquet(path)
-
-    staged = dict(in_parallel(stage, build_gold(silver, fine).items()))
-    return wh.publish("gold", staged)
+    marts = build_gold(silver, spark.read.parquet(fine_path))
+    return wh.publish("gold", marts, on_mart_staged) if version is None else wh.write("gold", marts, version, on_mart_staged)
 
 
 # ---- operations tables ------------------------------------------------------
@@ -276,16 +301,17 @@ def _layer_done(spark: SparkSession, wh: Warehouse, run_key: str, layer: str) ->
         return False
 
 
-def _mark_done(spark: SparkSession, wh: Warehouse, run_key: str, layer: str, names) -> None:
-    """Record a completed layer of a run with the names of its tables."""
-    rows = [(run_key, layer, n) for n in names]
-    spark.createDataFrame(rows, "run string, layer string, table_name string").write.mode("overwrite").parquet(
+def _mark_done(spark: SparkSession, wh: Warehouse, run_key: str, layer: str, names, version: str) -> None:
+    """Record a completed layer of a run with its tables and their version."""
+    rows = [(run_key, layer, n, version) for n in names]
+    spark.createDataFrame(rows, "run string, layer string, table_name string, version string").coalesce(1).write.mode("overwrite").parquet(
         wh.marker_path(run_key, layer)
     )
 
 
-def _done_tables(spark: SparkSession, wh: Warehouse, run_key: str, layer: str) -> list[str]:
-    return [r["table_name"] for r in spark.read.parquet(wh.marker_path(run_key, layer)).collect()]
+def _done_tables(spark: SparkSession, wh: Warehouse, run_key: str, layer: str) -> dict[tuple[str, str], str]:
+    """The versions of a completed layer's tables."""
+    return {(layer, r["table_name"]): r["version"] for r in spark.read.parquet(wh.marker_path(run_key, layer)).collect()}
 
 
 class LayerFailed(RuntimeError):
@@ -322,81 +348,70 @@ def daily_run(
     on_mart_staged=None,
     duplicate_limit: int = 0,
     null_limit: int = 0,
+    release_id: str | None = None,
 ) -> DataFrame:
     """Bronze, silver and gold in order, then audit, quality and lineage rows.
 
     ``bronze_source`` is a function of the session returning the raw tables
-    (``csv_landing`` or ``stored_tables``). With ``resume`` a layer already
-    completed for this ``run_ts`` is read back instead of rebuilt, so a
-    restarted run continues where it stopped and its final tables equal an
-    uninterrupted run's. ``layers`` limits which layers this call runs. A
-    failing layer gets FAILED audit rows (a bronze source that fails before
-    naming its tables gets one row named '*'), later layers do not run, gold
-    keeps its previous content, and LayerFailed is raised. A table passes the quality
+    (``csv_landing`` or ``stored_tables``). All tables of a run are released
+    together at its end, under ``release_id`` (the run's time if not given), so
+    readers keep the earlier warehouse until then, and altogether if the run
+    fails. With ``resume`` a layer already completed for this ``run_ts`` is read
+    back instead of rebuilt, so a restarted run continues where it stopped and
+    its final tables equal an uninterrupted run's. ``layers`` limits which layers
+    this call runs. A failing layer gets a FAILED audit row for each of its
+    tables (one row named '*' if the bronze source fails before naming them),
+    later layers do not run, and LayerFailed is raised. A table passes the quality
     check when it has rows and at most ``duplicate_limit`` repeated rows and
     ``null_limit`` null cells. SQL can query the silver and gold tables as
     ``silver_<table>`` and ``gold_<table>`` afterwards. Returns (layer, table_name, row_count) of the
     tables of this run.
     """
-    key = _run_key(run_ts)
+    key, version = _run_key(run_ts), new_version()
     written: dict[str, dict[str, DataFrame]] = {}
     counts: dict[str, dict[str, int]] = {}
+    versions: dict[tuple[str, str], str] = {}
 
-    def done(layer):
-        return resume and _layer_done(spark, wh, key, layer)
+    def fail(layer, names, exc):
+        record_failure(spark, wh, layer, names, run_ts)
+        raise LayerFailed(f"{layer} failed: {exc}") from exc
 
-    # bronze
-    if done("bronze"):
-        written["bronze"] = wh.read_layer(spark, "bronze", _done_tables(spark, wh, key, "bronze"))
-    elif "bronze" in layers:
+    def load_bronze():
         try:
-            written["bronze"] = wh.publish("bronze", bronze_source(spark))
+            tables = bronze_source(spark)
         except Exception as exc:
-            record_failure(spark, wh, "bronze", ["*"], run_ts)
-            raise LayerFailed(f"bronze failed: {exc}") from exc
-        counts["bronze"] = record_layer(spark, wh, "bronze", written["bronze"], run_ts, duplicate_limit, null_limit)
-        _mark_done(spark, wh, key, "bronze", list(written["bronze"]))
-    else:
-        return _summary(spark, written, counts)
-
-    # silver
-    if done("silver"):
-        written["silver"] = wh.read_layer(spark, "silver", _done_tables(spark, wh, key, "silver"))
-    elif "silver" in layers:
-        bronze = written["bronze"]
+            fail("bronze", ["*"], exc)
+        return tables, lambda: wh.write("bronze", tables, version)
+
+    def load_silver():
         try:
-            built = build_silver(bronze, years)
+            tables = build_silver(written["bronze"], years)
         except KeyError as exc:
-            present = {}
-            failed = [t for t, srcs in silver_inputs(years).items() if any(s not in bronze for s in srcs)]
-            record_failure(spark, wh, "silver", failed, run_ts, present)
-            raise LayerFailed(f"silver failed: {exc}") from exc
-        try:
-            written["silver"] = wh.publish("silver", built)
-        except Exception as exc:
-            record_failure(spark, wh, "silver", list(built), run_ts)
-            raise LayerFailed(f"silver failed: {exc}") from exc
-        wh.name_tables(spark, "silver", written["silver"])
-        counts["silver"] = record_layer(spark, wh, "silver", written["silver"], run_ts, duplicate_limit, null_limit)
-        _mark_done(spark, wh, key, "silver", list(written["silver"]))
-    else:
-        return _summary(spark, written, counts)
-
-    # gold
-    if done("gold"):
-        written["gold"] = wh.read_layer(spark, "gold", _done_tables(spark, wh, key, "gold"))
-    elif "gold" in layers:
+            fail("silver", [t for t, sources in silver_inputs(years).items() if any(s not in written["bronze"] for s in sources)], exc)
+        return tables, lambda: wh.write("silver", tables, version)
+
+    def load_gold():
+        return GOLD_INPUTS, lambda: run_gold(spark, wh, f"{wh.root}/_staging/run={key}", written["silver"], on_mart_staged, version)
+
+    for layer, load in (("bronze", load_bronze), ("silver", load_silver), ("gold", load_gold)):
+        if resume and _layer_done(spark, wh, key, layer):
+            done = _done_tables(spark, wh, key, layer)
+            versions |= done
+            written[layer] = {n: spark.read.format(wh.primary).load(table_path(wh.root, layer, wh.primary, n, v)) for (_, n), v in done.items()}
+            continue
+        if layer not in layers:
+            return _summary(spark, written, counts)
+        names, write = load()
         try:
-            written["gold"] = run_gold(
-                spark, wh, f"{wh.root}/_staging/run={key}", written["silver"], on_mart_staged=on_mart_staged
-            )
+            written[layer] = write()
         except Exception as exc:
-            record_failure(spark, wh, "gold", list(GOLD_INPUTS), run_ts)
-            raise LayerFailed(f"gold failed: {exc}") from exc
-        wh.name_tables(spark, "gold", written["gold"])
-        counts["gold"] = record_layer(spark, wh, "gold", written["gold"], run_ts, duplicate_limit, null_limit)
-        record_lineage(spark, wh, run_ts, years)
-        _mark_done(spark, wh, key, "gold", list(written["gold"]))
+            fail(layer, list(names), exc)
+        counts[layer] = record_layer(spark, wh, layer, written[layer], run_ts, duplicate_limit, null_limit)
+        _mark_done(spark, wh, key, layer, list(written[layer]), version)
+        versions |= {(layer, n): version for n in written[layer]}
+    record_lineage(spark, wh, run_ts, years)
+    release_tables(spark, wh.root, versions, release_id or key)
+    wh.name_released(spark)
     return _summary(spark, written, counts)
 
 

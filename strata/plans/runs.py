@@ -68,6 +68,7 @@ def layer_mirror_publish(spark: SparkSession, source_dir: str, root: str | None
     """Write every raw table in the primary and mirror formats; report each copy read back."""
     wh = _warehouse(spark, "mirror", root, primary, mirrors)
     wh.publish("bronze", read_raw_tables(spark, source_dir))
+    wh = wh.opened(spark)
     rows = []
     for name in RAW_TABLES:
         schema = wh.read(spark, "bronze", name).schema
@@ -76,7 +77,7 @@ def layer_mirror_publish(spark: SparkSession, source_dir: str, root: str | None
             if fmt in TEXT_FORMATS:
                 # Text formats do not store types; read them with the primary's schema.
                 reader = reader.schema(schema)
-            copy = reader.load(wh.path("bronze", name, fmt))
+            copy = reader.load(wh.path(spark, "bronze", name, fmt))
             rows.append(copy.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),
                 F.lit(fmt).alias("format"),

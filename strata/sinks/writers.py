@@ -11,8 +11,10 @@ path that the plan reads, so a table is always rewritten from its sources.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def table_path(root: str, layer: str, fmt: str, name: str) -> str:
-    """Where a path table lives: ``<root>/<layer>/<format>/<name>``."""
-    return f"{root.rstrip('/')}/{layer}/{fmt}/{name}"
+def table_path(root: str, layer: str, fmt: str, name: str, version: str | None = None) -> str:
+    """Where a path table lives: ``<root>/<layer>/<format>/[<version>/]<name>``."""
+    return "/".join(filter(None, (root.rstrip("/"), layer, fmt, version, name)))
 
 
 def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
@@ -105,22 +107,28 @@ def publish_layer(
     primary: str = "parquet",
     mirrors=("orc",),
     max_parallel: int = 8,
+    version: str | None = None,
+    on_written=None,
 ) -> dict[str, DataFrame]:
     """Write each table in the primary format, then mirror the written copy.
 
     Mirrors are written from the primary copy, not by recomputing the plan, so
     each table's work runs once and every copy holds the same rows. Tables are
-    written side by side (``max_parallel`` at a time). Returns the primary
-    copies read back.
+    written side by side (``max_parallel`` at a time). With a ``version`` the
+    copies go into folders of their own and replace nothing. ``on_written`` is
+    called with the name of each finished table. Returns the primary copies
+    read back.
     """
 
     def publish_one(item):
         name, df = item
-        primary_path = table_path(root, layer, primary, name)
+        primary_path = table_path(root, layer, primary, name, version)
         overwrite_path(df, primary_path, primary)
         written = df.sparkSession.read.format(primary).load(primary_path)
         for fmt in mirrors:
-            overwrite_path(written, table_path(root, layer, fmt, name), fmt)
+            overwrite_path(written, table_path(root, layer, fmt, name, version), fmt)
+        if on_written is not None:
+            on_written(name)
         return name, written
 
     return dict(in_parallel(publish_one, tables.items(), max_parallel))
@@ -145,8 +153,41 @@ def read_batch(spark: SparkSession, path: str, batch_id: str, fmt: str = "parque
     return spark.read.format(fmt).load(batch_folder(path, batch_id))
 
 
+def common_type(types: list[T.DataType]) -> T.DataType:
+    """A type that holds the values of all: the widest number, or text where kinds differ."""
+    whole = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+    if len(set(types)) == 1:
+        return types[0]
+    if all(t in whole for t in types):
+        return max(types, key=whole.index)
+    return T.DoubleType() if all(isinstance(t, T.NumericType) for t in types) else T.StringType()
+
+
 def read_batch_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A history table with ``batch_id`` as the text it was written with (``001`` stays ``001``)."""
-    found = spark.read.format(fmt).load(path).schema
-    fields = [T.StructField("batch_id", T.StringType()) if f.name == "batch_id" else f for f in found]
-    return spark.read.format(fmt).schema(T.StructType(fields)).load(path)
+    """All batches of a history table as one table, with ``batch_id`` as the text it was written with.
+
+    It has every column that any batch delivered, in first-seen order by batch
+    id, null in batches without it. A column that changed its type gets the
+    common type of all. Batches are read with the columns they were written
+    with, those of equal columns in one scan; nothing stored is rewritten.
+    """
+    stored = {unquote(file).rsplit("/", 1)[0] for file in spark.read.format(fmt).load(path).inputFiles()}
+    folders = {unquote(folder.rsplit("/batch_id=", 1)[1]): folder for folder in stored}
+    if not folders:
+        return spark.read.format(fmt).load(path)
+    schemas = dict(zip(sorted(folders), in_parallel(lambda b: spark.read.format(fmt).load(folders[b]).schema, sorted(folders))))
+    found: dict[str, list[T.DataType]] = {}
+    for schema in schemas.values():
+        for field in schema:
+            found.setdefault(field.name, []).append(field.dataType)
+    alike: dict[str, list[str]] = {}
+    for batch, schema in schemas.items():
+        alike.setdefault(schema.json(), []).append(batch)
+
+    def read(schema: T.StructType, batches: list[str]) -> DataFrame:
+        rows = spark.read.format(fmt).schema(T.StructType([*schema, T.StructField("batch_id", T.StringType())])).load(path)
+        rows = rows.where(F.col("batch_id").isin(batches)) if len(alike) > 1 else rows
+        typed = {c: common_type(types) for c, types in found.items()}
+        return rows.select(*((F.col(f"`{c}`") if c in schema.names else F.lit(None)).cast(t).alias(c) for c, t in typed.items()), "batch_id")
+
+    return reduce(DataFrame.unionAll, [read(T.StructType.fromJson(json.loads(schema)), batches) for schema, batches in alike.items()])

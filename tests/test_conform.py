@@ -33,3 +33,13 @@ def test_insert_absent_rows_null_safe(spark):
     old = spark.createDataFrame([(1, None), (2, "a")], "k int, v string")
     new = spark.createDataFrame([(1, None), (3, None), (3, None)], "k int, v string")
     assert sorted(map(tuple, insert_absent_rows(old, new).collect())) == [(3, None)]
+
+
+def test_text_among_keys_becomes_null(spark):
+    """One file holds made-up bad keys, so all its keys come as text."""
+    from strata.operators.conform import silver_sales
+
+    columns = "OrderDate date, StockDate date, OrderNumber string, ProductKey {key}, CustomerKey bigint, TerritoryKey int, OrderLineItem int, OrderQuantity string"
+    good = spark.createDataFrame([(None, None, "SO1", 5, 1, 1, 1, "2")], columns.format(key="bigint"))
+    bad = spark.createDataFrame([(None, None, "SO1", "5", 1, 1, 1, "2"), (None, None, "SO2", "x", 1, 1, 1, "2")], columns.format(key="string"))
+    assert sorted((r.OrderNumber, r.ProductKey) for r in silver_sales([good, bad]).collect()) == [("SO1", 5), ("SO2", None)]

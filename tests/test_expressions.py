@@ -35,3 +35,10 @@ def test_strict_int_and_date(spark):
 def test_month_name_is_full_english(spark):
     df = spark.createDataFrame([("2020-01-15",), ("2021-09-01",)], "d string").select(F.to_date("d").alias("d"))
     assert [r[0] for r in df.select(month_name("d")).collect()] == ["January", "September"]
+
+
+def test_prices_keep_their_decimals(spark):
+    from strata.functions import line_revenue
+
+    row = spark.createDataFrame([(3, 0.0123456), (7, 1234567.891)], "q int, p double").select(line_revenue("q", "p")).collect()
+    assert [r[0] for r in row] == [0.0370368, 8641975.237]

@@ -38,7 +38,7 @@ def test_run_rerun_and_failure(spark, source, tmp_path_factory):
     assert again == first
     audit = read_operations(spark, wh, "pipeline_execution_log", TS1)
     assert audit.count() == 20 and audit.where(F.col("status") != "SUCCESS").count() == 0
-    mirror = sorted(map(tuple, spark.read.orc(f"{root}/gold/orc/product_performance").collect()))
+    mirror = sorted(map(tuple, wh.read(spark, "gold", "product_performance", "orc").collect()))
     assert mirror == gold_before
 
     partial = str(tmp_path_factory.mktemp("partial"))
@@ -109,3 +109,60 @@ def test_runs_in_one_second_have_their_own_names():
     first = datetime(2023, 1, 2, 6, 0, 0, 100, tzinfo=timezone.utc)
     assert _run_key(first) != _run_key(first + timedelta(microseconds=1))
     assert _run_key(first) == _run_key(first.astimezone(timezone(timedelta(hours=5))))
+
+
+def test_a_failed_publish_leaves_every_earlier_copy_readable(spark, source, tmp_path):
+    from strata.plans.layers import build_silver, run_gold
+    from strata.sources.tables import read_raw_tables
+
+    wh = Warehouse(str(tmp_path))
+    silver = build_silver(read_raw_tables(spark, source))
+    run_gold(spark, wh, f"{tmp_path}/staging1", silver)
+    rows = lambda fmt: {n: sorted(map(str, wh.read(spark, "gold", n, fmt).collect())) for n in ("product_performance", "returns_performance")}
+    before = rows("parquet"), rows("orc")
+
+    def stop(name):
+        raise OSError(f"stopped after {name}")
+
+    with pytest.raises(OSError):
+        run_gold(spark, wh, f"{tmp_path}/staging2", silver | {"Returns": silver["Returns"].limit(0)}, stop)
+    with pytest.raises(Exception):  # the second format cannot be written
+        Warehouse(str(tmp_path), mirrors=("no_such_format",)).publish("gold", {"product_performance": silver["Territory"]})
+    assert (rows("parquet"), rows("orc")) == before
+
+
+def test_releases_change_together_and_can_be_restored(spark, tmp_path):
+    from strata.sinks.releases import release_tables
+
+    wh = Warehouse(str(tmp_path), mirrors=())
+    for release, count in (("monday", 1), ("tuesday", 2)):
+        wh.write("silver", {n: spark.range(count) for n in ("a", "b")}, release)
+        release_tables(spark, wh.root, {("silver", n): release for n in ("a", "b")}, release)
+    opened = wh.opened(spark)
+    wh.name_released(spark)
+    assert spark.table("silver_a").count() == 2
+    wh.restore(spark, "monday")
+    assert [wh.read(spark, "silver", n).count() for n in ("a", "b")] == [1, 1] and spark.table("silver_a").count() == 1
+    assert opened.read(spark, "silver", "b").count() == 2  # who opened the later release can finish
+    with pytest.raises(ValueError):
+        wh.restore(spark, "sunday")
+
+
+def test_a_failed_bronze_write_logs_every_table(spark, tmp_path):
+    tables = {"good": spark.range(3), "bad": spark.range(3).selectExpr("id", "raise_error('broken') AS x")}
+    wh = Warehouse(str(tmp_path), mirrors=())
+    with pytest.raises(LayerFailed):
+        daily_run(spark, lambda s: tables, wh, TS1)
+    rows = read_operations(spark, wh, "pipeline_execution_log", TS1).collect()
+    assert {(r.layer, r.table_name, r.status) for r in rows} == {("bronze", "good", "FAILED"), ("bronze", "bad", "FAILED")}
+
+
+def test_a_resumed_run_names_all_its_tables(spark, source, tmp_path):
+    from strata.plans.layers import stored_tables
+
+    wh = Warehouse(str(tmp_path), mirrors=())
+    daily_run(spark, stored_tables(source), wh, TS1, layers=("bronze", "silver"))
+    for name in [t.name for t in spark.catalog.listTables() if t.name.startswith("silver_")]:
+        spark.sql(f"DROP VIEW {name}")
+    daily_run(spark, stored_tables(source), wh, TS1)
+    assert spark.table("silver_Sales").count() == wh.read(spark, "silver", "Sales").count() > 0

@@ -79,3 +79,13 @@ def test_insert_by_name_rejects_missing_column(spark, database):
     create_if_absent(spark.createDataFrame([(1, "a")], "k int, v string"), t)
     with pytest.raises(ValueError):
         insert_overwrite_by_name(spark.createDataFrame([(1,)], "k int").withColumn("z", F.lit(1)), t)
+
+
+def test_history_keeps_new_and_retyped_columns(spark, work):
+    path = f"{work}/hist"
+    append_batch(spark.createDataFrame([(1, 5, "a")], "k int, n int, old string"), path, "d1")
+    append_batch(spark.createDataFrame([(2, "x", 1.5)], "k bigint, n string, new double"), path, "d 2")
+    append_batch(spark.createDataFrame([(3, 7, "b")], "k int, n int, old string"), path, "d3")
+    history = read_batch_history(spark, path)
+    assert history.schema.simpleString() == "struct<k:bigint,n:string,new:double,old:string,batch_id:string>"
+    assert sorted(map(tuple, history.collect())) == [(1, "5", None, "a", "d1"), (2, "x", 1.5, None, "d 2"), (3, "7", None, "b", "d3")]
