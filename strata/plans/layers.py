@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.conform import silver_product, silver_sales
 from strata.operators.enrich import product_lookup
+from strata.operators.lineage import lineage_edges, read_edges
 from strata.operators.marts import (
     fine_sales_rollup,
     monthly_finance_from,
@@ -287,10 +288,15 @@ def record_failure(spark: SparkSession, wh: Warehouse, layer: str, names, run_ts
     write_operations(spark, wh, "pipeline_execution_log", spark.createDataFrame(rows, AUDIT_SCHEMA), run_ts, layer)
 
 
-def record_lineage(spark: SparkSession, wh: Warehouse, run_ts, years=SALES_YEARS) -> None:
-    from strata.operators.lineage import lineage_edges
+def traced_edges(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], years=SALES_YEARS) -> list[tuple[str, str, str, str]]:
+    """Source -> target edges of the layers, from what their build functions read of these stored tables."""
+    sources = {("bronze", n): df for n, df in bronze.items()}, {("silver", n): df for n, df in silver.items()}
+    return read_edges(sources[0], "silver", build_silver(bronze, years)) + read_edges(sources[1], "gold", build_gold(silver))
 
-    write_operations(spark, wh, "table_lineage", lineage_edges(spark, declared_edges(years), run_ts), run_ts, "all")
+
+def record_lineage(spark: SparkSession, wh: Warehouse, run_ts, edges=None) -> None:
+    """Append a run's lineage edges; those that the layers declare if none are given, as for a warehouse with tables missing."""
+    write_operations(spark, wh, "table_lineage", lineage_edges(spark, declared_edges() if edges is None else edges, run_ts), run_ts, "all")
 
 
 def _layer_done(spark: SparkSession, wh: Warehouse, run_key: str, layer: str) -> bool:
@@ -409,7 +415,7 @@ def daily_run(
         counts[layer] = record_layer(spark, wh, layer, written[layer], run_ts, duplicate_limit, null_limit)
         _mark_done(spark, wh, key, layer, list(written[layer]), version)
         versions |= {(layer, n): version for n in written[layer]}
-    record_lineage(spark, wh, run_ts, years)
+    record_lineage(spark, wh, run_ts, traced_edges(written["bronze"], written["silver"], years))
     release_tables(spark, wh.root, versions, release_id or key)
     wh.name_released(spark)
     return _summary(spark, written, counts)

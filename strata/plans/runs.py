@@ -22,10 +22,13 @@ from strata.plans.layers import (
     daily_run,
     layer_summary,
     read_operations,
+    record_lineage,
     run_gold,
     stored_tables,
+    traced_edges,
 )
 from strata.session import run_folder
+from strata.sinks.writers import in_parallel, overwrite_path
 from strata.sources.tables import RAW_TABLES, read_raw_tables
 
 
@@ -109,29 +112,35 @@ def data_quality_metrics(
 
 
 def table_lineage(spark: SparkSession, source_dir: str, run_ts=None, root: str | None = None) -> DataFrame:
-    """Run all layers over the stored tables and return this run's lineage edges."""
-    wh, run_ts = _layered(spark, source_dir, run_ts, root)
-    return read_operations(spark, wh, "table_lineage", run_ts)
+    """Trace what silver and gold tables read, append the edges to the warehouse's log and return them.
 
+    No layer is built: the marts are planned on silver tables without rows.
+    """
+    wh, run_ts = _warehouse(spark, "lineage", root, "parquet", ()), run_ts or _now()
+    bronze = read_raw_tables(spark, source_dir)
+    scratch = run_folder(spark, "silver-columns")
 
-def _run_edges(spark: SparkSession, source_dir: str, run_ts, root: str | None) -> DataFrame:
-    """Lineage edges recorded by a layered run over the stored tables."""
-    wh, run_ts = _layered(spark, source_dir, run_ts, root)
+    def without_rows(item):
+        name, df = item
+        overwrite_path(spark.createDataFrame([], df.schema), f"{scratch}/{name}")
+        return name, spark.read.parquet(f"{scratch}/{name}")
+
+    record_lineage(spark, wh, run_ts, traced_edges(bronze, dict(in_parallel(without_rows, build_silver(bronze).items()))))
     return read_operations(spark, wh, "table_lineage", run_ts)
 
 
 def lineage_impact_downstream(
     spark: SparkSession, source_dir: str, layer: str = "bronze", table: str = "product", max_depth=None, run_ts=None, root=None
 ) -> DataFrame:
-    """Tables affected by a change to (layer, table), with their distance, from a run's lineage."""
-    return lineage_impact(_run_edges(spark, source_dir, run_ts, root), layer, table, "downstream", max_depth)
+    """Tables affected by a change to (layer, table), with their distance, from the traced lineage."""
+    return lineage_impact(table_lineage(spark, source_dir, run_ts, root), layer, table, "downstream", max_depth)
 
 
 def lineage_impact_upstream(
     spark: SparkSession, source_dir: str, layer: str = "gold", table: str = "returns_performance", max_depth=None, run_ts=None, root=None
 ) -> DataFrame:
-    """Tables that (layer, table) depends on, with their distance, from a run's lineage."""
-    return lineage_impact(_run_edges(spark, source_dir, run_ts, root), layer, table, "upstream", max_depth)
+    """Tables that (layer, table) depends on, with their distance, from the traced lineage."""
+    return lineage_impact(table_lineage(spark, source_dir, run_ts, root), layer, table, "upstream", max_depth)
 
 
 def bronze_batch_append(spark: SparkSession, source_dir: str, root: str | None = None, batches=("b1", "b1", "b2")) -> DataFrame:

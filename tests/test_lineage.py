@@ -34,3 +34,14 @@ def test_cycles_do_not_repeat(spark):
     edges = lineage_edges(spark, [("a", "x", "a", "y"), ("a", "y", "a", "z"), ("a", "z", "a", "x")], TS)
     # the start itself is never listed, even when a cycle leads back to it
     assert _rows(lineage_impact(edges, "a", "x")) == [("a", "y", 1), ("a", "z", 2)]
+
+
+def test_edges_follow_what_is_read(spark, work):
+    from strata.operators.lineage import read_edges
+
+    for name in ("a", "b", "c"):
+        spark.range(2).write.parquet(f"{work}/{name}")
+    stored = {("raw", n): spark.read.parquet(f"{work}/{n}") for n in ("a", "b")}
+    a, b = stored.values()
+    built = {"both": a.join(b, "id"), "one": b.distinct(), "other": spark.read.parquet(f"{work}/c"), "more": a.union(spark.read.parquet(f"{work}/c"))}
+    assert read_edges(stored, "clean", built) == [("raw", "a", "clean", "both"), ("raw", "b", "clean", "both"), ("raw", "b", "clean", "one"), ("raw", "a", "clean", "more")]
