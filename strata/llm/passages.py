@@ -260,5 +260,7 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else remove_words(t, [(x["first_word"], x["end_word"]) for x in s]) for t, s in zip(texts, spans)], dtype="object")
 
+    # else a filter on the text would cut every text a second time
+    cut = cut.asNondeterministic()
     rows = docs.select(F.struct(*docs.columns).alias("doc")).join(spare, F.col(f"doc.{id_column}") == F.col("of"), "left")
     return rows.select(*(cut(F.col("doc")[text], "spare").alias(text) if c == text else F.col("doc")[c].alias(c) for c in docs.columns))
