@@ -78,7 +78,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     # a few fingerprints a task become very many rows, so they are spread before they grow
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (
-        fingerprints.repartition(tasks, "fingerprint").select("fingerprint", mask.alias("mask"))
+        fingerprints.repartition(tasks).select("fingerprint", mask.alias("mask"))
         .groupBy(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("meeting"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
