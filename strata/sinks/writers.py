@@ -3,7 +3,8 @@
 Path tables use any file format Spark can write (``parquet`` and ``orc`` built
 in; ``delta`` or ``iceberg`` when their connectors are installed). Plain files
 give no atomic overwrite or snapshots, so a reader during a rewrite may see a
-partial table; a transactional format removes that gap.
+partial table; the warehouse therefore writes versions and releases them (see
+``releases``).
 
 Overwrites never read the target they replace: Spark refuses to overwrite a
 path that the plan reads, so a table is always rewritten from its sources.
