@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # Prices are summed exactly in this decimal type, then turned into double, so a
 # revenue figure does not depend on partitioning or summation order.
-PRICE_DECIMAL = "decimal(27,10)"
+PRICE_DECIMAL = "decimal(22,10)"
+# With this type for units the product still has room for all ten decimals.
+UNITS_DECIMAL = "decimal(15,0)"
 
 # \z is the very end; $ would also match before a final line break.
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -68,7 +70,7 @@ def exact_price(c) -> Column:
 
 def line_revenue_exact(quantity, price) -> Column:
     """Quantity times price in exact decimal; null if either is null."""
-    return _col(quantity) * exact_price(price)
+    return _col(quantity).cast(UNITS_DECIMAL) * exact_price(price)
 
 
 def line_revenue(quantity, price) -> Column:

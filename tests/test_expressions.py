@@ -40,5 +40,6 @@ def test_month_name_is_full_english(spark):
 def test_prices_keep_their_decimals(spark):
     from strata.functions import line_revenue
 
-    row = spark.createDataFrame([(3, 0.0123456), (7, 1234567.891)], "q int, p double").select(line_revenue("q", "p")).collect()
-    assert [r[0] for r in row] == [0.0370368, 8641975.237]
+    for units in ("int", "bigint"):  # single lines, and units added up first
+        row = spark.createDataFrame([(3, 0.0123456789), (7, 1234567.891)], f"q {units}, p double").select(line_revenue("q", "p")).collect()
+        assert [r[0] for r in row] == [0.0370370367, 8641975.237]
