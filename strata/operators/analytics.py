@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import line_revenue_exact
 from strata.operators.joins import dimension_join
 from strata.operators.marts import lookup_by_key, priced_rollup, sales_rollup
 from strata.operators.ranking import smaller_counts
@@ -24,7 +25,7 @@ def customer_rfm_scores(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     per_customer = j.groupBy("CustomerKey").agg(
         F.max("OrderDate").alias("last_order_date"),
         F.count_distinct("OrderNumber").alias("orders"),
-        F.sum(F.col("OrderQuantity") * F.col("price_total")).cast("double").alias("monetary"),
+        F.sum(line_revenue_exact("OrderQuantity", "price_total")).cast("double").alias("monetary"),
     ).checkpoint(eager=True)
     n = per_customer.count()
     scored = per_customer.withColumn("_m", F.coalesce(F.col("monetary"), F.lit(0.0)))

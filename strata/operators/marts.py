@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import calendar_year, exact_price, month_name, month_number
+from strata.functions import calendar_year, exact_price, line_revenue_exact, month_name, month_number
 from strata.operators.joins import dimension_join
 
 
@@ -56,7 +56,7 @@ def priced_rollup(rollup: DataFrame, lookup: DataFrame, spread: bool = False) ->
     j = dimension_join(rollup, keyed, "ProductKey") if spread else rollup.join(keyed, "ProductKey", "inner")
     return j.withColumns(
         {
-            "revenue_exact": F.col("qty") * F.col("price_total"),
+            "revenue_exact": line_revenue_exact("qty", "price_total"),
             "qty": F.col("qty") * F.col("lookup_rows"),
             "orders": F.col("orders") * F.col("lookup_rows"),
             "lines": F.col("lines") * F.col("lookup_rows"),
@@ -80,7 +80,7 @@ def product_performance_from(rollup: DataFrame, lookup: DataFrame) -> DataFrame:
     return (
         j.groupBy("ProductKey", "ProductName", "ProductCategory")
         .agg(
-            F.sum(F.col("qty") * exact_price("UnitPrice")).cast("double").alias("total_revenue"),
+            F.sum(line_revenue_exact("qty", "UnitPrice")).cast("double").alias("total_revenue"),
             F.sum("qty").alias("Units_Sold"),
             F.sum("orders").alias("Total_Orders"),
         )

@@ -211,7 +211,7 @@ def territory_revenue_agg(lines: DataFrame, lookup: DataFrame, territory: DataFr
     ``lookup`` and ``territory`` are static tables joined to the stream; revenue
     stays an exact decimal in the aggregate state.
     """
-    from strata.functions import exact_price
+    from strata.functions import exact_price, line_revenue_exact
 
     keyed = lookup.groupBy("ProductKey").agg(
         F.sum(exact_price("UnitPrice")).alias("price_total"), F.count(F.lit(1)).alias("lookup_rows")
@@ -219,7 +219,7 @@ def territory_revenue_agg(lines: DataFrame, lookup: DataFrame, territory: DataFr
     t = territory.select("SalesTerritoryKey", "Region", "Country", "Continent")
     j = lines.join(keyed, "ProductKey").join(t, lines["TerritoryKey"] == t["SalesTerritoryKey"])
     return j.groupBy("Region", "Country", "Continent").agg(
-        F.sum(F.col("OrderQuantity") * F.col("price_total")).alias("revenue_exact"),
+        F.sum(line_revenue_exact("OrderQuantity", "price_total")).alias("revenue_exact"),
         F.sum(F.col("OrderQuantity") * F.col("lookup_rows")).alias("Feed_Units"),
         F.sum(F.when(F.col("OrderNumber").isNotNull(), F.col("lookup_rows")).otherwise(0)).alias("Feed_Lines"),
     )
@@ -238,14 +238,14 @@ def territory_revenue(agg: DataFrame) -> DataFrame:
 
 def daily_revenue_agg(on_time_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Revenue and lines per OrderDate over distinct on-time feed lines."""
-    from strata.functions import exact_price
+    from strata.functions import exact_price, line_revenue_exact
 
     keyed = lookup.groupBy("ProductKey").agg(
         F.sum(exact_price("UnitPrice")).alias("price_total"), F.count(F.lit(1)).alias("lookup_rows")
     )
     j = on_time_lines.join(keyed, "ProductKey")
     return j.groupBy("OrderDate").agg(
-        F.sum(F.col("OrderQuantity") * F.col("price_total")).alias("revenue_exact"),
+        F.sum(line_revenue_exact("OrderQuantity", "price_total")).alias("revenue_exact"),
         F.sum("lookup_rows").alias("Daily_Lines"),
     )
 
@@ -264,6 +264,7 @@ def closing_daily_revenue_agg(messages: DataFrame, lookup: DataFrame, disorder_s
     stream is read as two branches, one of them without these orders. The slower
     branch sets the watermark, and the dedup takes each line once.
     """
+    from strata.functions import line_revenue_exact
     from strata.operators.marts import lookup_by_key
 
     rows = parse_messages(messages).where("_valid")
@@ -275,7 +276,7 @@ def closing_daily_revenue_agg(messages: DataFrame, lookup: DataFrame, disorder_s
     lines = both.dropDuplicates(["message_key", "message_value", "closes_at"])
     j = lines.join(lookup_by_key(lookup), "ProductKey")
     return j.groupBy("OrderDate", "closes_at").agg(
-        F.sum(F.col("OrderQuantity") * F.col("price_total")).alias("revenue_exact"),
+        F.sum(line_revenue_exact("OrderQuantity", "price_total")).alias("revenue_exact"),
         F.sum("lookup_rows").alias("Daily_Lines"),
     )
 
