@@ -8,6 +8,7 @@ from strata.functions.expressions import (
     line_revenue_exact,
     month_name,
     month_number,
+    order_month,
     parse_iso_date,
     parse_padded_int,
     parse_quantity,
@@ -25,6 +26,7 @@ __all__ = [
     "line_revenue_exact",
     "month_name",
     "month_number",
+    "order_month",
     "parse_iso_date",
     "parse_padded_int",
     "parse_quantity",

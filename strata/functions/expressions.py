@@ -94,3 +94,9 @@ def month_number(c) -> Column:
 def month_name(c) -> Column:
     """Full English month name ('January')."""
     return F.date_format(_col(c), "MMMM")
+
+
+def order_month(c) -> Column:
+    """Month of a date, or of text that holds one, as the number yyyymm; else null."""
+    day = _col(c).try_cast("date")
+    return (F.year(day) * 100 + F.month(day)).cast("int")

@@ -15,10 +15,12 @@ run replaces the rows of its stopped attempt instead of adding to them.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import order_month
 from strata.operators.conform import silver_product, silver_sales
 from strata.operators.enrich import product_lookup
 from strata.operators.lineage import lineage_edges, read_edges
@@ -469,31 +471,53 @@ def read_bronze_history(spark: SparkSession, root: str, name: str, fmt: str = "p
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a table that is written one merge at a time."""
-    return spark.read.parquet(path).drop("merge")
+    return spark.read.parquet(path).drop("merge", "order_month")
+
+
+def _write_state(rows: DataFrame, state_path: str, number: int) -> None:
+    """Add a merge's raw rows to the state, in one folder for each order month."""
+    # rebalancing gives files of even size, however many orders a month has
+    by_month = rows.withColumn("order_month", order_month("OrderDate")).hint("rebalance", "order_month")
+    overwrite_path(by_month, f"{state_path}/merge={number}", "parquet", ["order_month"])
+
+
+def state_of_months(spark: SparkSession, state_path: str, incoming: DataFrame) -> DataFrame:
+    """The state's rows of the order months that ``incoming`` has; other months are not read.
+
+    Only the distinct months come to the driver. Dates that are missing or no
+    dates share one month of their own.
+    """
+    state = spark.read.parquet(state_path)
+    months = [r[0] for r in incoming.select(order_month("OrderDate")).distinct().collect()]
+    touched = F.col("order_month").isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col("order_month").isNull()
+    return state.where(touched).drop("merge", "order_month")
 
 
 def merge_sales_shard(spark: SparkSession, state_path: str, silver_path: str, shard: DataFrame, staging: str) -> int:
-    """Merge one yearly file into silver Sales, inserting only rows not yet present.
+    """Merge one file of orders into silver Sales, inserting only rows not yet present.
 
     ``state_path`` holds the distinct raw rows already merged (quantity as
-    text), since equality is decided before the quantity conversion. New rows
-    are staged once, then written to both tables under the merge's number:
-    converted to silver first, then to the state, which completes the merge. A
-    merge that stops in between is repeated under the same number and replaces
-    its own rows. Merging the same file again inserts nothing. Returns the rows
-    inserted.
+    text), since equality is decided before the quantity conversion. It is kept
+    by order month, so a merge compares its rows with the months it touches and
+    not with all history. New rows are staged once, then written to both tables
+    under the merge's number: converted to silver first, then to the state,
+    which completes the merge. A merge that stops in between is repeated under
+    the same number and replaces its own rows. Merging the same file again
+    inserts nothing. Returns the rows inserted.
     """
     from strata.operators.conform import convert_sales, insert_absent_rows, union_shards
 
-    number = spark.read.parquet(state_path).agg(F.max("merge")).first()[0] + 1
-    state = read_merged(spark, state_path)
-    incoming = union_shards([shard]).select(*state.columns)
+    number = max(int(n) for file in spark.read.parquet(state_path).inputFiles() for n in re.findall(r"/merge=(\d+)/", file)) + 1
+    incoming = union_shards([shard])
+    state = state_of_months(spark, state_path, incoming)
     overwrite_path(insert_absent_rows(state, incoming), staging, "parquet")
     new_rows = spark.read.parquet(staging)
     inserted = new_rows.count()
     if inserted:
         overwrite_path(convert_sales(new_rows), f"{silver_path}/merge={number}", "parquet")
-        overwrite_path(new_rows, f"{state_path}/merge={number}", "parquet")
+        _write_state(new_rows, state_path, number)
     return inserted
 
 
@@ -501,5 +525,5 @@ def start_sales_state(spark: SparkSession, shards, state_path: str, silver_path:
     """Initial silver Sales and its raw-row state from a list of yearly files."""
     from strata.operators.conform import convert_sales, union_shards
 
-    overwrite_path(union_shards(shards).dropDuplicates(), f"{state_path}/merge=0", "parquet")
+    _write_state(union_shards(shards).dropDuplicates(), state_path, 0)
     overwrite_path(convert_sales(read_merged(spark, state_path)), f"{silver_path}/merge=0", "parquet")

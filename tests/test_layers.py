@@ -101,6 +101,31 @@ def test_a_stopped_merge_is_completed_by_a_retry(spark, work, monkeypatch):
     assert sorted(r.OrderNumber for r in layers.read_merged(spark, silver).collect()) == ["SO1", "SO2", "SO3"]
 
 
+def test_a_merge_reads_only_the_months_it_touches(spark, work):
+    import glob
+
+    from strata.operators.conform import silver_sales
+    from strata.plans import layers
+
+    columns = "OrderDate string, StockDate date, OrderNumber string, ProductKey bigint, CustomerKey bigint, TerritoryKey int, OrderLineItem int, OrderQuantity string"
+    shard = lambda *orders: spark.createDataFrame([(day, None, o, 1, 1, 1, 1, n) for day, o, n in orders], columns)
+    old = shard(("2021-01-30", "SO1", "2"), ("2021-02-01", "SO2", "2"), (None, "SO3", "2"), ("soon", "SO4", "2"), ("2021-03-01", "SO5", "1"))
+    new = shard(("2021-02-01", "SO2", "2"), ("2021-02-01", "SO2", " 2"), ("2021-02-01", "SO2", " 2"), (None, "SO3", "2"), ("soon", "SO4", "3"), ("2021-04-01", "SO6", "1"))
+    expected = sorted(map(str, silver_sales([old, new]).collect()))
+    state, silver = f"{work}/state", f"{work}/silver"
+    layers.start_sales_state(spark, [old], state, silver)
+    # made-up damage: the files of March can no longer be read
+    for file in glob.glob(f"{state}/merge=0/order_month=202103/*.parquet"):
+        with open(file, "wb") as out:
+            out.write(b"no parquet")
+    for crc in glob.glob(f"{state}/merge=0/order_month=202103/.*.crc"):
+        with open(crc, "wb") as out:
+            out.write(b"")
+    assert layers.merge_sales_shard(spark, state, silver, new, f"{work}/staging1") == 3
+    assert layers.merge_sales_shard(spark, state, silver, new, f"{work}/staging2") == 0
+    assert sorted(map(str, layers.read_merged(spark, silver).collect())) == expected
+
+
 def test_runs_in_one_second_have_their_own_names():
     from datetime import datetime, timedelta, timezone
 
