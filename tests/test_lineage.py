@@ -36,6 +36,14 @@ def test_cycles_do_not_repeat(spark):
     assert _rows(lineage_impact(edges, "a", "x")) == [("a", "y", 1), ("a", "z", 2)]
 
 
+def test_many_paths_and_a_cycle_off_the_start(spark):
+    # ten layers of three tables, each fed by all of the layer before, and a way back from the last
+    steps = [(f"l{i}", a, f"l{i + 1}", b) for i in range(9) for a in "abc" for b in "abc"]
+    edges = lineage_edges(spark, [*steps, ("l9", "a", "l7", "b")], TS)
+    assert _rows(lineage_impact(edges, "l0", "a", max_depth=12)) == [(f"l{i}", t, i) for i in range(1, 10) for t in "abc"]
+    assert _rows(lineage_impact(edges, "l9", "b")) == []
+
+
 def test_edges_follow_what_is_read(spark, work):
     from strata.operators.lineage import read_edges
 
