@@ -65,11 +65,14 @@ FULL_TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0"
 
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 _TERM = "[a-z0-9]+"
-# Every notice and licence text says one of these; a lone "mit" is also a German word.
-_NAMING = r"(?i)(?<![a-z0-9])(?:licen[cs]|public domain|cc0|cc by|redistribution[^a-z0-9]+and|permission[^a-z0-9]+(?:to|is))"
+# Every notice says one of these, and so does every licence text, also with any one word missing.
+# A lone "mit" is also a German word.
+_NAMING = (
+    r"(?i)(?<![a-z0-9])(?:licen[cs]|public domain|cc0|cc by|(?:general|mozilla)[^a-z0-9]+public"
+    r"|redistributions?[^a-z0-9]+(?:and|of|in)|permission[^a-z0-9]+(?:to|is|notice))"
+)
 _ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
 _TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?: +(?:AND|OR|WITH) +{_ID})*)"
-_OPENING_TERMS = 7
 
 
 def reference_texts() -> list[tuple[str, str]]:
@@ -77,6 +80,11 @@ def reference_texts() -> list[tuple[str, str]]:
     return HEADERS + [(name, pkgutil.get_data("strata.llm", f"licence_texts/{name}.txt").decode()) for name in FULL_TEXTS]
 
 
+def _rank_text(number: str) -> Column:
+    """1 for full licence texts, 2 for headers and titles, by their number in ``reference_texts``."""
+    return F.when(F.col(number) < len(HEADERS), 2).otherwise(1)
+
+
 def notice_weights(notices: list[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[str, float], float]:
     """Unit TF-IDF vectors of (licence, text) pairs, the weight of each known term, and that of any other term.
 
@@ -138,52 +146,71 @@ def _find_lines(files: DataFrame, notices: dict[str, tuple[str, ...]], threshold
     dots = [F.sum(F.col("value") * F.coalesce(share[F.col("term")], F.lit(0.0))).alias(f"dot{i}") for i, share in enumerate(shares)]
     scored = weighed.groupBy("key", "copy", "line").agg(F.sum(F.col("value") ** 2).alias("square"), *dots)
     best = F.array_min(F.array(*(F.struct((-F.col(f"dot{i}") / F.sqrt("square")).alias("minus"), F.lit(name).alias("license")) for i, (name, _) in enumerate(pairs))))
-    like = scored.select("key", F.lit(2).alias("rank"), best["minus"].alias("minus"), "line", best["license"].alias("license"))
+    like = scored.select("key", F.lit(3).alias("rank"), best["minus"].alias("minus"), "line", best["license"].alias("license"))
     return tagged.union(like.where(-F.col("minus") >= threshold))
 
 
-def _find_texts(files: DataFrame, texts: list[tuple[str, str]], threshold: float) -> DataFrame:
+def anchor_terms(texts: list[tuple[str, str]], weight: dict[str, float], count: int = 8) -> dict[str, list[tuple[int, int]]]:
+    """Terms that place a text within a file: for each, (text number, position) of the texts it is an anchor of.
+
+    A text's anchors stand in it once. Those that fewest licences use come
+    first, then the longest, as ordinary text is least likely to hold them.
+    """
+    places: dict[str, list[tuple[int, int]]] = {}
+    for number, (_, text) in enumerate(texts):
+        words = re.findall(_TERM, text.lower())
+        once = [t for t, n in Counter(words).items() if n == 1]
+        for term in sorted(once, key=lambda t: (-weight[t], -len(t), t))[:count]:
+            places.setdefault(term, []).append((number, words.index(term)))
+    return places
+
+
+def _find_texts(files: DataFrame, threshold: float) -> DataFrame:
     """(key, rank, minus, line, license) of each passage that is like a licence text or header.
 
-    A passage starts where a reference text's first words stand, however they
-    are wrapped or commented, and is as long as that text or ends where the next begins.
+    Every anchor term in a file says where a reference text would start if the
+    term had its place in it. The passage from there, as long as the reference
+    text, is compared with it. So a text is found however it is wrapped or
+    commented, and with words changed, added or missing anywhere.
     """
+    texts = reference_texts()
     vectors, weight, other = notice_weights(texts)
-    words = [re.findall(_TERM, text.lower()) for _, text in texts]
-    openings = ["[^a-z0-9]+".join(w[:_OPENING_TERMS]) + "(?![a-z0-9])" for w in words]
-    opening = rf"(?<![a-z0-9])(?:{'|'.join(sorted(set(openings)))})"
-    parts = files.where(F.lower("text").rlike(opening)).select("key", F.xxhash64("text").alias("copy"), F.split(F.lower("text"), f"(?={opening})").alias("parts"))
-    breaks = F.transform("parts", lambda p: F.char_length(p) - F.char_length(F.translate(p, "\n", "")))
-    placed = parts.withColumn("breaks", breaks).select("key", "copy", "breaks", F.posexplode("parts").alias("part", "content"))
-    line = F.aggregate(F.slice("breaks", 1, F.col("part")), F.lit(0), lambda a, b: a + b)
-    found = placed.select("key", "copy", "part", line.alias("line"), "content", F.regexp_extract_all("content", F.lit(f"({_TERM})"), F.lit(1)).alias("terms"))
-    # each passage is cut to the length of every text that opens like it
-    cuts = F.array(*(F.when(F.col("content").rlike(f"^(?:{o})"), F.struct(F.lit(i).alias("of"), F.slice("terms", 1, len(w)).alias("terms"))) for i, (o, w) in enumerate(zip(openings, words))))
-    passages = found.select("key", "copy", "part", "line", F.explode(F.array_compact(cuts)).alias("cut"))
-    counted = passages.select("key", "copy", "part", "line", "cut.of", F.explode("cut.terms").alias("term")).groupBy("key", "copy", "part", "line", "of", "term").agg(F.count(F.lit(1)).alias("n"))
+    anchors = F.create_map(*(
+        c for term, places in anchor_terms(texts, weight).items()
+        for c in (F.lit(term), F.array(*(F.struct(F.lit(number).alias("of"), F.lit(at).alias("at")) for number, at in places)))
+    ))
+    sizes = F.array(*(F.lit(len(re.findall(_TERM, text.lower()))) for _, text in texts))
+    in_line = lambda content, line: F.transform(F.regexp_extract_all(content, F.lit(f"({_TERM})"), F.lit(1)), lambda t: F.struct(t.alias("term"), line.alias("line")))
+    words = files.select("key", F.xxhash64("text").alias("copy"), F.flatten(F.transform(F.split(F.lower("text"), "\n"), in_line)).alias("words"))
+    starts = F.transform("words", lambda w, i: F.transform(anchors[w["term"]], lambda a: F.struct(a["of"].alias("of"), F.greatest(i - a["at"], F.lit(0)).alias("start"))))
+    placed = words.withColumn("starts", F.array_distinct(F.flatten(F.array_compact(starts)))).where(F.size("starts") > 0)
+    cut = lambda s: F.struct(s["of"].alias("of"), s["start"].alias("start"), F.slice("words", s["start"] + 1, sizes[s["of"]]).alias("words"))
+    passages = placed.select("key", "copy", F.explode(F.transform("starts", cut)).alias("cut")).select("key", "copy", "cut.*")
+    terms = passages.select("key", "copy", "of", "start", F.col("words")[0]["line"].alias("line"), F.explode("words.term").alias("term"))
+    counted = terms.groupBy("key", "copy", "of", "start", "line", "term").agg(F.count(F.lit(1)).alias("n"))
     spark = files.sparkSession
     known = F.broadcast(spark.createDataFrame(list(weight.items()), "term string, weight double"))
     shares = F.broadcast(spark.createDataFrame([(i, t, x) for i, v in enumerate(vectors) for t, x in v.items()], "of int, term string, share double"))
     value = F.col("n") * F.coalesce("weight", F.lit(other))
     scored = (
-        counted.join(known, "term", "left").join(shares, ["of", "term"], "left").groupBy("key", "copy", "part", "line", "of")
+        counted.join(known, "term", "left").join(shares, ["of", "term"], "left").groupBy("key", "copy", "of", "start", "line")
         .agg((-F.sum(value * F.coalesce("share", F.lit(0.0))) / F.sqrt(F.sum(value**2))).alias("minus"))
     )
     names = F.array(*(F.lit(name) for name, _ in texts))
-    return scored.where(-F.col("minus") >= threshold).select("key", F.lit(1).alias("rank"), "minus", "line", names[F.col("of")].alias("license"))
+    return scored.where(-F.col("minus") >= threshold).select("key", _rank_text("of").alias("rank"), "minus", "line", names[F.col("of")].alias("license"))
 
 
 def find_notices(files: DataFrame, key: str, text: str, notices: dict[str, tuple[str, ...]] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """(key, license, similarity, line) of the best notice in each text that has one.
 
     The whole text counts. An SPDX tag wins, with its expression as it stands,
-    then a licence text or header, then a line like one of ``notices``. Among
+    then a full licence text, then a header or title, then a line like one of ``notices``. Among
     equals the most similar wins, then the first line, then the alphabet. Rows
     that share a key share one result.
     """
     # stored, so that only one search reads all texts
     rows = stored(files.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(_NAMING)), "licence-words")
-    found = _find_lines(rows, notices, threshold).union(_find_texts(rows, reference_texts(), threshold))
+    found = _find_lines(rows, notices, threshold).union(_find_texts(rows, threshold))
     # rounded, so that the order of a sum does not decide between equal notices
     best = F.min(F.struct("rank", F.round("minus", 9).alias("minus"), "line", "license")).alias("best")
     return found.groupBy("key").agg(best).select(F.col("key").alias(key), "best.license", (-F.col("best.minus")).alias("similarity"), "best.line")

@@ -1,8 +1,11 @@
 """Licence notices and inheritance on made-up files."""
 
+import math
+import re
 import textwrap
+from collections import Counter
 
-from strata.llm.licenses import HEADERS, NOTICES, find_notices, reference_texts, scan_licenses
+from strata.llm.licenses import HEADERS, NOTICES, find_notices, notice_weights, reference_texts, scan_licenses
 
 
 def test_notices_and_nearest_folder(spark):
@@ -61,3 +64,28 @@ def test_full_text_is_inherited(spark):
     text = dict(reference_texts())["MIT"]
     files = spark.createDataFrame([("a/LICENSE", "Copyright Some One\n\n" + text), ("a/b/x.c", "int x;")], "path string, text string")
     assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {"a/LICENSE": "MIT", "a/b/x.c": "MIT"}
+
+
+def test_changed_texts_match_a_plain_comparison(spark):
+    """Every reference text with one word left out, against the cosine with all of them."""
+    texts = reference_texts()
+    vectors, weight, other = notice_weights(texts)
+
+    def best(text):
+        terms = {t: n * weight.get(t, other) for t, n in Counter(re.findall("[a-z0-9]+", text.lower())).items()}
+        norm = math.sqrt(sum(x * x for x in terms.values()))
+        return max(sum(x * v.get(t, 0) for t, x in terms.items()) / norm for v in vectors)
+
+    files = []
+    for i, (name, text) in enumerate(texts):
+        words = text.split()
+        left_out = range(len(words)) if len(words) < 60 else [*range(12), len(words) // 2, len(words) - 1]
+        files += [(f"{i}-{at}", name, " ".join(words[:at] + words[at + 1 :])) for at in left_out]
+    found = {r["key"]: r for r in find_notices(spark.createDataFrame(files, "key string, name string, text string"), "key", "text").collect()}
+    missed = [(key, text[:80]) for key, _, text in files if key not in found]
+    assert missed == []
+    # an identical text may stand in a second passage, so the similarity can only be higher
+    low = [(key, found[key]["license"], found[key]["similarity"], best(text)) for key, _, text in files if found[key]["similarity"] < best(text) - 0.02]
+    assert low == []
+    wrong = [(key, name, found[key]["license"]) for key, name, text in files if len(text.split()) > 60 and found[key]["license"] != name]
+    assert wrong == []
