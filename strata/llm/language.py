@@ -1,8 +1,8 @@
 """Language identification with one Bloom filter per language, stored bit-sliced.
 
-Each language keeps the character n-grams that are typical of it. All filters
-share their slots: a slot is one integer whose bit ``i`` belongs to language
-``i``, so looking up an n-gram once says which languages hold it. A text's
+Each language keeps the character n-grams that are typical of it. The filters
+of 64 languages share their slots: a slot is one integer with a bit for each of
+them, so looking up an n-gram once says which of them hold it. A text's
 language is the one that holds the largest share of its n-grams, after taking
 out the share that its filter would match by chance.
 """
@@ -40,41 +40,48 @@ def _slots(grams: np.ndarray, probes: int, bits: int) -> list[np.ndarray]:
     return [((grams + np.uint64(i) * step) >> np.uint64(64 - bits)).astype(np.int64) for i in range(probes)]
 
 
+def _masks(profiles: list[np.ndarray], probes: int, slot_bits: int) -> np.ndarray:
+    """One integer a slot, with bit ``i`` set where the ``i``-th of up to 64 profiles holds an n-gram."""
+    width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(profiles) <= 8 * np.dtype(t).itemsize)
+    slots = np.zeros(1 << slot_bits, width)
+    for i, grams in enumerate(profiles):
+        for at in _slots(grams, probes, slot_bits):
+            slots[at] |= width(1 << i)
+    return slots
+
+
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters of up to 64 languages, listed from most to least common."""
+    """Bit-sliced filters of all languages, listed from most to least common, with one array of slots per 64 languages."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     gram_size: int
     probes: int
 
     @classmethod
     def build(cls, profiles: dict[str, np.ndarray], gram_size: int, probes: int = 3, slot_bits: int = 20) -> LanguageFilters:
-        if len(profiles) > 64:
-            raise ValueError("the filters hold at most 64 languages")
-        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(profiles) <= 8 * np.dtype(t).itemsize)
-        slots = np.zeros(1 << slot_bits, width)
-        for i, grams in enumerate(profiles.values()):
-            for at in _slots(grams, probes, slot_bits):
-                slots[at] |= width(1 << i)
-        return cls(list(profiles), slots, gram_size, probes)
+        grams = list(profiles.values())
+        return cls(list(profiles), [_masks(grams[i : i + 64], probes, slot_bits) for i in range(0, len(grams), 64)], gram_size, probes)
+
+    def _count(self, masks: list[np.ndarray]) -> np.ndarray:
+        """How many masks have each language's bit."""
+        return np.array([np.count_nonzero(masks[i // 64] & masks[i // 64].dtype.type(1 << i % 64)) for i in range(len(self.languages))])
 
     def chance(self) -> np.ndarray:
         """Share of unknown n-grams that each language's filter matches."""
-        filled = [np.count_nonzero(self.slots >> self.slots.dtype.type(i) & self.slots.dtype.type(1)) for i in range(len(self.languages))]
-        return (np.array(filled) / len(self.slots)) ** self.probes
+        return (self._count(self.slots) / max(map(len, self.slots), default=1)) ** self.probes
 
     def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float]:
         """(language, score from 0 to 1); a text without a letter is undetermined."""
         if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNDETERMINED, 0.0
-        held, total, bits = np.zeros(len(self.languages)), 0, self.slots.size.bit_length() - 1
+        held, total, bits = np.zeros(len(self.languages)), 0, len(self.slots[0]).bit_length() - 1
         for at in range(0, len(text), _STRIP):
             grams = text_grams(text[at : at + _STRIP + self.gram_size - 1], self.gram_size)
-            masks = reduce(np.bitwise_and, (self.slots[s] for s in _slots(grams, self.probes, bits)))
+            places = _slots(grams, self.probes, bits)
+            held += self._count([reduce(np.bitwise_and, (slots[p] for p in places)) for slots in self.slots])
             total += len(grams)
-            held += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(self.languages))]
         share = np.clip((held / max(total, 1) - chance) / (1 - chance), 0, None)
         best = int(np.argmax(share))
         return self.languages[best], float(share[best] / share.sum()) if share[best] > 0 else 0.0

@@ -16,6 +16,15 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(0 <= r["found"]["score"] <= 1 for r in rows)
 
 
+def test_more_languages_than_a_slot_has_bits(spark):
+    # 150 made-up languages, each with words of its own
+    words = lambda i, n: " ".join(f"{chr(0x4E00 + 40 * i + k % 40)}{chr(0x4E00 + 40 * i + 7 * k % 40)}{chr(0x4E00 + 40 * i + 3 * k % 40)}" for k in range(n, n + 60))
+    known = spark.createDataFrame([(words(i, 0), f"l{i}") for i in range(150)], "text string, lang string")
+    asked = spark.createDataFrame([(words(i, 20), f"l{i}") for i in range(150)], "text string, lang string")
+    rows = asked.select("lang", identify_language("text", learn_filters(known)).alias("found")).collect()
+    assert [r["lang"] for r in rows] == [r["found"]["lang"] for r in rows]
+
+
 def test_odd_texts(spark):
     known = [("the cat sat on the mat", "en"), ("the dog and the bird", "en"), ("le chat est sur la table", "fr"), (None, "en"), ("x", None), ("", "fr")]
     filters = learn_filters(spark.createDataFrame(known, "text string, lang string"))
