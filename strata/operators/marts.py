@@ -297,6 +297,33 @@ def territory_revenue_rollup(sales: DataFrame, lookup: DataFrame, territory: Dat
     return g.select(level.alias("level"), "Continent", "Country", "Region", "revenue", "units")
 
 
+def profit_after_returns(sales: DataFrame, returns: DataFrame, products: DataFrame, territory: DataFrame) -> DataFrame:
+    """Gross profit per month, country and category, less the profit on units returned in that month.
+
+    Sold and returned units are first added up by product, territory and month,
+    so only these sums meet the catalog. Lines without a quantity, price or cost
+    add nothing.
+    """
+    moved = lambda rows, day, sold, back: rows.select(
+        "ProductKey", "TerritoryKey", F.trunc(day, "month").alias("month"), sold.cast("long").alias("sold"), back.cast("long").alias("returned")
+    )
+    nothing = F.lit(None)
+    units = (
+        moved(sales, "OrderDate", F.col("OrderQuantity"), nothing).union(moved(returns, "ReturnDate", nothing, F.col("ReturnQuantity")))
+        .groupBy("ProductKey", "TerritoryKey", "month").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
+    )
+    margins = products.groupBy("ProductKey", "ProductCategory").agg(F.sum(exact_price("ProductPrice") - exact_price("ProductCost")).alias("margin"))
+    places = territory.select(F.col("SalesTerritoryKey").alias("TerritoryKey"), "Country")
+    profit = lambda moved_units: F.coalesce(F.sum(line_revenue_exact(moved_units, "margin")), F.lit(0))
+    found = units.join(margins, "ProductKey").join(places, "TerritoryKey").groupBy("month", "Country", "ProductCategory").agg(
+        profit("sold").alias("sales_profit"), profit("returned").alias("returned_profit")
+    )
+    return found.select(
+        "month", "Country", "ProductCategory", F.col("sales_profit").cast("double"), F.col("returned_profit").cast("double"),
+        (F.col("sales_profit") - F.col("returned_profit")).cast("double").alias("net_profit"),
+    )
+
+
 def returns_by_territory_month(returns: DataFrame, territory: DataFrame) -> DataFrame:
     """Return rows and units per territory key and return month, with the region name."""
     g = returns.groupBy(

@@ -141,6 +141,12 @@ def return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.return_rate(t.silver_sales(), t.raw("product_returns"), t.lookup())
 
 
+def profit_after_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly gross profit per country and category, less the profit on returned units."""
+    t = RawTables(spark, source_dir)
+    return marts.profit_after_returns(t.silver_sales(), t.raw("product_returns"), t.silver_product(), t.raw("territory"))
+
+
 def monthly_finance_calendar_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and order lines for every calendar month, in calendar order, months without sales included."""
     t = RawTables(spark, source_dir)

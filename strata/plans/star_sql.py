@@ -128,6 +128,24 @@ SELECT COALESCE(s.ProductCategory, b.ProductCategory) AS ProductCategory, s.Unit
 FROM sold s FULL OUTER JOIN back b ON s.ProductCategory IS NOT DISTINCT FROM b.ProductCategory
 """
 
+PROFIT_AFTER_RETURNS_SQL = _WITH + """
+, moved AS (
+    SELECT ProductKey, TerritoryKey, OrderDate AS day, OrderQuantity AS sold, NULL AS returned FROM silver_sales
+    UNION ALL
+    SELECT ProductKey, TerritoryKey, ReturnDate, NULL, ReturnQuantity FROM product_returns
+),
+profit AS (
+    SELECT CAST(date_trunc('month', m.day) AS DATE) AS month, t.Country, p.ProductCategory,
+           COALESCE(SUM(m.sold * (CAST(p.ProductPrice AS DECIMAL(18,4)) - CAST(p.ProductCost AS DECIMAL(18,4)))), 0) AS sales_profit,
+           COALESCE(SUM(m.returned * (CAST(p.ProductPrice AS DECIMAL(18,4)) - CAST(p.ProductCost AS DECIMAL(18,4)))), 0) AS returned_profit
+    FROM moved m JOIN silver_product p ON m.ProductKey = p.ProductKey JOIN territory t ON m.TerritoryKey = t.SalesTerritoryKey
+    GROUP BY 1, 2, 3
+)
+SELECT month, Country, ProductCategory, CAST(sales_profit AS DOUBLE) AS sales_profit,
+       CAST(returned_profit AS DOUBLE) AS returned_profit, CAST(sales_profit - returned_profit AS DOUBLE) AS net_profit
+FROM profit
+"""
+
 _MONTHLY = """
 , monthly AS (
     SELECT CAST(year(OrderDate) AS INTEGER) AS CalendarYear, CAST(month(OrderDate) AS INTEGER) AS MonthNumber,

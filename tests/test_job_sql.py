@@ -27,6 +27,7 @@ CASES = {
     "territory_performance": (star.territory_performance, star_sql.TERRITORY_PERFORMANCE_SQL),
     "monthly_finance_performance": (star.monthly_finance_performance, star_sql.MONTHLY_FINANCE_PERFORMANCE_SQL),
     "returns_performance": (star.returns_performance, star_sql.RETURNS_PERFORMANCE_SQL),
+    "profit_after_returns": (star.profit_after_returns, star_sql.PROFIT_AFTER_RETURNS_SQL),
     "return_rate": (star.return_rate, star_sql.RETURN_RATE_SQL),
     "monthly_finance_calendar_order": (star.monthly_finance_calendar_order, star_sql.MONTHLY_FINANCE_CALENDAR_ORDER_SQL),
     "revenue_year_over_year": (star.revenue_year_over_year, star_sql.REVENUE_YEAR_OVER_YEAR_SQL),
