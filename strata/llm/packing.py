@@ -90,15 +90,61 @@ def pack_sequences(
     long = filled.where(F.octet_length("text") > longest - end).mapInArrow(pieces, "doc_id long, start long, text string")
     group = F.pmod(F.xxhash64("doc_id", "start", F.crc32("text")), F.lit(total // group_bytes + 1))
 
+    def join(texts: pa.ChunkedArray, offsets: pa.Array) -> pa.Array:
+        ended = pa.compute.binary_join_element_wise(texts.combine_chunks(), "", separator)
+        return pa.compute.binary_join(pa.ListArray.from_arrays(offsets, ended), "")
+
+    return _pack_groups(short.union(long).withColumn("group", group), "text", "string", lengths, end, pa.compute.binary_length, join)
+
+
+def pack_token_ids(
+    encoded: DataFrame,
+    separator: int,
+    id_column: str = "doc_id",
+    ids: str = "ids",
+    lengths: tuple[int, ...] = SEQUENCE_LENGTHS,
+    group_tokens: int = 4 << 20,
+) -> DataFrame:
+    """One row per sequence of token ids, for texts already encoded (as by ``encode_texts``).
+
+    The columns are those of ``pack_sequences`` with lengths and places counted
+    in tokens, and ``tokens`` (array of int) instead of ``text``: the pieces,
+    each followed by the id ``separator``. Every id is in exactly one sequence.
+    Null and empty lists are in none, and null ids in a list are left out.
+    """
+    longest = max(lengths) - 1
+    filled = encoded.select(F.col(id_column).cast("long").alias("doc_id"), F.array_compact(ids).cast("array<int>").alias("tokens")).where(F.size("tokens") > 0)
+    total = filled.agg(F.sum(F.size("tokens").cast("long"))).first()[0] or 0
+    starts = F.explode(F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(longest)))
+    pieces = filled.withColumn("start", starts).select(
+        "doc_id", F.col("start").cast("long").alias("start"), F.slice("tokens", F.col("start") + 1, F.lit(longest)).alias("tokens")
+    )
+    group = F.pmod(F.xxhash64("doc_id", "start", "tokens"), F.lit(total // group_tokens + 1))
+
+    def join(tokens: pa.ChunkedArray, offsets: pa.Array) -> pa.Array:
+        lists, bins = tokens.combine_chunks(), offsets.to_numpy()
+        ends = np.cumsum(np.concatenate(([0], pa.compute.list_value_length(lists).to_numpy())))
+        values = np.insert(lists.flatten().to_numpy(), ends[1:], separator)
+        return pa.ListArray.from_arrays(pa.array(ends[bins] + bins, pa.int32()), pa.array(values, pa.int32()))
+
+    return _pack_groups(pieces.withColumn("group", group), "tokens", "array<int>", lengths, 1, pa.compute.list_value_length, join)
+
+
+def _pack_groups(pieces: DataFrame, content: str, kind: str, lengths: tuple[int, ...], end: int, measure, join) -> DataFrame:
+    """Pack the pieces (doc_id, start, ``content``) of each ``group``; ``end`` is what the separator adds to each.
+
+    ``measure`` gives the lengths of pieces, and ``join`` puts those between
+    each two offsets together.
+    """
+
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        sizes = pa.compute.binary_length(table["text"]).to_numpy().astype(np.int64)
+        sizes = measure(table[content]).to_numpy().astype(np.int64)
         bins, capacity = best_fit(sizes + end, lengths)
         order = np.argsort(bins, kind="stable")
         offsets = pa.array(np.searchsorted(bins[order], np.arange(len(capacity) + 1)), pa.int32())
         table = table.take(pa.array(order)).combine_chunks()
         lists = lambda values: pa.ListArray.from_arrays(offsets, values)
-        texts = lists(pa.compute.binary_join_element_wise(table["text"].combine_chunks(), "", separator))
         return pa.table(
             {
                 "sequence_id": [f"{key[0].as_py()}-{b}" for b in range(len(capacity))],
@@ -107,9 +153,9 @@ def pack_sequences(
                 "doc_ids": lists(table["doc_id"].combine_chunks()),
                 "starts": lists(table["start"].combine_chunks()),
                 "sizes": lists(pa.array(sizes[order], pa.int32())),
-                "text": pa.compute.binary_join(texts, ""),
+                content: join(table[content], offsets),
             }
         )
 
-    schema = "sequence_id string, capacity int, used int, doc_ids array<long>, starts array<long>, sizes array<int>, text string"
-    return short.union(long).groupBy(group.alias("group")).applyInArrow(pack, schema)
+    schema = f"sequence_id string, capacity int, used int, doc_ids array<long>, starts array<long>, sizes array<int>, {content} {kind}"
+    return pieces.groupBy("group").applyInArrow(pack, schema)

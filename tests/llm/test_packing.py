@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from strata.llm.packing import best_fit, cut_text, pack_sequences
+from strata.llm.packing import best_fit, cut_text, pack_sequences, pack_token_ids
 
 
 def test_every_byte_is_packed_once(spark):
@@ -26,6 +26,29 @@ def test_every_byte_is_packed_once(spark):
     assert len({r["sequence_id"] for r in rows}) == len(rows)
 
 
+def test_every_token_is_packed_once(spark):
+    draw = random.Random(2)
+    lists = [None, [], [7], [7], [None, 3], list(range(1, 1000))] + [[draw.randrange(1, 99) for _ in range(draw.randrange(1, 300))] for _ in range(200)]
+    encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>").selectExpr("*", "1 AS start", "'x' AS tokens", "3 AS `group`")
+    rows = pack_token_ids(encoded, separator=0, lengths=(128, 256, 512), group_tokens=5000).collect()
+    seen = {}
+    for row in rows:
+        assert row["used"] == len(row["tokens"]) <= row["capacity"]
+        at = 0
+        for doc, start, size in zip(row["doc_ids"], row["starts"], row["sizes"]):
+            seen.setdefault(doc, {})[start] = row["tokens"][at : at + size]
+            assert row["tokens"][at + size] == 0
+            at += size + 1
+        assert at == row["used"]
+    found = {d: [t for s in sorted(p) for t in p[s]] for d, p in seen.items()}
+    assert found == {i: [t for t in ids if t is not None] for i, ids in enumerate(lists) if ids}
+    assert sum(r["used"] for r in rows) > 0.9 * sum(r["capacity"] for r in rows)
+
+
+def test_no_tokens(spark):
+    assert pack_token_ids(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>"), separator=0).count() == 0
+
+
 def test_pieces_take_the_fullest_room():
     bins, lengths = best_fit(np.array([60, 50, 40, 30, 10]), (64, 128), cost=lambda n: n + 1)
     assert all(np.bincount(bins, [60, 50, 40, 30, 10]) <= lengths)
