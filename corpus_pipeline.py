@@ -28,13 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Rows are numbered first, so of rows that share an id one stays too. A
-    document without an id stays if no other one of its group has an id.
+    Different texts under one id count as documents of their own, and of rows
+    that share id and text one stays, the first by its JSON text. A document
+    without an id stays if no other one of its group has an id.
     """
-    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
-    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
-    found = near_duplicates(numbered.select(place.alias("place"), F.col("doc.text").alias("text")), "place", shingle_words=3, max_bits=2)
-    return numbered.join(found.where("place = component_id").select("place.row"), "row", "left_semi").select("doc.*")
+    # two hashes of 64 bits tell texts apart, so no text has to be stored or compared again
+    hashes = F.xxhash64("text").alias("hash_a"), F.xxhash64(F.lit(1), "text").alias("hash_b")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *hashes)
+    found = near_duplicates(docs.select(place.alias("place"), "text"), "place", shingle_words=3, max_bits=2)
+    chosen = found.where("place = component_id").groupBy("place").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    kept = docs.select(F.struct(*docs.columns).alias("doc"), place.alias("place")).join(chosen, "place")
+    one_each = kept.where("repeated").groupBy("place").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    return kept.where("NOT repeated").select("doc.*").unionAll(one_each.select("doc.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
