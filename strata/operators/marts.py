@@ -129,19 +129,27 @@ def monthly_finance_performance(sales: DataFrame, lookup: DataFrame) -> DataFram
     return monthly_finance_from(sales_rollup(dated, ["CalendarYear", "MonthName"]), lookup)
 
 
-def returns_performance(returns: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Units returned and return rows per (category, model); repeats are separate returns."""
-    r = returns.groupBy("ProductKey").agg(
+def returns_rollup(returns: DataFrame) -> DataFrame:
+    """Units and return rows per product; repeats are separate returns."""
+    return returns.groupBy("ProductKey").agg(
         F.sum("ReturnQuantity").alias("units"),
         F.count("ReturnQuantity").alias("rows"),
     )
-    j = r.join(lookup.select("ProductKey", "ProductName", "ProductCategory"), "ProductKey")
+
+
+def returns_performance_from(rollup: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Units returned and return rows per (category, model), from ``returns_rollup``."""
+    j = rollup.join(lookup.select("ProductKey", "ProductName", "ProductCategory"), "ProductKey")
     return j.groupBy("ProductCategory", "ProductName").agg(
         F.sum("units").alias("Units_Returned"),
         F.sum("rows").alias("Return_Count"),
     )
 
 
+def returns_performance(returns: DataFrame, lookup: DataFrame) -> DataFrame:
+    return returns_performance_from(returns_rollup(returns), lookup)
+
+
 def fine_sales_rollup(sales: DataFrame) -> DataFrame:
     """Sales pre-aggregated by product, territory, year and month name."""
     dated = sales.withColumns({"CalendarYear": calendar_year("OrderDate"), "MonthName": month_name("OrderDate")})

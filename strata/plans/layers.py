@@ -495,6 +495,11 @@ def state_of_months(spark: SparkSession, state_path: str, incoming: DataFrame) -
     return state.where(touched).drop("merge", "order_month")
 
 
+def last_merge(spark: SparkSession, state_path: str) -> int:
+    """The number of the last completed merge."""
+    return max(int(n) for file in spark.read.parquet(state_path).inputFiles() for n in re.findall(r"/merge=(\d+)/", file))
+
+
 def merge_sales_shard(spark: SparkSession, state_path: str, silver_path: str, shard: DataFrame, staging: str) -> int:
     """Merge one file of orders into silver Sales, inserting only rows not yet present.
 
@@ -509,7 +514,7 @@ def merge_sales_shard(spark: SparkSession, state_path: str, silver_path: str, sh
     """
     from strata.operators.conform import convert_sales, insert_absent_rows, union_shards
 
-    number = max(int(n) for file in spark.read.parquet(state_path).inputFiles() for n in re.findall(r"/merge=(\d+)/", file)) + 1
+    number = last_merge(spark, state_path) + 1
     incoming = union_shards([shard])
     state = state_of_months(spark, state_path, incoming)
     overwrite_path(insert_absent_rows(state, incoming), staging, "parquet")
