@@ -94,3 +94,20 @@ def test_erased_customers_are_in_no_copy(spark, raw, tmp_path):
     for fmt in ("parquet", "orc"):
         assert wh.read(spark, "silver", "Customer", fmt).where("CustomerKey % 7 = 0").count() == 0
     assert all(r.rows_erased == 0 for r in erase_customers(spark, wh, closed, f"{tmp_path}/again").collect())
+
+
+def test_keys_to_erase_are_worked_out_once(spark, raw, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    wh.publish("bronze", {"customers": raw["customers"]})
+    wh.publish("silver", {"Customer": raw["customers"]})
+    append_bronze_batch({"customers": raw["customers"]}, wh.root, "001")
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    closed = spark.range(11000, 11005, numPartitions=1).toDF("CustomerKey").mapInArrow(note, "CustomerKey bigint")
+    erase_customers(spark, wh, closed, f"{tmp_path}/kept")
+    assert worked_out.value == 5
