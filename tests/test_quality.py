@@ -106,3 +106,15 @@ def test_empty_tables_keep_their_rows(spark):
     checked = spark.createDataFrame([], "table_name string, reasons array<string>")
     counts = rule_counts(checked, ["sales_2020"]).collect()
     assert len(counts) == 7 and {(r.table_name, r.failing_rows) for r in counts} == {("sales_2020", 0)}
+
+
+def test_distinct_rows_are_counted_without_shuffling_them(spark):
+    # nulls in different places, text split differently and both zeros
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("ab", "c", 1.0), ("a", "bc", 1.0), (None, None, None), (None, None, None), ("", None, 0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    got = quality_row("bronze", "t", df)
+    r = got.first()
+    assert r.distinct_count == df.distinct().count() == 6
+    assert (r.row_count, r.duplicate_count, r.null_count) == (8, 2, 10)
+    shuffled = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("x#" in line or "y#" in line for line in shuffled)
