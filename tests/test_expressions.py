@@ -43,3 +43,10 @@ def test_prices_keep_their_decimals(spark):
     for units in ("int", "bigint"):  # single lines, and units added up first
         row = spark.createDataFrame([(3, 0.0123456789), (7, 1234567.891)], f"q {units}, p double").select(line_revenue("q", "p")).collect()
         assert [r[0] for r in row] == [0.0370370367, 8641975.237]
+
+
+def test_quantities_in_plain_digits_need_no_trimming(spark):
+    # made-up quantities around the length that is read without trimming
+    texts = ["0", "007", "999999999", "1000000000", "2147483647", "2147483648", " 5 ", "-3", "+4", "2.9", "5\n", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_quantity("t")).collect()
+    assert [r[0] for r in rows] == [0, 7, 999999999, 1000000000, 2147483647, None, 5, -3, 4, 2, 5, None, None]
