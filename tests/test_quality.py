@@ -7,6 +7,7 @@ from strata.operators.quality import (
     column_profile,
     key_coverage,
     quality_row,
+    row_hashes,
     rule_counts,
     sales_rule_failures,
     shard_overlap_report,
@@ -24,6 +25,13 @@ def test_quality_counts_with_nulls(spark):
     assert limits.quality_status == "PASS"
 
 
+def test_row_hashes_are_short_and_tell_nulls_apart(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), (None, None)], "a string, b string")
+    hashes = df.select(*row_hashes(df))
+    assert [kind for _, kind in hashes.dtypes] == ["bigint", "int"]
+    assert all(hashes.select(c).distinct().count() == 4 for c in hashes.columns)
+
+
 def test_quality_empty_table(spark):
     r = quality_row("bronze", "t", spark.createDataFrame([], "a int")).first()
     assert (r.row_count, r.distinct_count, r.duplicate_count, r.null_count, r.quality_status) == (0, 0, 0, 0, "FAIL")
