@@ -28,13 +28,10 @@ from strata.plans.layers import (
     traced_edges,
 )
 from strata.session import run_folder
-from strata.sinks.writers import in_parallel, overwrite_path
+from strata.sinks.writers import TEXT_FORMATS, in_parallel, overwrite_path
 from strata.sources.tables import RAW_TABLES, read_raw_tables
 
 
-TEXT_FORMATS = ("json", "csv")
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 

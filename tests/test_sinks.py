@@ -33,6 +33,14 @@ def test_publish_layer_mirrors_equal_primary(spark, work):
     assert primary == mirror == sorted([(1, None), (1, None), (2, "x")], key=str)
 
 
+def test_text_mirrors_are_compressed(spark, work):
+    df = spark.range(1000).selectExpr("id", "'the same words' AS v")
+    publish_layer({"t": df}, work, "bronze", "parquet", ("json",))
+    mirror = spark.read.schema("id bigint, v string").json(f"{work}/bronze/json/t")
+    assert all(file.endswith(".json.gz") for file in mirror.inputFiles())
+    assert mirror.exceptAll(df).count() == 0 and mirror.count() == 1000
+
+
 def test_append_batch_retry_replaces_own_rows(spark, work):
     path = f"{work}/hist"
     df = spark.createDataFrame([(1,), (1,), (2,)], "k int")
