@@ -86,18 +86,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     empty (null) or parsing as its type (yyyy-MM-dd dates, plain integers in
     range, text as given).
     """
-    value = F.col("message_value")
-    parts = F.split(value, ",", -1)
-    width_ok = value.isNotNull() & (F.size(parts) == len(FEED_FIELDS))
-    cols, oks = {}, []
-    for i, (name, type_name) in enumerate(FEED_FIELDS):
-        text = F.try_element_at(parts, F.lit(i + 1))
-        empty = text.isNull() | (text == "")
-        parsed = _field(text, type_name)
-        cols[name] = F.when(width_ok & ~empty, parsed).cast(type_name)
-        oks.append(empty | parsed.isNotNull())
-    valid = reduce(lambda a, b: a & b, oks, width_ok)
-    return messages.withColumns({**cols, "_valid": F.coalesce(valid, F.lit(False))})
+    # exploding arrays of one element keeps Spark from splitting and parsing again for each use of a field
+    split = messages.withColumn("_parts", F.explode(F.array(F.split("message_value", ",", -1))))
+    width_ok = F.coalesce(F.size("_parts") == len(FEED_FIELDS), F.lit(False))
+    text = {name: F.try_element_at("_parts", F.lit(i)) for i, (name, _) in enumerate(FEED_FIELDS, 1)}
+    fields = [F.when(width_ok & (text[name] != ""), _field(text[name], kind)).cast(kind).alias(name) for name, kind in FEED_FIELDS]
+    parsed = split.withColumn("_fields", F.explode(F.array(F.struct(*fields))))
+    valid = reduce(lambda a, b: a & b, [(text[name] == "") | F.col(f"_fields.{name}").isNotNull() for name in FEED_COLUMNS])
+    columns = {name: F.col(f"_fields.{name}") for name in FEED_COLUMNS}
+    return parsed.withColumns({**columns, "_valid": width_ok & F.coalesce(valid, F.lit(False))}).drop("_parts", "_fields")
 
 
 def feed_rows(messages: DataFrame) -> DataFrame:

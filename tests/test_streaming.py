@@ -195,3 +195,8 @@ def test_rows_and_quarantine_split_the_feed(messages):
     assert rows.count() + bad.count() == messages.count()
     keys = {(r.feed_partition, r.feed_offset) for r in rows.collect()}
     assert keys.isdisjoint((r.feed_partition, r.feed_offset) for r in bad.collect())
+
+
+def test_each_message_is_split_and_parsed_once(messages):
+    plan = fd.feed_rows(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(message_value") == 1 and plan.count("as date)") == 2
