@@ -74,7 +74,8 @@ def merge_lines(messages: DataFrame, cancellations: DataFrame | None, path: str,
     ``folders`` must stay the same for the life of the table. Batch ids must grow.
     """
     spark = messages.sparkSession
-    changes = latest_lines_agg(messages).withColumn("cancelled", F.lit(False))
+    # a batch may come as one large file, which a single task would parse
+    changes = latest_lines_agg(messages.repartition("feed_partition", "feed_offset")).withColumn("cancelled", F.lit(False))
     if cancellations is not None:
         cancelled = parse_cancellations(cancellations).where("_valid").select("OrderNumber", "OrderLineItem", F.lit(True).alias("cancelled"))
         changes = changes.unionByName(cancelled.distinct(), allowMissingColumns=True)
